@@ -1,0 +1,43 @@
+"""Joins against dimension tables whose size is checked before broadcasting.
+
+A dimension (tracts, lenders) is broadcast only when its row count is within a
+bound; above it the join falls back to a shuffle join. For left joins in the
+fallback, fact rows with a null key skip the shuffle entirely, so a large block
+of unmatched rows can never pile up in one task.
+"""
+
+from pyspark.sql import DataFrame, functions as F
+
+# Upper bound on rows of a broadcast dimension. The national tract list has
+# about 85 thousand rows and the lender roster a few thousand.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def is_broadcastable(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                     count_of: DataFrame | None = None) -> bool:
+    """Whether ``dim`` is small enough to broadcast.
+
+    ``count_of`` may name a cheaper frame with the same row count (for example
+    the raw table a derived dimension was built from), whose count Parquet can
+    answer from file footers.
+    """
+    return (count_of if count_of is not None else dim).limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str, how: str = "inner",
+                   max_rows: int = MAX_BROADCAST_ROWS,
+                   count_of: DataFrame | None = None,
+                   broadcastable: bool | None = None) -> DataFrame:
+    """Equi-join a fact table to a dimension on one key column."""
+    if broadcastable is None:
+        broadcastable = is_broadcastable(dim, max_rows, count_of)
+    if broadcastable:
+        return fact.join(F.broadcast(dim), on=on, how=how)
+    if how != "left":
+        return fact.join(dim, on=on, how=how)
+    keyed = fact.where(F.col(on).isNotNull()).join(dim, on=on, how="left")
+    unkeyed = fact.where(F.col(on).isNull())
+    for field in dim.schema.fields:
+        if field.name != on:
+            unkeyed = unkeyed.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return keyed.unionByName(unkeyed)
