@@ -156,3 +156,76 @@ def denial_gap_significance_by_lender(register: DataFrame, year: str = DEFAULT_Y
               .where((F.col("_lender_rows") >= min_rows) & F.col("grp").isin("white", "black", "hispanic"))
               .drop("_lender_rows"))
     return rates_from_counts(counts, ["lei"], with_interval=False)
+
+
+# Reference SQL (DuckDB, default year) stating what each table above returns.
+from lendlens.functions import reference_sql as R  # noqa: E402
+
+_UNIVERSE_CTE = f"d AS ({R.DERIVED_REGISTER_SQL}), u AS (SELECT * FROM d WHERE {R.universe(DEFAULT_YEAR)})"
+
+DENIAL_BY_GROUP_SQL = f"WITH {_UNIVERSE_CTE} {R.rates_sql('u', [])}"
+
+DENIAL_BY_GROUP_PURPOSE_SQL = f"""
+WITH {_UNIVERSE_CTE},
+s AS (SELECT * REPLACE ({R.clean('loan_purpose')} AS loan_purpose) FROM u WHERE NOT {R.missing('loan_purpose')})
+{R.rates_sql('s', ['loan_purpose'])}"""
+
+DENIAL_BY_GROUP_INCOME_SQL = f"""
+WITH {_UNIVERSE_CTE},
+pos AS (SELECT * FROM u WHERE income_n > 0),
+e AS (SELECT list_sort(list_distinct(quantile_cont(income_n, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]))) AS e FROM pos),
+b AS (SELECT pos.*, CAST(greatest(1, len(list_filter(e.e, lambda v: v < income_n))) AS INTEGER) AS band_no, e.e AS edges
+      FROM pos, e WHERE len(e.e) >= 2),
+s AS (SELECT *, '(' || CAST(edges[band_no] AS VARCHAR) || ', ' || CAST(edges[band_no + 1] AS VARCHAR) || ']' AS band_label FROM b)
+{R.rates_sql('s', ['band_no', 'band_label'])}"""
+
+DENIAL_REASONS_PCT_SQL = f"""
+WITH d AS ({R.DERIVED_REGISTER_SQL}),
+r AS (SELECT CASE WHEN {R.missing('denial_reason_1')} THEN '(missing)' ELSE {R.clean('denial_reason_1')} END AS reason,
+             group_re AS grp FROM d WHERE {R.year_is(DEFAULT_YEAR)} AND is_denied = 1)
+SELECT reason, grp, CAST(count(*) AS BIGINT) AS n,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY grp) AS pct
+FROM r GROUP BY reason, grp"""
+
+
+def _rate_by_key_sql(key_expr: str, name: str, where: str = "") -> str:
+    return f"""
+WITH {_UNIVERSE_CTE}
+SELECT {key_expr} AS {name}, CAST(count(*) AS BIGINT) AS applications, CAST(sum(is_denied) AS BIGINT) AS denials,
+       100.0 * sum(is_denied) / count(*) AS denial_rate_pct
+FROM u {where} GROUP BY 1"""
+
+
+DENIAL_BY_SEX_SQL = _rate_by_key_sql(R.clean("applicant_sex"), "applicant_sex")
+
+DENIAL_BY_AGE_SQL = _rate_by_key_sql(
+    R.clean("applicant_age"), "applicant_age",
+    f"WHERE {R.clean('applicant_age')} IS NULL OR {R.clean('applicant_age')} NOT IN ('8888', '9999')")
+
+DENIAL_BY_GROUP_YEAR_SQL = f"""
+WITH d AS ({R.DERIVED_REGISTER_SQL}),
+s AS (SELECT * REPLACE ({R.clean('activity_year')} AS activity_year) FROM d
+      WHERE in_decision = 1 AND {R.not_business()} AND {R.clean('activity_year')} IS NOT NULL)
+{R.rates_sql('s', ['activity_year'])}"""
+
+_COLLATERAL_ANY = " OR ".join(f"coalesce({R.clean(f'denial_reason_{i}')} = '4', false)" for i in range(1, 5))
+
+DENIAL_REASON_ANY_SLOT_SQL = f"""
+WITH d AS ({R.DERIVED_REGISTER_SQL})
+SELECT tract11, CAST(count(*) AS BIGINT) AS denials,
+       CAST(sum(CASE WHEN {_COLLATERAL_ANY} THEN 1 ELSE 0 END) AS BIGINT) AS collateral,
+       100.0 * sum(CASE WHEN {_COLLATERAL_ANY} THEN 1 ELSE 0 END) / count(*) AS collateral_share_pct
+FROM d WHERE {R.year_is(DEFAULT_YEAR)} AND is_denied = 1 AND tract11 IS NOT NULL
+GROUP BY tract11 HAVING count(*) >= 10"""
+
+DENIAL_BY_BAND_AND_INCOME_SQL = f"""
+WITH {_UNIVERSE_CTE}, t AS ({R.TRACT_DIMENSION_SQL}),
+s AS (SELECT u.group_re, u.is_denied, t.minority_band, t.income_quintile_state AS income_quintile
+      FROM u JOIN t ON u.tract11 = t.tract11
+      WHERE t.minority_band IS NOT NULL AND t.income_quintile_state IS NOT NULL)
+{R.rates_sql('s', ['minority_band', 'income_quintile'], with_interval=False, with_p=False)}"""
+
+DENIAL_GAP_SIGNIFICANCE_BY_LENDER_SQL = f"""
+WITH {_UNIVERSE_CTE},
+s AS (SELECT * FROM u WHERE lei IN (SELECT lei FROM u GROUP BY lei HAVING count(*) >= 500))
+{R.rates_sql('s', ['lei'], with_interval=False, groups_filter="AND group_re IN ('white', 'black', 'hispanic')")}"""

@@ -150,3 +150,91 @@ def lender_exemption_trend(register: DataFrame) -> DataFrame:
     w = Window.partitionBy("lei", known).orderBy("activity_year")
     change = F.when(known, F.col("exempt_pct") - F.lag("exempt_pct").over(w))
     return per.select("lei", "activity_year", "records", "exempt_pct", change.alias("change_ppt"))
+
+
+# Reference SQL (DuckDB, default year) stating what each table above returns.
+from lendlens.functions import reference_sql as R  # noqa: E402
+
+_U_CTE = f"d AS ({R.DERIVED_REGISTER_SQL}), u AS (SELECT * FROM d WHERE {R.universe(DEFAULT_YEAR)})"
+_NAMES_CTE = "names AS (SELECT lei AS name_key, name FROM lender_roster WHERE name IS NOT NULL AND name <> '')"
+_FILE_CTE = (f"d AS ({R.DERIVED_REGISTER_SQL}), f AS (SELECT {R.file_stem()} AS lei, count(*) AS records, "
+             f"sum(pricing_exempt) AS exempt FROM d WHERE {R.year_is(DEFAULT_YEAR)} GROUP BY 1)")
+
+TOP_LENDERS_SQL = f"""
+WITH {_U_CTE}, {_NAMES_CTE},
+a AS (SELECT lei, count(*) AS applications, sum(is_originated) AS originations, sum(is_denied) AS denials,
+             coalesce(sum(CASE WHEN is_originated = 1 THEN loan_amount_n END), 0.0) AS vol,
+             avg(pricing_exempt::DOUBLE) AS ex
+      FROM u GROUP BY lei ORDER BY applications DESC, lei ASC LIMIT 50)
+SELECT lei, coalesce(names.name, lei) AS institution, CAST(applications AS BIGINT) AS applications,
+       CAST(originations AS BIGINT) AS originations, CAST(denials AS BIGINT) AS denials, vol / 1e9 AS volume_bn,
+       ex * 100.0 AS exempt_pct, 100.0 * denials / applications AS denial_rate_pct
+FROM a LEFT JOIN names ON names.name_key = a.lei"""
+
+EXEMPTION_SUMMARY_SQL = f"""
+WITH {_FILE_CTE}
+SELECT 'institutions_25plus' AS metric, CAST(count(*) FILTER (WHERE records >= 25) AS DOUBLE) AS value FROM f
+UNION ALL
+SELECT 'mostly_exempt', CAST(count(*) FILTER (WHERE records >= 25 AND round(100.0 * exempt / records, 1) > 50) AS DOUBLE) FROM f
+UNION ALL
+SELECT 'exempt_pct_all_records', 100.0 * sum(exempt) / sum(records) FROM f"""
+
+EXEMPTION_BY_LENDER_SQL = f"""
+WITH {_FILE_CTE}, {_NAMES_CTE},
+r AS (SELECT lei, records, 100.0 * exempt / records AS exempt_pct FROM f WHERE records >= 25
+      ORDER BY exempt_pct DESC, records DESC, lei ASC LIMIT 200)
+SELECT lei, coalesce(names.name, lei) AS institution, CAST(records AS BIGINT) AS records, exempt_pct
+FROM r LEFT JOIN names ON names.name_key = r.lei"""
+
+PURCHASER_CHANNEL_PCT_SQL = f"""
+WITH d AS ({R.DERIVED_REGISTER_SQL}),
+r AS (SELECT CASE WHEN {R.missing('purchaser_type')} THEN '(missing)' ELSE {R.clean('purchaser_type')} END AS purchaser,
+             group_re AS grp FROM d WHERE {R.year_is(DEFAULT_YEAR)} AND is_originated = 1)
+SELECT purchaser, grp, CAST(count(*) AS BIGINT) AS n, 100.0 * count(*) / sum(count(*)) OVER (PARTITION BY grp) AS pct
+FROM r GROUP BY purchaser, grp"""
+
+AUS_USAGE_SQL = f"""
+WITH {_U_CTE}
+SELECT CASE WHEN {R.missing('aus_1')} THEN '(missing)' ELSE {R.clean('aus_1')} END AS aus,
+       CAST(count(*) AS BIGINT) AS applications, 100.0 * sum(is_denied) / count(*) AS denial_rate_pct
+FROM u GROUP BY 1"""
+
+_CELLS_CTE = (f"{_U_CTE}, cells AS (SELECT {R.clean('county_code')} AS county, lei, count(*) AS n FROM u "
+              f"WHERE NOT {R.missing('county_code')} GROUP BY ALL)")
+
+COUNTY_HHI_SQL = f"""
+WITH {_CELLS_CTE}
+SELECT county, 10000.0 * sum(n::DOUBLE * n) / (sum(n)::DOUBLE * sum(n)) AS hhi, CAST(sum(n) AS BIGINT) AS applications
+FROM cells GROUP BY county HAVING sum(n) >= 500 ORDER BY hhi DESC, county ASC LIMIT 100"""
+
+LENDER_GROUP_MIX_SQL = f"""
+WITH {_U_CTE}, {_NAMES_CTE},
+c AS (SELECT lei, group_re AS grp, count(*) AS n FROM u GROUP BY ALL),
+top AS (SELECT lei, sum(n) AS rows FROM c GROUP BY lei ORDER BY rows DESC, lei ASC LIMIT 25)
+SELECT c.lei, coalesce(names.name, c.lei) AS institution, grp, CAST(n AS BIGINT) AS n, 100.0 * n / rows AS pct
+FROM c JOIN top ON c.lei = top.lei LEFT JOIN names ON names.name_key = c.lei
+UNION ALL
+SELECT NULL, 'MARKET OVERALL', grp, CAST(sum(n) AS BIGINT), 100.0 * sum(n) / sum(sum(n)) OVER () FROM c GROUP BY grp"""
+
+COUNTY_MARKET_SUMMARY_SQL = f"""
+WITH {_U_CTE}, t AS ({R.TRACT_DIMENSION_SQL}),
+j AS (SELECT u.*, t.tract11 AS matched, t.minority_pct FROM u LEFT JOIN t ON u.tract11 = t.tract11
+      WHERE NOT {R.missing('u.county_code')}),
+cl AS (SELECT {R.clean('county_code')} AS county, lei, count(*) AS n FROM j GROUP BY ALL),
+hh AS (SELECT county, 10000.0 * sum(n::DOUBLE * n) / (sum(n)::DOUBLE * sum(n)) AS hhi FROM cl GROUP BY county)
+SELECT {R.clean('county_code')} AS county, CAST(count(*) AS BIGINT) AS applications, CAST(count(DISTINCT lei) AS BIGINT) AS lenders,
+       any_value(hh.hhi) AS hhi,
+       CASE WHEN count(*) FILTER (WHERE group_re = 'white') >= 10 THEN 100.0 * count(*) FILTER (WHERE group_re = 'white' AND is_denied = 1) / count(*) FILTER (WHERE group_re = 'white') END AS white_rate,
+       CASE WHEN count(*) FILTER (WHERE group_re = 'black') >= 10 THEN 100.0 * count(*) FILTER (WHERE group_re = 'black' AND is_denied = 1) / count(*) FILTER (WHERE group_re = 'black') END AS black_rate,
+       CASE WHEN count(*) FILTER (WHERE group_re = 'hispanic') >= 10 THEN 100.0 * count(*) FILTER (WHERE group_re = 'hispanic' AND is_denied = 1) / count(*) FILTER (WHERE group_re = 'hispanic') END AS hispanic_rate,
+       CASE WHEN count(matched) > 0 THEN 100.0 * count(*) FILTER (WHERE minority_pct >= 50) / count(matched) END AS mmt_pct
+FROM j LEFT JOIN hh ON hh.county = {R.clean('j.county_code')} GROUP BY 1"""
+
+LENDER_EXEMPTION_TREND_SQL = f"""
+WITH d AS ({R.DERIVED_REGISTER_SQL}),
+p AS (SELECT {R.file_stem()} AS lei, {R.clean('activity_year')} AS activity_year, count(*) AS records,
+             100.0 * avg(pricing_exempt::DOUBLE) AS exempt_pct FROM d GROUP BY 1, 2)
+SELECT lei, activity_year, CAST(records AS BIGINT) AS records, exempt_pct,
+       CASE WHEN activity_year IS NOT NULL THEN exempt_pct - lag(exempt_pct) OVER (
+            PARTITION BY lei, activity_year IS NULL ORDER BY activity_year) END AS change_ppt
+FROM p"""

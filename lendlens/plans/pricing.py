@@ -64,3 +64,42 @@ def pricing_exemption_by_year(register: DataFrame) -> DataFrame:
     rows = derive_register(register)
     return (rows.groupBy(clean("activity_year").alias("activity_year"))
             .agg(F.count(F.lit(1)).alias("records"), (F.avg("pricing_exempt") * 100.0).alias("pct_pricing_exempt")))
+
+
+# Reference SQL (DuckDB, default year) stating what each table above returns.
+from lendlens.functions import reference_sql as R  # noqa: E402
+
+_ORIGINATED_CTE = f"d AS ({R.DERIVED_REGISTER_SQL}), p AS (SELECT * FROM d WHERE {R.first_lien_orig(DEFAULT_YEAR)})"
+
+
+def _stats_sql(value: str, where: str, high: bool) -> str:
+    hi = (f", 100.0 * avg(CASE WHEN {value} >= 1.5 THEN 1.0 ELSE 0.0 END::DOUBLE) AS high_priced_pct" if high else "")
+    return f"""
+WITH {_ORIGINATED_CTE}
+SELECT group_re AS grp, CAST(count(*) AS BIGINT) AS n, avg({value}) AS mean,
+       quantile_cont({value}, 0.5) AS median, quantile_cont({value}, 0.75) AS p75{hi}
+FROM p WHERE {value} IS NOT NULL {where} GROUP BY 1"""
+
+
+RATE_SPREAD_BY_GROUP_SQL = _stats_sql("rate_spread_n", "", True)
+
+INTEREST_RATE_BY_GROUP_SQL = _stats_sql("interest_rate_n", "AND interest_rate_n BETWEEN 0.1 AND 25", False)
+
+MEDIAN_LOAN_COSTS_SQL = f"""
+WITH {_ORIGINATED_CTE}
+SELECT CASE WHEN {R.missing('loan_purpose')} THEN NULL ELSE {R.clean('loan_purpose')} END AS loan_purpose,
+       group_re AS grp, CAST(count(*) AS BIGINT) AS n, quantile_cont(total_loan_costs_n, 0.5) AS median_cost
+FROM p WHERE total_loan_costs_n IS NOT NULL GROUP BY 1, 2"""
+
+HIGH_COST_BY_GROUP_SQL = f"""
+WITH {_ORIGINATED_CTE}
+SELECT group_re AS grp, CAST(sum(CASE WHEN {R.clean('hoepa_status')} = '1' THEN 1 ELSE 0 END) AS BIGINT) AS high_cost,
+       CAST(count(*) AS BIGINT) AS originations,
+       100.0 * sum(CASE WHEN {R.clean('hoepa_status')} = '1' THEN 1 ELSE 0 END) / count(*) AS high_cost_pct
+FROM p WHERE {R.clean('hoepa_status')} IN ('1', '2') GROUP BY 1"""
+
+PRICING_EXEMPTION_BY_YEAR_SQL = f"""
+WITH d AS ({R.DERIVED_REGISTER_SQL})
+SELECT {R.clean('activity_year')} AS activity_year, CAST(count(*) AS BIGINT) AS records,
+       100.0 * avg(pricing_exempt::DOUBLE) AS pct_pricing_exempt
+FROM d GROUP BY 1"""

@@ -106,3 +106,68 @@ def county_denial_gaps(register: DataFrame, year: str = DEFAULT_YEAR, min_apps:
                       (group_rate / white_rate).alias("ratio"), F.col("apps").alias("group_apps"))
     return out.orderBy(F.col("ratio").desc(), "county", "grp").limit(top)
 
+
+
+# Reference SQL (DuckDB, default year) stating what each table above returns.
+from lendlens.functions import reference_sql as R  # noqa: E402
+
+_TRACT_JOIN_CTE = (f"d AS ({R.DERIVED_REGISTER_SQL}), u AS (SELECT * FROM d WHERE {R.universe(DEFAULT_YEAR)}), "
+                   f"t AS ({R.TRACT_DIMENSION_SQL}), j AS (SELECT u.*, t.minority_pct, t.minority_band, t.band_order, "
+                   f"t.income_quintile_state FROM u JOIN t ON u.tract11 = t.tract11)")
+
+VOLUME_BY_MINORITY_BAND_SQL = f"""
+WITH {_TRACT_JOIN_CTE}
+SELECT minority_band, band_order, CAST(count(*) AS BIGINT) AS apps, CAST(sum(is_denied) AS BIGINT) AS denials,
+       CAST(sum(is_originated) AS BIGINT) AS originations,
+       coalesce(sum(CASE WHEN is_originated = 1 THEN loan_amount_n END), 0.0) AS orig_volume,
+       100.0 * sum(is_denied) / count(*) AS denial_rate_pct
+FROM j WHERE minority_band IS NOT NULL GROUP BY 1, 2"""
+
+VOLUME_BY_INCOME_QUINTILE_SQL = f"""
+WITH {_TRACT_JOIN_CTE}
+SELECT income_quintile_state AS income_quintile, CAST(count(*) AS BIGINT) AS apps,
+       CAST(sum(is_denied) AS BIGINT) AS denials, CAST(sum(is_originated) AS BIGINT) AS originations,
+       100.0 * sum(is_denied) / count(*) AS denial_rate_pct
+FROM j WHERE income_quintile_state IS NOT NULL GROUP BY 1"""
+
+
+def _screen_sql(rows_cte: str, year_key: bool) -> str:
+    yk = "activity_year, " if year_key else ""
+    yj = "c.activity_year IS NOT DISTINCT FROM s.activity_year AND " if year_key else ""
+    out_year = "l.activity_year, " if year_key else ""
+    return f"""
+WITH {rows_cte},
+cells AS (SELECT {yk}lei, county_code, count(*) AS n,
+                 sum(CASE WHEN coalesce(minority_pct >= 50, false) THEN 1 ELSE 0 END) AS m FROM j GROUP BY ALL),
+shares AS (SELECT {yk}county_code, sum(m)::DOUBLE / sum(n) AS share FROM cells WHERE county_code IS NOT NULL GROUP BY ALL),
+l AS (SELECT {yk.replace('activity_year', 'c.activity_year')}c.lei, sum(n) AS apps, sum(m) AS mm,
+             sum(CASE WHEN c.county_code IS NOT NULL THEN n * share END) AS en,
+             sum(CASE WHEN c.county_code IS NOT NULL THEN n END) AS ed
+      FROM cells c LEFT JOIN shares s ON {yj}c.county_code = s.county_code
+      GROUP BY ALL HAVING sum(n) >= 500),
+names AS (SELECT lei, name FROM lender_roster WHERE name IS NOT NULL AND name <> '')
+SELECT {out_year}l.lei, coalesce(names.name, l.lei) AS institution, CAST(apps AS BIGINT) AS applications,
+       100.0 * mm / apps AS actual_pct,
+       CASE WHEN ed > 0 THEN 100.0 * en / ed END AS expected_pct,
+       CASE WHEN ed > 0 AND en <> 0 THEN (100.0 * mm / apps) / (100.0 * en / ed) END AS ratio
+FROM l LEFT JOIN names ON names.lei = l.lei"""
+
+
+LENDER_MMT_SCREEN_SQL = _screen_sql(_TRACT_JOIN_CTE, False)
+
+LENDER_MMT_SCREEN_BY_YEAR_SQL = _screen_sql(
+    f"d AS ({R.DERIVED_REGISTER_SQL}), "
+    f"u AS (SELECT * REPLACE ({R.clean('activity_year')} AS activity_year) FROM d "
+    f"WHERE in_decision = 1 AND {R.not_business()} AND {R.clean('activity_year')} IS NOT NULL), "
+    f"t AS ({R.TRACT_DIMENSION_SQL}), j AS (SELECT u.*, t.minority_pct FROM u JOIN t ON u.tract11 = t.tract11)", True)
+
+COUNTY_DENIAL_GAPS_SQL = f"""
+WITH d AS ({R.DERIVED_REGISTER_SQL}), u AS (SELECT * FROM d WHERE {R.universe(DEFAULT_YEAR)}),
+c AS (SELECT {R.clean('county_code')} AS county, group_re AS grp, count(*) AS apps, sum(is_denied) AS den
+      FROM u WHERE NOT {R.missing('county_code')} AND group_re IN ('white', 'black', 'hispanic')
+      GROUP BY ALL HAVING count(*) >= 250),
+w AS (SELECT county, apps AS wa, den AS wd FROM c WHERE grp = 'white' AND den > 0)
+SELECT c.county, c.grp, 100.0 * den / apps AS group_rate_pct, 100.0 * wd / wa AS white_rate_pct,
+       (100.0 * den / apps) / (100.0 * wd / wa) AS ratio, CAST(apps AS BIGINT) AS group_apps
+FROM c JOIN w ON c.county = w.county WHERE c.grp <> 'white'
+ORDER BY ratio DESC, county, grp LIMIT 100"""
