@@ -141,3 +141,10 @@ def amount_band(c="loan_amount_n") -> Column:
 def register_derived_columns(register: DataFrame) -> DataFrame:
     """Identifying columns plus every derived analysis column, one row per record."""
     return derive_register(register).select("source_file", "lei", "activity_year", *DERIVED_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the derived columns of every register record.
+from lendlens.functions import reference_sql as _R  # noqa: E402
+
+REGISTER_DERIVED_COLUMNS_SQL = (f"SELECT source_file, lei, activity_year, {', '.join(DERIVED_COLUMNS)} "
+                                f"FROM ({_R.DERIVED_REGISTER_SQL})")

@@ -143,3 +143,65 @@ def loan_cube_keys() -> list[Column]:
 def loan_cube(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
     rows = universe(register, year)
     return rows.groupBy(*loan_cube_keys()).agg(*loan_measures())
+
+
+# Reference SQL (DuckDB, default year) stating what each cube above returns.
+from lendlens.functions import reference_sql as R  # noqa: E402
+
+
+def _group_filters_sql(cond: str = "") -> str:
+    extra = f" AND {cond}" if cond else ""
+    parts = [f"count(*) FILTER (WHERE group_re = '{g}'{extra}) AS a_{g}" for g in GROUP_ORDER]
+    parts += [f"count(*) FILTER (WHERE group_re = '{g}' AND is_denied = 1{extra}) AS d_{g}" for g in GROUP_ORDER]
+    return ", ".join(parts)
+
+
+_LOAN_MEASURES_SQL = f"""
+  count(*) AS apps, count(*) FILTER (WHERE is_denied = 1) AS den, count(*) FILTER (WHERE is_originated = 1) AS orig,
+  count(*) FILTER (WHERE pricing_exempt = 1) AS exempt_n,
+  count(*) FILTER (WHERE is_originated = 1 AND {R.clean('lien_status')} = '1' AND rate_spread_n IS NOT NULL) AS sp_n,
+  coalesce(sum(rate_spread_n) FILTER (WHERE is_originated = 1 AND {R.clean('lien_status')} = '1'), 0.0) AS sp_sum,
+  count(*) FILTER (WHERE is_originated = 1 AND {R.clean('lien_status')} = '1' AND rate_spread_n >= 1.5) AS hi_n,
+  count(*) FILTER (WHERE is_originated = 1 AND {R.clean('lien_status')} = '1' AND interest_rate_n BETWEEN 0.1 AND 25) AS ir_n,
+  coalesce(sum(interest_rate_n) FILTER (WHERE is_originated = 1 AND {R.clean('lien_status')} = '1'
+                                         AND interest_rate_n BETWEEN 0.1 AND 25), 0.0) AS ir_sum,
+  count(*) FILTER (WHERE {R.clean('hoepa_status')} = '1') AS hoepa_n"""
+
+_U_CTE = f"d AS ({R.DERIVED_REGISTER_SQL}), u AS (SELECT * FROM d WHERE {R.universe(DEFAULT_YEAR)})"
+
+TRACT_CUBE_SQL = f"""
+WITH {_U_CTE}, t AS ({R.TRACT_DIMENSION_SQL}),
+c AS (SELECT tract11, count(*) AS apps, count(*) FILTER (WHERE is_originated = 1) AS orig,
+             count(*) FILTER (WHERE is_denied = 1) AS den,
+             coalesce(sum(loan_amount_n) FILTER (WHERE is_originated = 1), 0.0) / 1e6 AS vol_mn,
+             {_group_filters_sql()},
+             {', '.join(f"count(*) FILTER (WHERE {R.clean('loan_type')} = '{k}') AS lt_{k}" for k in LOAN_TYPES)}
+      FROM u WHERE tract11 IS NOT NULL GROUP BY tract11)
+SELECT c.tract11, CAST(round(CAST(t.minority_pct AS DECIMAL(18, 6)), 1) AS DOUBLE) AS minority_pct, t.minority_band,
+       t.income_quintile_state AS income_q, CAST(trunc(t.median_income) AS BIGINT) AS median_income, t.total_pop AS pop,
+       {', '.join(f'c.{m}' for m in TRACT_MEASURE_COLUMNS)}
+FROM c LEFT JOIN t ON c.tract11 = t.tract11"""
+
+LENDER_STATE_CUBE_SQL = f"""
+WITH d AS ({R.DERIVED_REGISTER_SQL}), t AS ({R.TRACT_DIMENSION_SQL}),
+y AS (SELECT d.*, {R.universe(DEFAULT_YEAR)} AS inu, t.band_order, t.income_quintile_state
+      FROM d LEFT JOIN t ON d.tract11 = t.tract11 WHERE {R.year_is(DEFAULT_YEAR)}),
+c AS (SELECT lei, CASE WHEN {R.clean('state_code')} <> '' THEN {R.clean('state_code')} END AS state,
+             count(*) FILTER (WHERE inu) AS apps, count(*) FILTER (WHERE inu AND is_originated = 1) AS orig,
+             count(*) FILTER (WHERE inu AND is_denied = 1) AS den,
+             coalesce(sum(loan_amount_n) FILTER (WHERE inu AND is_originated = 1), 0.0) / 1e6 AS vol_mn,
+             count(*) FILTER (WHERE inu AND pricing_exempt = 1) AS exempt_n,
+             count(*) FILTER (WHERE {R.clean('action_taken')} IN ('4', '5', '6', '7', '8')) AS excl_4_8,
+             {_group_filters_sql('inu')},
+             {', '.join(f"count(*) FILTER (WHERE inu AND band_order = {k}) AS ba_{k}" for k in range(1, 6))},
+             {', '.join(f"count(*) FILTER (WHERE inu AND band_order = {k} AND is_denied = 1) AS bd_{k}" for k in range(1, 6))},
+             {', '.join(f"count(*) FILTER (WHERE inu AND income_quintile_state = {k}) AS qa_{k}" for k in range(1, 6))},
+             {', '.join(f"count(*) FILTER (WHERE inu AND income_quintile_state = {k} AND is_denied = 1) AS qd_{k}" for k in range(1, 6))}
+      FROM y GROUP BY 1, 2)
+SELECT lei, state, {', '.join(LENDER_STATE_COLUMNS)} FROM c WHERE apps > 0"""
+
+LOAN_CUBE_SQL = f"""
+WITH {_U_CTE}
+SELECT {R.clean('loan_type')} AS lt, {R.clean('loan_purpose')} AS purpose, {R.clean('occupancy_type')} AS occ,
+       group_re AS grp, {R.amount_band()} AS amt, {_LOAN_MEASURES_SQL}
+FROM u GROUP BY 1, 2, 3, 4, 5"""

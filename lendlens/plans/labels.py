@@ -38,3 +38,19 @@ def explorer_meta(register: DataFrame, roster: DataFrame, year: str = DEFAULT_YE
     lenders = with_institution(lenders, roster, key="code", out="name").select(
         F.lit("lender").alias("kind"), "code", F.lit(None).cast("string").alias("parent"), "name")
     return states.unionByName(counties).unionByName(lenders)
+
+
+# Reference SQL (DuckDB, default year) for the explorer's filter lists.
+from lendlens.functions import reference_sql as R  # noqa: E402
+
+EXPLORER_META_SQL = f"""
+WITH y AS (SELECT * FROM loan_register WHERE {R.year_is(DEFAULT_YEAR)}),
+names AS (SELECT lei, name FROM lender_roster WHERE name IS NOT NULL AND name <> '')
+SELECT DISTINCT 'state' AS kind, {R.clean('state_code')} AS code, NULL::VARCHAR AS parent, {R.clean('state_code')} AS name
+FROM y WHERE NOT {R.missing('state_code')}
+UNION ALL
+SELECT DISTINCT 'county', {R.clean('county_code')}, {R.clean('state_code')}, {R.clean('county_code')}
+FROM y WHERE NOT {R.missing('state_code')} AND NOT {R.missing('county_code')}
+UNION ALL
+SELECT 'lender', l.lei, NULL, coalesce(names.name, l.lei)
+FROM (SELECT DISTINCT lei FROM y WHERE lei IS NOT NULL) l LEFT JOIN names ON names.lei = l.lei"""

@@ -129,3 +129,39 @@ def loan_pivot(register: DataFrame, by: str = "amt", filters: dict | None = None
     total = cube.agg(*_sum_measures()).select(F.lit("ALL").alias("code"), F.lit(0).alias("ord"), *LOAN_MEASURES)
     return parts.unionByName(total).select("code", "ord", *[F.coalesce(F.col(m), F.lit(0)).alias(m) if m not in ("sp_sum", "ir_sum")
                                                           else F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in LOAN_MEASURES])
+
+
+# Reference SQL (DuckDB, default parameters) stating what each slice above returns.
+from lendlens.functions import reference_sql as R  # noqa: E402
+from lendlens.plans.cubes import LOAN_CUBE_SQL, _LOAN_MEASURES_SQL  # noqa: E402
+
+SLICE_AGGREGATE_SQL = f"""
+WITH d AS ({R.DERIVED_REGISTER_SQL}), u AS (SELECT * FROM d WHERE {R.universe(DEFAULT_YEAR)})
+SELECT {R.clean('state_code')} AS code, {_LOAN_MEASURES_SQL}, count(*) OVER () AS row_count
+FROM u GROUP BY 1 ORDER BY apps DESC, code ASC NULLS FIRST LIMIT 2000"""
+
+_SUMS = ", ".join(f"sum({m}) AS {m}" for m in LOAN_MEASURES)
+
+
+def _rate(num: str, den: str) -> str:
+    return f"CASE WHEN {den} >= 10 THEN 100.0 * {num} / {den} END"
+
+
+SLICE_METRICS_WITH_TOTAL_SQL = f"""
+WITH cube AS ({LOAN_CUBE_SQL}),
+r AS (SELECT grp AS code, {_SUMS} FROM cube GROUP BY 1 UNION ALL SELECT 'ALL', {_SUMS} FROM cube),
+t AS (SELECT *, sum(apps) FILTER (WHERE code = 'ALL') OVER () AS total_apps FROM r)
+SELECT code, CAST(apps AS BIGINT) AS apps, {_rate('apps', 'total_apps')} AS share_pct, {_rate('den', 'apps')} AS denial_pct,
+       {_rate('orig', 'apps')} AS orig_pct, CASE WHEN sp_n >= 10 THEN sp_sum / sp_n END AS mean_spread,
+       {_rate('hi_n', 'sp_n')} AS high_priced_pct, CASE WHEN ir_n >= 10 THEN ir_sum / ir_n END AS mean_rate,
+       CASE WHEN apps >= 10 THEN 100.0 * (1.0 - exempt_n::DOUBLE / apps) END AS pricing_visible_pct,
+       CAST(hoepa_n AS BIGINT) AS hoepa_n
+FROM t"""
+
+_AMT_ORDER = " ".join(f"WHEN '{c}' THEN {i}" for i, c in enumerate(LOAN_DIMENSION_CODES['amt'], start=1))
+LOAN_PIVOT_SQL = f"""
+WITH cube AS ({LOAN_CUBE_SQL})
+SELECT CAST(amt AS VARCHAR) AS code, CASE CAST(amt AS VARCHAR) {_AMT_ORDER} END AS ord, {_SUMS}
+FROM cube WHERE CAST(amt AS VARCHAR) IN ({R.q(LOAN_DIMENSION_CODES['amt'])}) GROUP BY 1, 2
+UNION ALL
+SELECT 'ALL', 0, {_SUMS} FROM cube"""

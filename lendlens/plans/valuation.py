@@ -217,3 +217,103 @@ def appraisal_adjusted_odds(records: DataFrame, census_tracts: DataFrame, min_ro
     features["fha"] = F.when(F.col("channel") == "fha", F.lit(1.0)).otherwise(F.lit(0.0))
     fit = fit_logistic(rows, features, F.col("below"))
     return spark.createDataFrame([(t, *v) for t, v in fit.odds_ratios().items()], schema)
+
+
+# Reference SQL (DuckDB) stating what each valuation table above returns.
+from lendlens.functions import reference_sql as R  # noqa: E402
+from lendlens.sources.appraisal import APPRAISAL_AGGREGATE_LOAD_SQL, APPRAISAL_RECORD_LOAD_SQL  # noqa: E402
+
+
+def _pick_sql(patterns: list[str]) -> str:
+    rx = "(?i)(" + "|".join(patterns) + ")"
+    return (f"SELECT series FROM (SELECT DISTINCT series FROM a) WHERE regexp_matches(series, '{rx}') "
+            f"ORDER BY contains(lower(series), 'share') DESC, length(series), series LIMIT 1")
+
+
+_SERIES_CTE = (f"a AS ({APPRAISAL_AGGREGATE_LOAD_SQL}), sb AS ({_pick_sql(BELOW_PATTERNS)}), "
+               f"sc AS ({_pick_sql(COUNT_PATTERNS)})")
+
+VALUATION_SERIES_USED_SQL = f"""
+WITH {_SERIES_CTE}
+SELECT 'below_contract' AS concept, (SELECT series FROM sb) AS series
+UNION ALL SELECT 'count', coalesce((SELECT series FROM sc), '{NO_COUNT_SERIES}')"""
+
+
+def _frame_sql(geo_len: int, keys: str, channel_filter: str, median_by: str) -> str:
+    part = f"PARTITION BY {median_by}" if median_by else ""
+    return f"""
+WITH {_SERIES_CTE},
+r AS (SELECT * FROM a WHERE {channel_filter} length(geoid) = {geo_len}
+        AND (series = (SELECT series FROM sb) OR series = (SELECT series FROM sc))
+        AND regexp_matches(group_name, '{OVERALL_GROUP}')),
+rp AS (SELECT * FROM r WHERE contains(lower(purpose), 'purchase')
+        OR NOT EXISTS (SELECT 1 FROM r WHERE contains(lower(purpose), 'purchase'))),
+f AS (SELECT {keys}, avg(value) FILTER (WHERE series = (SELECT series FROM sb)) AS below_pct,
+             avg(value) FILTER (WHERE series = (SELECT series FROM sc)) AS n_appraisals FROM rp GROUP BY ALL),
+fm AS (SELECT *, quantile_cont(below_pct, 0.5) OVER ({part}) AS med FROM f)
+SELECT {keys}, CASE WHEN med <= 1.0 THEN below_pct * 100.0 ELSE below_pct END AS below_pct, n_appraisals FROM fm"""
+
+
+TRACT_APPRAISAL_FRAME_SQL = _frame_sql(11, "geoid, year", "channel = 'enterprise' AND", "")
+_COUNTY_FRAME_SQL = _frame_sql(5, "channel, geoid, year", "", "channel")
+
+
+def _latest_weighted_sql(key: str, out: str) -> str:
+    return f"""
+WITH f AS ({TRACT_APPRAISAL_FRAME_SQL}), t AS ({R.TRACT_DIMENSION_SQL}), ly AS (SELECT max(year) AS y FROM f),
+r AS (SELECT f.*, t.{key} AS k FROM f JOIN t ON f.geoid = t.tract11
+      WHERE f.year = (SELECT y FROM ly) AND f.below_pct IS NOT NULL
+        AND (f.n_appraisals IS NULL OR f.n_appraisals >= 10) AND t.{key} IS NOT NULL)
+SELECT k AS {out}, CAST((SELECT y FROM ly) AS INTEGER) AS year, CAST(count(DISTINCT geoid) AS BIGINT) AS tracts,
+       coalesce(sum(n_appraisals), 0.0) AS appraisals,
+       sum(coalesce(n_appraisals, 1.0) * below_pct) / sum(coalesce(n_appraisals, 1.0)) AS below_pct
+FROM r GROUP BY k"""
+
+
+UNDERVALUATION_BY_MINORITY_BAND_SQL = _latest_weighted_sql("minority_band", "minority_band")
+UNDERVALUATION_BY_INCOME_SQL = _latest_weighted_sql("income_quintile_state", "income_quintile")
+
+UNDERVALUATION_TREND_SQL = f"""
+WITH f AS ({TRACT_APPRAISAL_FRAME_SQL}), t AS ({R.TRACT_DIMENSION_SQL})
+SELECT f.year, t.minority_band,
+       sum(coalesce(n_appraisals, 1.0) * below_pct) / sum(coalesce(n_appraisals, 1.0)) AS below_pct
+FROM f JOIN t ON f.geoid = t.tract11 WHERE f.below_pct IS NOT NULL AND t.minority_band IS NOT NULL GROUP BY 1, 2"""
+
+COUNTY_HEAT_LIST_SQL = f"""
+WITH cf AS ({_COUNTY_FRAME_SQL}), ly AS (SELECT max(year) AS y FROM cf)
+SELECT geoid AS county, year, n_appraisals AS appraisals, below_pct FROM cf
+WHERE channel = 'enterprise' AND year = (SELECT y FROM ly) AND below_pct IS NOT NULL
+  AND (n_appraisals IS NULL OR n_appraisals >= 100)
+ORDER BY below_pct DESC, county ASC LIMIT 50"""
+
+CHANNEL_COMPARISON_SQL = f"""
+WITH cf AS ({_COUNTY_FRAME_SQL}), ly AS (SELECT max(year) AS y FROM cf),
+p AS (SELECT geoid AS county, max(below_pct) FILTER (WHERE channel = 'enterprise') AS enterprise_pct,
+             max(below_pct) FILTER (WHERE channel = 'fha') AS fha_pct
+      FROM cf WHERE year = (SELECT y FROM ly) AND below_pct IS NOT NULL GROUP BY 1)
+SELECT county, enterprise_pct, fha_pct, fha_pct - enterprise_pct AS gap_ppt FROM p
+WHERE enterprise_pct IS NOT NULL AND fha_pct IS NOT NULL ORDER BY gap_ppt DESC, county ASC LIMIT 100"""
+
+COLLATERAL_DENIAL_CROSSCHECK_SQL = f"""
+WITH dn AS (
+  WITH d AS ({R.DERIVED_REGISTER_SQL})
+  SELECT tract11, 100.0 * sum(CASE WHEN {' OR '.join(f"coalesce({R.clean(f'denial_reason_{i}')} = '4', false)" for i in range(1, 5))}
+                                  THEN 1 ELSE 0 END) / count(*) AS collateral_share_pct
+  FROM d WHERE {R.year_is(DEFAULT_YEAR)} AND is_denied = 1 AND tract11 IS NOT NULL GROUP BY tract11 HAVING count(*) >= 10),
+f AS ({TRACT_APPRAISAL_FRAME_SQL}), t AS ({R.TRACT_DIMENSION_SQL}),
+j AS (SELECT dn.tract11, dn.collateral_share_pct, f.below_pct FROM dn JOIN f ON dn.tract11 = f.geoid
+      WHERE f.year = (SELECT max(year) FROM f)),
+ok AS (SELECT count(*) >= 30 AS enough FROM j)
+SELECT t.minority_band, CAST(count(*) AS BIGINT) AS tracts, avg(below_pct) AS below_contract_pct,
+       avg(collateral_share_pct) AS collateral_share_pct, NULL::DOUBLE AS pearson_r, NULL::BIGINT AS pairs
+FROM j JOIN t ON j.tract11 = t.tract11 WHERE t.minority_band IS NOT NULL AND (SELECT enough FROM ok) GROUP BY 1
+UNION ALL
+SELECT 'ALL', count(*), avg(below_pct), avg(collateral_share_pct), corr(below_pct, collateral_share_pct),
+       CAST(count(*) FILTER (WHERE below_pct IS NOT NULL AND collateral_share_pct IS NOT NULL) AS BIGINT)
+FROM j HAVING (SELECT enough FROM ok)"""
+
+APPRAISAL_GAP_BY_BAND_SQL = f"""
+WITH rl AS ({APPRAISAL_RECORD_LOAD_SQL}), t AS ({R.TRACT_DIMENSION_SQL})
+SELECT channel, t.minority_band, CAST(count(*) AS BIGINT) AS n, 100.0 * sum(weight * below) / sum(weight) AS below_pct
+FROM rl JOIN t ON rl.tract11 = t.tract11
+WHERE rl.below IS NOT NULL AND rl.tract11 IS NOT NULL AND t.minority_band IS NOT NULL GROUP BY 1, 2"""

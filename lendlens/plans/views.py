@@ -181,3 +181,86 @@ def lender_market_profile(cube: DataFrame, lender: str | None = None, scope: str
               for g in GROUP_ORDER if g != "unknown"]
     return one.select(F.explode(F.array(*items)).alias("r")).select(
         "r.kind", "r.item", "r.lender_value", "r.market_value")
+
+
+# Reference SQL (DuckDB, default parameters) stating what each view above returns.
+from lendlens.plans.cubes import LENDER_STATE_CUBE_SQL, TRACT_CUBE_SQL  # noqa: E402
+
+
+def _sup(num: str, den: str) -> str:
+    return f"CASE WHEN {den} >= 10 THEN 100.0 * {num} / {den} END"
+
+
+TRACT_VIEW_SUMMARY_SQL = f"""
+WITH cube AS ({TRACT_CUBE_SQL}),
+r AS (SELECT minority_band, count(*) AS tracts, sum(apps) AS apps, sum(den) AS den FROM cube GROUP BY 1
+      UNION ALL SELECT 'ALL', count(*), sum(apps), sum(den) FROM cube)
+SELECT minority_band, CAST(tracts AS BIGINT) AS tracts, CAST(apps AS BIGINT) AS apps, CAST(den AS BIGINT) AS den,
+       {_sup('den', 'apps')} AS rate_pct
+FROM r WHERE tracts > 0"""
+
+TRACT_DELTA_VS_COUNTY_SQL = f"""
+WITH cube AS ({TRACT_CUBE_SQL}),
+r AS (SELECT tract11, substr(tract11, 1, 5) AS county, a_black AS a_g, d_black AS dg,
+             sum(a_black) OVER (PARTITION BY substr(tract11, 1, 5)) AS ca,
+             sum(d_black) OVER (PARTITION BY substr(tract11, 1, 5)) AS cd FROM cube)
+SELECT tract11, county, CAST(a_g AS BIGINT) AS a_g, {_sup('dg', 'a_g')} AS tract_rate, {_sup('cd', 'ca')} AS county_rate,
+       {_sup('dg', 'a_g')} - {_sup('cd', 'ca')} AS delta_ppt
+FROM r"""
+
+TRACT_SCATTER_TOPK_SQL = f"""
+WITH cube AS ({TRACT_CUBE_SQL})
+SELECT tract11, minority_pct, CAST(apps AS BIGINT) AS apps, 100.0 * den / apps AS rate_pct
+FROM cube WHERE minority_pct IS NOT NULL AND apps >= 10
+ORDER BY apps DESC, tract11 ASC LIMIT 4000"""
+
+_DRILL_ROWS = " UNION ALL ".join(
+    [f"SELECT tract11, 'group' AS kind, '{g}' AS item, a_{g} AS apps, d_{g} AS den, "
+     f"{_sup(f'd_{g}', f'a_{g}')} AS rate_pct, NULL::DOUBLE AS share_pct FROM one" for g in GROUP_ORDER]
+    + [f"SELECT tract11, 'loan_type', '{k}', lt_{k}, NULL, NULL, "
+       f"CASE WHEN apps <> 0 THEN 100.0 * lt_{k} / apps END FROM one" for k in LOAN_TYPES])
+
+TRACT_DRILLDOWN_SQL = f"""
+WITH cube AS ({TRACT_CUBE_SQL}),
+one AS (SELECT * FROM cube ORDER BY apps DESC, tract11 ASC LIMIT 1)
+SELECT tract11, kind, item, CAST(apps AS BIGINT) AS apps, CAST(den AS BIGINT) AS den, rate_pct, share_pct
+FROM ({_DRILL_ROWS})"""
+
+_LENDER_TOTALS_CTE = f"""cube AS ({LENDER_STATE_CUBE_SQL}),
+lt AS (SELECT lei, {', '.join(f'sum({c}) AS {c}' for c in LENDER_STATE_COLUMNS)} FROM cube GROUP BY lei),
+tot AS (SELECT *, {', '.join(f'sum({c}) OVER () AS mkt_{c}' for c in LENDER_STATE_COLUMNS)} FROM lt)"""
+
+LENDER_SCOPE_ROLLUP_SQL = f"""
+WITH {_LENDER_TOTALS_CTE}
+SELECT lei, CAST(apps AS BIGINT) AS apps, CAST(orig AS BIGINT) AS orig, CAST(den AS BIGINT) AS den,
+       CAST(exempt_n AS BIGINT) AS exempt_n, CAST(mkt_apps AS BIGINT) AS mkt_apps, CAST(mkt_den AS BIGINT) AS mkt_den
+FROM tot WHERE apps >= 25"""
+
+_GAP_COLUMNS = f"""lei, CAST(apps AS BIGINT) AS apps,
+       CASE WHEN apps > 0 THEN 100.0 * (ba_4 + ba_5) / apps END AS mm_pct,
+       (CASE WHEN apps > 0 THEN 100.0 * (ba_4 + ba_5) / apps END)
+         - (CASE WHEN mkt_apps > 0 THEN 100.0 * (mkt_ba_4 + mkt_ba_5) / mkt_apps END) AS delta_mm_ppt,
+       {_sup('d_black', 'a_black')} AS black_rate, {_sup('d_white', 'a_white')} AS white_rate,
+       {_sup('d_black', 'a_black')} - {_sup('d_white', 'a_white')} AS bw_gap_ppt,
+       100.0 * exempt_n / greatest(1, apps) AS exempt_pct"""
+
+LENDER_MARKET_GAPS_SQL = f"""
+WITH {_LENDER_TOTALS_CTE}
+SELECT {_GAP_COLUMNS} FROM tot WHERE apps >= 25"""
+
+LENDER_TOPK_SQL = f"""
+WITH {_LENDER_TOTALS_CTE}
+SELECT lei, CAST(apps AS BIGINT) AS apps, CASE WHEN apps > 0 THEN 100.0 * (ba_4 + ba_5) / apps END AS mm_pct,
+       {_sup('den', 'apps')} AS denial_rate_pct
+FROM tot WHERE apps >= 25 ORDER BY apps DESC, lei ASC LIMIT 500"""
+
+_PROFILE_ROWS = " UNION ALL ".join(
+    [f"SELECT 'band' AS kind, '{k}' AS item, {_sup(f'ba_{k}', 'apps')} AS lender_value, "
+     f"{_sup(f'mkt_ba_{k}', 'mkt_apps')} AS market_value FROM one" for k in range(1, 6)]
+    + [f"SELECT 'group', '{g}', {_sup(f'd_{g}', f'a_{g}')}, {_sup(f'mkt_d_{g}', f'mkt_a_{g}')} FROM one"
+       for g in GROUP_ORDER if g != "unknown"])
+
+LENDER_MARKET_PROFILE_SQL = f"""
+WITH {_LENDER_TOTALS_CTE},
+one AS (SELECT * FROM tot ORDER BY apps DESC, lei ASC LIMIT 1)
+SELECT kind, item, lender_value, market_value FROM ({_PROFILE_ROWS})"""

@@ -257,7 +257,7 @@ def institutions_build(spark, data_dir, target_path=None):
     table = _register.institutions_table(_register.register_ingest(t.register_lines), t.lender_roster)
     target = target_path or f"{run_folder(spark, 'institutions')}/institutions"
     _register.write_institutions(table, target)
-    return spark.read.parquet(target).select("file_lei", "activity_year", "name", "rows", "pricing_exempt_share")
+    return spark.read.schema(table.schema).parquet(target).select("file_lei", "activity_year", "name", "rows", "pricing_exempt_share")
 
 
 def manifest_reconcile(spark, data_dir):

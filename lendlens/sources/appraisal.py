@@ -112,3 +112,37 @@ def appraisal_record_load(records: DataFrame) -> DataFrame:
              .when(F.col("_ratio").isNotNull(), F.col("_ratio") < 1.0))
     return base.select("channel", "year", "purpose", "tract11",
                        below.cast("int").alias("below"), "weight")
+
+
+# Reference SQL (DuckDB) stating what the appraisal loads above return.
+from lendlens.functions import reference_sql as R  # noqa: E402
+
+_T = {c: f"coalesce({R.clean(c)}, '')" for c in AGGREGATE_TEXT}
+APPRAISAL_AGGREGATE_LOAD_SQL = f"""
+SELECT * FROM (
+  SELECT CASE WHEN lower({_T['source_file']}) LIKE 'fha%' THEN 'fha' ELSE 'enterprise' END AS channel,
+         {_T['geolevel']} AS geolevel, {_T['geoid']} AS geoid, {_T['series']} AS series, {_T['purpose']} AS purpose,
+         {_T['characteristic']} AS group_name, {_T['category']} AS group_value,
+         TRY_CAST(trunc({R.number('year')}) AS INTEGER) AS year, {_T['quarter']} AS quarter,
+         {R.number('value')} AS value
+  FROM appraisal_stats)
+WHERE year IS NOT NULL AND value IS NOT NULL
+  AND regexp_matches(series, '{KEEP_SERIES}') AND regexp_matches(group_name, '{KEEP_CHARACTERISTIC}')
+  AND regexp_matches(purpose, '{KEEP_PURPOSE}')"""
+
+_TRACT_FIX = f"regexp_replace({R.clean('census_tract')}, '\\.0$', '')"
+APPRAISAL_RECORD_LOAD_SQL = f"""
+WITH b AS (
+  SELECT CASE WHEN coalesce({R.clean('source_file')}, '') LIKE 'fha%' THEN 'fha' ELSE 'enterprise' END AS channel,
+         CASE WHEN regexp_full_match({R.clean('appraisal_year')}, '[+-]?[0-9]+')
+              THEN TRY_CAST({R.clean('appraisal_year')} AS INTEGER) END AS year,
+         {R.clean('purpose')} AS purpose,
+         CASE WHEN regexp_full_match({_TRACT_FIX}, '[0-9]{{1,11}}') THEN lpad({_TRACT_FIX}, 11, '0') END AS tract11,
+         {R.number('appraisal_below_contract_flag')} AS flag, {R.number('appraisal_contract_ratio')} AS ratio,
+         coalesce({R.number('weight')}, 1.0) AS weight
+  FROM appraisal_records),
+m AS (SELECT channel, max(flag) AS mf FROM b GROUP BY channel)
+SELECT b.channel, year, purpose, tract11,
+       CAST(CASE WHEN flag IS NOT NULL THEN (CASE WHEN mf > 1 THEN flag = 1 ELSE flag <> 0 END)
+                 WHEN ratio IS NOT NULL THEN ratio < 1.0 END AS INTEGER) AS below, weight
+FROM b JOIN m ON b.channel = m.channel"""

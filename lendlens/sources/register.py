@@ -117,3 +117,46 @@ def manifest_reconcile(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     both = man.join(loaded, "path", "full_outer")
     return both.select("path", "lei", "status", "manifest_rows", "loaded_rows",
                        (F.col("loaded_rows") - F.col("manifest_rows")).alias("difference"))
+
+
+# Reference SQL (DuckDB) stating what the ingest tables above return.
+from lendlens.functions import reference_sql as R  # noqa: E402
+
+_RATE_SPREAD_POS = REGISTER_FIELDS.index("rate_spread") + 1
+_CLASSIFIED_CTE = f"""
+l AS (SELECT source_file, regexp_replace(line, '\\r$', '') AS body FROM register_lines),
+s AS (SELECT source_file, body, string_split(body, '|') AS f,
+             regexp_extract(source_file, '(?:^|/)([0-9]{{4}})/[^/]*$', 1) AS dir_year FROM l),
+c AS (SELECT source_file, f, {R.file_stem()} AS file_lei,
+             CASE WHEN body = '' THEN 'blank'
+                  WHEN len(f) <> {len(REGISTER_FIELDS)} THEN 'bad'
+                  WHEN {R.clean('f[1]')} = 'activity_year' THEN 'header'
+                  WHEN coalesce({R.clean('f[1]')} <> dir_year, true) THEN 'year'
+                  ELSE 'ok' END AS st FROM s)"""
+
+REGISTER_ROW_ACCOUNTING_SQL = f"""
+WITH {_CLASSIFIED_CTE}
+SELECT source_file, CAST(count(*) AS BIGINT) AS lines, CAST(count(*) FILTER (WHERE st = 'ok') AS BIGINT) AS accepted,
+       CAST(count(*) FILTER (WHERE st = 'bad') AS BIGINT) AS bad_field_count,
+       CAST(count(*) FILTER (WHERE st = 'header') AS BIGINT) AS header_lines,
+       CAST(count(*) FILTER (WHERE st = 'year') AS BIGINT) AS year_mismatch
+FROM c WHERE st <> 'blank' GROUP BY ROLLUP (source_file)"""
+
+INSTITUTIONS_BUILD_SQL = f"""
+WITH {_CLASSIFIED_CTE},
+r AS (SELECT file_lei, {R.clean('f[1]')} AS activity_year, count(*) AS rows,
+             count(*) FILTER (WHERE {R.clean(f'f[{_RATE_SPREAD_POS}]')} IN ({R.q(EXEMPT_CODES)})) AS ex
+      FROM c WHERE st = 'ok' GROUP BY 1, 2)
+SELECT r.file_lei, r.activity_year, CASE WHEN ro.lei IS NULL THEN '' ELSE ro.name END AS name,
+       CAST(rows AS BIGINT) AS rows, ex::DOUBLE / rows AS pricing_exempt_share
+FROM r LEFT JOIN lender_roster ro ON ro.lei = r.file_lei"""
+
+MANIFEST_RECONCILE_SQL = f"""
+WITH {_CLASSIFIED_CTE},
+m AS (SELECT path, lei, status, CAST(rows AS BIGINT) AS manifest_rows FROM (
+        SELECT *, row_number() OVER (PARTITION BY path ORDER BY fetched_at DESC, rows DESC NULLS LAST) AS rn
+        FROM download_manifest WHERE path IS NOT NULL) WHERE rn = 1),
+a AS (SELECT source_file AS path, CAST(count(*) FILTER (WHERE st = 'ok') AS BIGINT) AS loaded_rows FROM c GROUP BY 1)
+SELECT coalesce(m.path, a.path) AS path, m.lei, m.status, m.manifest_rows, a.loaded_rows,
+       a.loaded_rows - m.manifest_rows AS difference
+FROM m FULL OUTER JOIN a ON m.path = a.path"""

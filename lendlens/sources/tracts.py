@@ -60,6 +60,17 @@ ACS_WHITE_NH = "B03002_003E"
 ACS_INCOME = "B19013_001E"
 
 
+def _minority_pct():
+    """100 (1 - white / total) rounded half away from zero to 2 decimals.
+
+    Computed in decimal arithmetic so that exact halves (such as 3.875) round
+    up instead of falling just short of the tie in binary floating point.
+    """
+    total = F.col("total_pop").cast("decimal(20,2)")
+    white = F.col("_white").cast("decimal(20,2)")
+    return F.round(F.lit(100) * (total - white) / total, 2).cast("double")
+
+
 def acs_payload_to_tracts(payloads: DataFrame) -> DataFrame:
     """Tract rows from survey API responses (JSON array of arrays, header first).
 
@@ -98,8 +109,30 @@ def acs_payload_to_tracts(payloads: DataFrame) -> DataFrame:
     return (rows.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
             .select(
                 "tract11", "state_fips", "county_fips", "total_pop",
-                F.when((F.col("total_pop") > 0) & F.col("_white").isNotNull(),
-                       F.round(F.lit(100.0) * (F.lit(1.0) - F.col("_white") / F.col("total_pop")), 2))
+                F.when((F.col("total_pop") > 0) & F.col("_white").isNotNull(), _minority_pct())
                 .alias("minority_pct"),
                 F.when(F.col("_income") >= 0, F.col("_income")).alias("median_income"),
             ))
+
+
+# Reference SQL (DuckDB) stating what the tract tables above return.
+from lendlens.functions import reference_sql as R  # noqa: E402
+
+TRACT_LOAD_SQL = R.TRACT_DIMENSION_SQL
+
+ACS_PAYLOAD_TO_TRACTS_SQL = f"""
+WITH p AS (SELECT state_fips AS payload_state, fetched_at, CAST(payload AS JSON)::VARCHAR[][] AS arr FROM acs_payloads),
+h AS (SELECT *, list_position(arr[1], '{ACS_TOTAL}') AS i_tot, list_position(arr[1], '{ACS_WHITE_NH}') AS i_wh,
+             list_position(arr[1], '{ACS_INCOME}') AS i_inc, list_position(arr[1], 'state') AS i_st,
+             list_position(arr[1], 'county') AS i_co, list_position(arr[1], 'tract') AS i_tr FROM p),
+r AS (SELECT payload_state, fetched_at, i_tot, i_wh, i_inc, i_st, i_co, i_tr,
+             unnest(arr[2:]) AS rec FROM h),
+v AS (SELECT payload_state, fetched_at, rec[i_st] || rec[i_co] || rec[i_tr] AS tract11, rec[i_st] AS state_fips,
+             rec[i_st] || rec[i_co] AS county_fips, TRY_CAST(rec[i_tot] AS DOUBLE) AS total_pop,
+             TRY_CAST(rec[i_wh] AS DOUBLE) AS white, TRY_CAST(rec[i_inc] AS DOUBLE) AS income FROM r),
+k AS (SELECT *, row_number() OVER (PARTITION BY tract11 ORDER BY fetched_at DESC, payload_state DESC) AS rn FROM v)
+SELECT tract11, state_fips, county_fips, total_pop,
+       CASE WHEN total_pop > 0 AND white IS NOT NULL
+            THEN CAST(round(CAST(100.0 * (1.0 - white / total_pop) AS DECIMAL(38, 12)), 2) AS DOUBLE) END AS minority_pct,
+       CASE WHEN income >= 0 THEN income END AS median_income
+FROM k WHERE rn = 1"""

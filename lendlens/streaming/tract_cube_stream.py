@@ -73,3 +73,19 @@ def run_tract_cube_stream(spark: SparkSession, table_path: str, out_dir: str, ch
                                     max_files_per_trigger=max_files_per_trigger, path_glob=glob)
     query.awaitTermination()
     return current_tract_cube(spark, out_dir)
+
+
+# Reference SQL (DuckDB): the batch cube over the whole table that the stream must equal.
+from lendlens.functions import reference_sql as R  # noqa: E402
+from lendlens.functions.codes import GROUP_ORDER  # noqa: E402
+
+TRACT_CUBE_STREAM_SQL = f"""
+WITH d AS ({R.DERIVED_REGISTER_SQL})
+SELECT {R.clean('activity_year')} AS activity_year, tract11, count(*) AS apps,
+       count(*) FILTER (WHERE is_originated = 1) AS orig, count(*) FILTER (WHERE is_denied = 1) AS den,
+       coalesce(sum(loan_amount_n) FILTER (WHERE is_originated = 1), 0.0) / 1e6 AS vol_mn,
+       {', '.join(f"count(*) FILTER (WHERE group_re = '{g}') AS a_{g}" for g in GROUP_ORDER)},
+       {', '.join(f"count(*) FILTER (WHERE group_re = '{g}' AND is_denied = 1) AS d_{g}" for g in GROUP_ORDER)},
+       {', '.join(f"count(*) FILTER (WHERE {R.clean('loan_type')} = '{k}') AS lt_{k}" for k in ('1', '2', '3', '4'))}
+FROM d WHERE in_decision = 1 AND {R.not_business()} AND tract11 IS NOT NULL AND {R.clean('activity_year')} IS NOT NULL
+GROUP BY 1, 2"""
