@@ -15,7 +15,7 @@ from lendlens.functions.codes import (
     PLAUSIBLE_RATE,
     RACE_PARENT,
 )
-from lendlens.functions.text import clean, is_exempt, is_missing, parse_number
+from lendlens.functions.text import clean, is_exempt, is_missing, parse_measure
 
 NUMERIC_FIELDS = {
     "loan_amount_n": "loan_amount",
@@ -70,7 +70,7 @@ def derive_register(df: DataFrame) -> DataFrame:
         flag(action == "1").alias("is_originated"),
         flag(is_exempt("rate_spread")).alias("pricing_exempt"),
     ]
-    extra += [parse_number(src).alias(name) for name, src in NUMERIC_FIELDS.items()]
+    extra += [parse_measure(src).alias(name) for name, src in NUMERIC_FIELDS.items()]
     extra.append(tract_key().alias("tract11"))
     return df.select("*", *extra)
 

@@ -29,6 +29,10 @@ def number(c: str) -> str:
     return f"(CASE WHEN regexp_full_match({t}, '{NUMBER_RE}') THEN CAST({t} AS DOUBLE) END)"
 
 
+def measure(c: str) -> str:
+    return f"(CASE WHEN NOT coalesce({clean(c)} IN ({q(EXEMPT_CODES)}), false) THEN {number(c)} END)"
+
+
 def year_is(year: str, c: str = "activity_year") -> str:
     return f"({clean(c)} = '{year}')"
 
@@ -110,12 +114,12 @@ SELECT *,
   CASE WHEN {clean('action_taken')} IN ('1', '2', '3') THEN 1 ELSE 0 END AS in_decision,
   CASE WHEN {clean('action_taken')} = '1' THEN 1 ELSE 0 END AS is_originated,
   CASE WHEN coalesce({clean('rate_spread')} IN ({q(EXEMPT_CODES)}), false) THEN 1 ELSE 0 END AS pricing_exempt,
-  {number('loan_amount')} AS loan_amount_n,
-  {number('income')} AS income_n,
-  {number('rate_spread')} AS rate_spread_n,
-  {number('interest_rate')} AS interest_rate_n,
-  {number('total_loan_costs')} AS total_loan_costs_n,
-  {number('property_value')} AS property_value_n,
+  {measure('loan_amount')} AS loan_amount_n,
+  {measure('income')} AS income_n,
+  {measure('rate_spread')} AS rate_spread_n,
+  {measure('interest_rate')} AS interest_rate_n,
+  {measure('total_loan_costs')} AS total_loan_costs_n,
+  {measure('property_value')} AS property_value_n,
   CASE WHEN regexp_full_match({clean('census_tract')}, '[0-9]{{11}}') THEN {clean('census_tract')} END AS tract11
 FROM (SELECT *, CASE WHEN {_r1} IS NULL OR {_r1} = '' THEN {clean('applicant_race_2')} ELSE {_r1} END AS _race
       FROM loan_register)

@@ -48,6 +48,15 @@ def parse_number(c) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
+def parse_measure(c) -> Column:
+    """A register measure: null when missing or exempt, else ``parse_number``.
+
+    Exemption codes ('Exempt', '1111') mark a value the lender legally left
+    out, so '1111' is not read as the number 1111.
+    """
+    return F.when(~is_exempt(c), parse_number(c))
+
+
 def file_stem(path) -> Column:
     """File name without directory and without its '.txt' extension."""
     return F.regexp_extract(_col(path), r"([^/]*?)(\.txt)?$", 1)
