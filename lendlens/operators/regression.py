@@ -1,9 +1,10 @@
 """Logistic regression fitted by iteratively reweighted least squares on Spark.
 
-Each iteration is one distributed aggregation over the design rows that returns
-the weighted cross-product matrix X'WX and the score X'(y - mu) (a p x p and a
-p vector, p around 20); the small Newton step is solved on the driver. Rows
-never leave the executors, so the fit uses every row however many there are.
+Each iteration is one distributed pass over the cached design rows: every task
+reduces its Arrow batches with numpy to the weighted cross-product matrix X'WX
+and the score X'(y - mu) (a p x p matrix and a p vector, p around 20), and the
+driver adds these few small partials and solves the Newton step. Rows never
+leave the executors, so the fit uses every row however many there are.
 """
 
 import math
@@ -34,29 +35,35 @@ class LogitFit:
 
 
 def _cross_products(design: DataFrame, p: int, beta: np.ndarray):
-    xs = [F.col(f"x{i}") for i in range(p)]
-    eta = F.lit(float(beta[0]))
-    for i in range(1, p):
-        eta = eta + F.lit(float(beta[i])) * xs[i]
-    eta = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), eta))
-    mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-    frame = design.select(*xs, F.col("y"), mu.alias("mu"))
-    frame = frame.select(*xs, F.col("y"), F.col("mu"),
-                         F.greatest(F.col("mu") * (F.lit(1.0) - F.col("mu")), F.lit(1e-10)).alias("w"))
-    w, resid = F.col("w"), F.col("y") - F.col("mu")
-    aggs = []
-    for i in range(p):
-        for j in range(i, p):
-            aggs.append(F.sum(w * xs[i] * xs[j]).alias(f"h_{i}_{j}"))
-    for i in range(p):
-        aggs.append(F.sum(resid * xs[i]).alias(f"g_{i}"))
-    row = frame.agg(*aggs).first()
-    h = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            h[i, j] = h[j, i] = row[f"h_{i}_{j}"] or 0.0
-    g = np.array([row[f"g_{i}"] or 0.0 for i in range(p)])
-    return h, g
+    """X'WX and X'(y - mu) at ``beta``: per-partition numpy sums over Arrow batches,
+    then one small row per partition summed on the driver."""
+    import pandas as pd
+
+    b = np.asarray(beta, dtype=float)
+    cols = [f"x{i}" for i in range(p)]
+
+    def partial(batches):
+        h = np.zeros((p, p))
+        g = np.zeros(p)
+        seen = False
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=float)
+            y = pdf["y"].to_numpy(dtype=float)
+            mu = 1.0 / (1.0 + np.exp(-np.clip(x @ b, -30.0, 30.0)))
+            w = np.clip(mu * (1.0 - mu), 1e-10, None)
+            h += (x.T * w) @ x
+            g += x.T @ (y - mu)
+            seen = True
+        if seen:
+            yield pd.DataFrame({"h": [h.ravel().tolist()], "g": [g.tolist()]})
+
+    parts = design.mapInPandas(partial, "h array<double>, g array<double>").collect()
+    h = np.zeros(p * p)
+    g = np.zeros(p)
+    for row in parts:
+        h += np.asarray(row["h"])
+        g += np.asarray(row["g"])
+    return h.reshape(p, p), g
 
 
 def fit_logistic(rows: DataFrame, features: dict[str, Column], label: Column,
@@ -72,7 +79,11 @@ def fit_logistic(rows: DataFrame, features: dict[str, Column], label: Column,
         F.lit(1.0).alias("x0"),
         *[expr.cast("double").alias(f"x{i}") for i, expr in enumerate(features.values(), start=1)],
         label.cast("double").alias("y"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    if design.rdd.getNumPartitions() < parallelism:
+        design = design.repartition(parallelism)
+    design = design.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = design.count()
         beta = np.zeros(p)

@@ -9,6 +9,7 @@ the median used to detect a 0-1 scale are scalar aggregates, never row pulls.
 
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from lendlens.operators.regression import fit_logistic
@@ -63,53 +64,71 @@ def _frame(aggregates: DataFrame, geo_len: int, keys: list[str], below: str, cou
                                    n_expr.alias("n_appraisals"))
 
 
-def tract_frame(aggregates: DataFrame, below: str | None, count: str | None) -> DataFrame:
-    """Enterprise below-contract share and appraisal count per (tract, year).
+def tract_frame_and_latest(aggregates: DataFrame, below: str | None, count: str | None) -> tuple[DataFrame, int | None]:
+    """Enterprise below-contract share and appraisal count per (tract, year), and
+    the frame's latest year.
 
-    Shares are put on a 0-100 scale when the median share is at most 1.
+    Shares are put on a 0-100 scale when the median share is at most 1; the
+    median and the latest year come from one scalar aggregate.
     """
     spark = aggregates.sparkSession
     if below is None:
-        return spark.createDataFrame([], "geoid string, year int, below_pct double, n_appraisals double")
+        return spark.createDataFrame([], "geoid string, year int, below_pct double, n_appraisals double"), None
     frame = _frame(aggregates.where(F.col("channel") == "enterprise"), 11, ["geoid", "year"], below, count)
-    median = frame.agg(F.percentile("below_pct", 0.5).alias("m")).first()["m"]
-    if median is not None and median <= 1.0:
+    stats = frame.agg(F.percentile("below_pct", 0.5).alias("m"), F.max("year").alias("y")).first()
+    if stats["m"] is not None and stats["m"] <= 1.0:
         frame = frame.withColumn("below_pct", F.col("below_pct") * 100.0)
-    return frame.select("geoid", "year", "below_pct", "n_appraisals")
+    return frame.select("geoid", "year", "below_pct", "n_appraisals"), stats["y"]
 
 
-def county_frame(aggregates: DataFrame, below: str | None, count: str | None) -> DataFrame:
-    """Below-contract share and count per (channel, county, year), rescaled per channel."""
+def tract_frame(aggregates: DataFrame, below: str | None, count: str | None) -> DataFrame:
+    return tract_frame_and_latest(aggregates, below, count)[0]
+
+
+def county_frame_and_latest(aggregates: DataFrame, below: str | None, count: str | None) -> tuple[DataFrame, int | None]:
+    """Below-contract share and count per (channel, county, year), rescaled per
+    channel, and the latest year over both channels."""
     spark = aggregates.sparkSession
     if below is None:
-        return spark.createDataFrame([], "channel string, geoid string, year int, below_pct double, n_appraisals double")
+        empty = "channel string, geoid string, year int, below_pct double, n_appraisals double"
+        return spark.createDataFrame([], empty), None
     frame = _frame(aggregates, 5, ["channel", "geoid", "year"], below, count)
-    medians = {r["channel"]: r["m"] for r in frame.groupBy("channel").agg(F.percentile("below_pct", 0.5).alias("m")).collect()}
-    scaled = [ch for ch, m in medians.items() if m is not None and m <= 1.0]
+    per = frame.groupBy("channel").agg(F.percentile("below_pct", 0.5).alias("m"), F.max("year").alias("y")).collect()
+    scaled = [r["channel"] for r in per if r["m"] is not None and r["m"] <= 1.0]
     if scaled:
         frame = frame.withColumn("below_pct", F.when(F.col("channel").isin(*scaled), F.col("below_pct") * 100.0)
                                  .otherwise(F.col("below_pct")))
-    return frame
+    years = [r["y"] for r in per if r["y"] is not None]
+    return frame, (max(years) if years else None)
+
+
+def county_frame(aggregates: DataFrame, below: str | None, count: str | None) -> DataFrame:
+    return county_frame_and_latest(aggregates, below, count)[0]
+
+
+def loaded_aggregates(stats: DataFrame) -> DataFrame:
+    """The pruned aggregate table, cached (memory, then disk) because every
+    valuation table reads it several times: once for its series names, once
+    for its global statistics and once for the result."""
+    return appraisal_aggregate_load(stats).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _frames(stats: DataFrame):
-    aggregates = appraisal_aggregate_load(stats)
+    aggregates = loaded_aggregates(stats)
     below, count = choose_series(aggregates)
     return aggregates, below, count
 
 
-def tract_appraisal_frame(stats: DataFrame) -> DataFrame:
-    aggregates, below, count = _frames(stats)
-    return tract_frame(aggregates, below, count)
+def _tract_frame(stats: DataFrame) -> tuple[DataFrame, int | None]:
+    return tract_frame_and_latest(*_frames(stats))
 
 
-def _latest(frame: DataFrame) -> int | None:
-    return frame.agg(F.max("year").alias("y")).first()["y"]
+def tract_appraisal_frame(stats: DataFrame) -> DataFrame:
+    return _tract_frame(stats)[0]
 
 
 def _latest_weighted(stats: DataFrame, census_tracts: DataFrame, key: str, out: str, min_n: float) -> DataFrame:
-    frame = tract_appraisal_frame(stats)
-    year = _latest(frame)
+    frame, year = _tract_frame(stats)
     rows = frame.where((F.col("year") == F.lit(year)) & F.col("below_pct").isNotNull()
                        & (F.col("n_appraisals").isNull() | (F.col("n_appraisals") >= min_n)))
     tracts = tract_dimension(census_tracts).select(F.col("tract11").alias("geoid"), F.col(key).alias(out))
@@ -140,9 +159,7 @@ def undervaluation_trend(stats: DataFrame, census_tracts: DataFrame) -> DataFram
 
 
 def _county_latest(stats: DataFrame) -> tuple[DataFrame, int | None]:
-    aggregates, below, count = _frames(stats)
-    frame = county_frame(aggregates, below, count)
-    return frame, _latest(frame)
+    return county_frame_and_latest(*_frames(stats))
 
 
 def county_heat_list(stats: DataFrame, min_n: float = 100, top: int = 50) -> DataFrame:
@@ -170,8 +187,7 @@ def collateral_denial_crosscheck(register: DataFrame, stats: DataFrame, census_t
     """Collateral-denial share against below-contract share, by band and overall."""
     spark = register.sparkSession
     schema = "minority_band string, tracts bigint, below_contract_pct double, collateral_share_pct double, pearson_r double, pairs bigint"
-    frame = tract_appraisal_frame(stats)
-    latest = _latest(frame)
+    frame, latest = _tract_frame(stats)
     denials = denial_reason_any_slot(register, year, min_denials).select("tract11", "collateral_share_pct")
     apprais = frame.where(F.col("year") == F.lit(latest)).select(F.col("geoid").alias("tract11"), "below_pct")
     joined = denials.join(apprais, "tract11", "inner")
