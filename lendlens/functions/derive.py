@@ -16,6 +16,7 @@ from lendlens.functions.codes import (
     RACE_PARENT,
 )
 from lendlens.functions.text import clean, is_exempt, is_missing, parse_measure
+from lendlens.functions import reference_sql as _R
 
 NUMERIC_FIELDS = {
     "loan_amount_n": "loan_amount",
@@ -144,7 +145,6 @@ def register_derived_columns(register: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the derived columns of every register record.
-from lendlens.functions import reference_sql as _R  # noqa: E402
 
 REGISTER_DERIVED_COLUMNS_SQL = (f"SELECT source_file, lei, activity_year, {', '.join(DERIVED_COLUMNS)} "
                                 f"FROM ({_R.DERIVED_REGISTER_SQL})")

@@ -16,6 +16,8 @@ from lendlens.operators.sizing import join_dimension
 from lendlens.plans.cubes import LOAN_MEASURES, loan_cube, loan_measures
 from lendlens.plans.denials import DEFAULT_YEAR, universe
 from lendlens.sources.tracts import tract_dimension
+from lendlens.functions import reference_sql as R
+from lendlens.plans.cubes import LOAN_CUBE_SQL, _LOAN_MEASURES_SQL
 
 TRACT_DIMENSIONS = {"band", "incq"}
 
@@ -132,8 +134,6 @@ def loan_pivot(register: DataFrame, by: str = "amt", filters: dict | None = None
 
 
 # Reference SQL (DuckDB, default parameters) stating what each slice above returns.
-from lendlens.functions import reference_sql as R  # noqa: E402
-from lendlens.plans.cubes import LOAN_CUBE_SQL, _LOAN_MEASURES_SQL  # noqa: E402
 
 SLICE_AGGREGATE_SQL = f"""
 WITH d AS ({R.DERIVED_REGISTER_SQL}), u AS (SELECT * FROM d WHERE {R.universe(DEFAULT_YEAR)})

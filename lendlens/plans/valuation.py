@@ -18,6 +18,8 @@ from lendlens.plans.denials import DEFAULT_YEAR, denial_reason_any_slot
 from lendlens.sources.appraisal import appraisal_aggregate_load, appraisal_record_load
 from lendlens.sources.tracts import tract_dimension
 from lendlens.functions.codes import MINORITY_BANDS
+from lendlens.functions import reference_sql as R
+from lendlens.sources.appraisal import APPRAISAL_AGGREGATE_LOAD_SQL, APPRAISAL_RECORD_LOAD_SQL
 
 BELOW_PATTERNS = [r"below.*contract", r"contract.*below", r"under.*contract"]
 COUNT_PATTERNS = [r"^count", r"number", r"volume", r"total.*appraisal"]
@@ -236,8 +238,6 @@ def appraisal_adjusted_odds(records: DataFrame, census_tracts: DataFrame, min_ro
 
 
 # Reference SQL (DuckDB) stating what each valuation table above returns.
-from lendlens.functions import reference_sql as R  # noqa: E402
-from lendlens.sources.appraisal import APPRAISAL_AGGREGATE_LOAD_SQL, APPRAISAL_RECORD_LOAD_SQL  # noqa: E402
 
 
 def _pick_sql(patterns: list[str]) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from lendlens.functions.codes import GROUP_ORDER, SUPPRESS_BELOW
 from lendlens.functions.stats import pct, suppressed_pct
 from lendlens.plans.cubes import LENDER_STATE_COLUMNS, LOAN_TYPES
+from lendlens.plans.cubes import LENDER_STATE_CUBE_SQL, TRACT_CUBE_SQL
 
 # ---------------------------------------------------------------- tract views
 
@@ -184,7 +185,6 @@ def lender_market_profile(cube: DataFrame, lender: str | None = None, scope: str
 
 
 # Reference SQL (DuckDB, default parameters) stating what each view above returns.
-from lendlens.plans.cubes import LENDER_STATE_CUBE_SQL, TRACT_CUBE_SQL  # noqa: E402
 
 
 def _sup(num: str, den: str) -> str:
