@@ -17,6 +17,7 @@ from lendlens.functions.codes import (
 )
 from lendlens.functions.text import clean, is_exempt, is_missing, parse_measure
 from lendlens.functions import reference_sql as _R
+from lendlens.functions.reuse import per_session
 
 NUMERIC_FIELDS = {
     "loan_amount_n": "loan_amount",
@@ -33,6 +34,7 @@ DERIVED_COLUMNS = [
 ]
 
 
+@per_session
 def race_group(ethnicity_1="applicant_ethnicity_1", race_1="applicant_race_1",
                race_2="applicant_race_2") -> Column:
     """Race/ethnicity group: Hispanic first, else the first reported race rolled up.
@@ -55,6 +57,7 @@ def flag(cond: Column) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 
+@per_session
 def tract_key(c="census_tract") -> Column:
     """Trimmed census tract when it is exactly 11 ASCII digits, else null."""
     t = clean(F.col(c))
@@ -63,7 +66,13 @@ def tract_key(c="census_tract") -> Column:
 
 def derive_register(df: DataFrame) -> DataFrame:
     """Append the analysis columns to register rows (all raw columns are kept)."""
-    action = clean(F.col("action_taken"))
+    return df.select("*", *derived_column_exprs())
+
+
+@per_session
+def derived_column_exprs() -> tuple[Column, ...]:
+    """The analysis columns of a register row, named as in ``DERIVED_COLUMNS``."""
+    action = clean("action_taken")
     extra = [
         race_group().alias("group_re"),
         flag(action == "3").alias("is_denied"),
@@ -73,9 +82,10 @@ def derive_register(df: DataFrame) -> DataFrame:
     ]
     extra += [parse_measure(src).alias(name) for name, src in NUMERIC_FIELDS.items()]
     extra.append(tract_key().alias("tract11"))
-    return df.select("*", *extra)
+    return tuple(extra)
 
 
+@per_session
 def year_is(year: str, c="activity_year") -> Column:
     """Trimmed activity year equals ``year``.
 
@@ -86,32 +96,38 @@ def year_is(year: str, c="activity_year") -> Column:
     return F.col(c).contains(year) & (clean(F.col(c)) == F.lit(year))
 
 
+@per_session
 def not_business(c="business_or_commercial_purpose") -> Column:
     """Business-purpose field reported and not '1' (business)."""
     return ~is_missing(c) & (clean(F.col(c)) != "1")
 
 
+@per_session
 def decision_universe(year: str) -> Column:
     """Decided, non-business applications of one year (derived columns required)."""
     return year_is(year) & (F.col("in_decision") == 1) & not_business()
 
 
+@per_session
 def decided_non_business() -> Column:
     """Decided, non-business applications of any year."""
     return (F.col("in_decision") == 1) & not_business()
 
 
+@per_session
 def originated_first_lien(year: str) -> Column:
     """Originated first-lien, non-business loans of one year."""
     return (year_is(year) & (F.col("is_originated") == 1)
             & (clean(F.col("lien_status")) == "1") & not_business())
 
 
+@per_session
 def plausible_rate(c="interest_rate_n") -> Column:
     lo, hi = PLAUSIBLE_RATE
     return F.col(c).between(lo, hi)
 
 
+@per_session
 def minority_band(c="minority_pct") -> Column:
     """Band label of a tract minority share in percent; null stays null."""
     pct = F.col(c)
@@ -121,6 +137,7 @@ def minority_band(c="minority_pct") -> Column:
     return expr.otherwise(F.lit(MINORITY_BANDS[-1]))
 
 
+@per_session
 def band_order(c="minority_pct") -> Column:
     """Ordinal 1-5 of the minority band (1 is '<10%'); null with the band."""
     pct = F.col(c)
@@ -130,6 +147,7 @@ def band_order(c="minority_pct") -> Column:
     return expr.otherwise(F.lit(len(MINORITY_BANDS)))
 
 
+@per_session
 def amount_band(c="loan_amount_n") -> Column:
     """Loan-amount band 0-6 over thousands of dollars; -1 when null or negative."""
     k = F.col(c) / 1000.0

@@ -6,6 +6,7 @@ Everything here stays inside Spark's generated code: no Python runs per row.
 from pyspark.sql import Column, functions as F
 
 from lendlens.functions.codes import EXEMPT_CODES, MISSING_CODES
+from lendlens.functions.reuse import per_session
 
 # ASCII white space removed by ``clean``: space, tab, newline, carriage return,
 # vertical tab and form feed.
@@ -21,33 +22,39 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+@per_session
 def clean(c) -> Column:
     """Value with leading and trailing white space removed (null stays null)."""
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
+@per_session
 def is_missing(c) -> Column:
     """True when the value is null or, trimmed, one of the missing sentinels."""
     t = clean(c)
     return F.coalesce(t.isin(*MISSING_CODES), F.lit(True))
 
 
+@per_session
 def is_exempt(c) -> Column:
     """True when the trimmed value is an exemption sentinel; false for null."""
     return F.coalesce(clean(c).isin(*EXEMPT_CODES), F.lit(False))
 
 
+@per_session
 def code_or_missing(c, missing_label: str = "(missing)") -> Column:
     """Trimmed code, or a label when the value is missing."""
     return F.when(is_missing(c), F.lit(missing_label)).otherwise(clean(c))
 
 
+@per_session
 def parse_number(c) -> Column:
     """Trimmed value as a double when it follows the number grammar, else null."""
     t = clean(c)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
+@per_session
 def parse_measure(c) -> Column:
     """A register measure: null when missing or exempt, else ``parse_number``.
 

@@ -9,6 +9,7 @@ rows and no self-join.
 from pyspark.sql import DataFrame, Window, functions as F
 
 from lendlens.functions.codes import GROUP_ORDER
+from lendlens.functions.reuse import per_session
 from lendlens.functions.stats import pooled_z_p, rate_ratio, wilson_interval
 
 
@@ -24,13 +25,19 @@ def group_counts(rows: DataFrame, slice_cols: list[str], group_col: str = "group
 def rates_from_counts(counts: DataFrame, slice_cols: list[str], reference: str = "white",
                       with_interval: bool = True, with_p: bool = True) -> DataFrame:
     """Rates, Wilson interval, ratio and p against the reference group of the slice."""
+    reference_cols, rate_cols = _rate_exprs(tuple(slice_cols), reference, with_interval, with_p)
+    out = counts.select(*slice_cols, "grp", "applications", "denials", *reference_cols)
+    return out.select(*rate_cols)
+
+
+@per_session
+def _rate_exprs(slice_cols: tuple[str, ...], reference: str, with_interval: bool, with_p: bool):
+    """The reference-row window columns and the output columns of ``rates_from_counts``."""
     w = Window.partitionBy(*slice_cols) if slice_cols else Window.partitionBy()
     is_ref = F.col("grp") == reference
     ref_n = F.max(F.when(is_ref, F.col("applications"))).over(w)
     ref_k = F.max(F.when(is_ref, F.col("denials"))).over(w)
     n, k = F.col("applications"), F.col("denials")
-    out = counts.select(*slice_cols, "grp", "applications", "denials",
-                        ref_n.alias("_ref_n"), ref_k.alias("_ref_k"))
     cols = [*slice_cols, "grp", "applications", "denials",
             (F.lit(100.0) * k / n).alias("denial_rate_pct")]
     if with_interval:
@@ -42,7 +49,7 @@ def rates_from_counts(counts: DataFrame, slice_cols: list[str], reference: str =
     if with_p:
         cols.append(F.when(not_ref, pooled_z_p(k, n, F.col("_ref_k"), F.col("_ref_n")))
                     .alias("p_vs_white"))
-    return out.select(*cols)
+    return (ref_n.alias("_ref_n"), ref_k.alias("_ref_k")), tuple(cols)
 
 
 def group_order_col(c: str = "grp"):

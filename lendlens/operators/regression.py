@@ -103,30 +103,46 @@ def fit_logistic(rows: DataFrame, features: dict[str, Column], label: Column,
     return LogitFit(names=names, beta=beta, se=se, n=n, iterations=iterations)
 
 
-def standardised_log_control(rows: DataFrame, c: str) -> Column:
-    """A numeric control: null -> median, clip at 0, log(1 + x), standardise.
+def standardised_log_controls(rows: DataFrame, cols: list[str]) -> dict[str, Column]:
+    """Numeric controls: null -> median, clip at 0, log(1 + x), standardise.
 
-    The median, mean and sample standard deviation are scalar aggregates over
-    ``rows``; a zero or undefined deviation is treated as 1.
+    Medians come from one aggregate over ``rows`` and the mean and sample
+    standard deviation of every transformed control from a second; a zero or
+    undefined deviation is treated as 1.
     """
-    median = rows.agg(F.percentile(F.col(c), 0.5).alias("m")).first()["m"]
-    filled = F.coalesce(F.col(c), F.lit(median if median is not None else 0.0))
-    transformed = F.log1p(F.greatest(filled, F.lit(0.0)))
-    stats = rows.agg(F.avg(transformed).alias("mean"), F.stddev_samp(transformed).alias("sd")).first()
-    mean = stats["mean"] or 0.0
-    sd = stats["sd"]
-    if sd is None or sd == 0 or math.isnan(sd):
-        sd = 1.0
-    return (transformed - F.lit(mean)) / F.lit(sd)
-
-
-def level_indicators(rows: DataFrame, c: str, expr: Column) -> dict[str, Column]:
+    medians = rows.agg(*[F.percentile(F.col(c), 0.5).alias(c) for c in cols]).first()
+    transformed = {}
+    for c in cols:
+        m = medians[c]
+        filled = F.coalesce(F.col(c), F.lit(m if m is not None else 0.0))
+        transformed[c] = F.log1p(F.greatest(filled, F.lit(0.0)))
+    stats = rows.agg(*[F.avg(e).alias(f"{c}_mean") for c, e in transformed.items()],
+                     *[F.stddev_samp(e).alias(f"{c}_sd") for c, e in transformed.items()]).first()
+    out = {}
+    for c, e in transformed.items():
+        mean = stats[f"{c}_mean"] or 0.0
+        sd = stats[f"{c}_sd"]
+        if sd is None or sd == 0 or math.isnan(sd):
+            sd = 1.0
+        out[c] = (e - F.lit(mean)) / F.lit(sd)
+    return out
+
+
+def standardised_log_control(rows: DataFrame, c: str) -> Column:
+    """One numeric control standardised as in ``standardised_log_controls``."""
+    return standardised_log_controls(rows, [c])[c]
+
+
+def level_indicators(rows: DataFrame, c: str, expr: Column, levels=None) -> dict[str, Column]:
     """Indicator columns of a categorical control, first sorted level dropped.
 
-    Levels are the distinct values of ``expr`` (a bounded code list); null is a
-    level of its own and sorts after every text level.
+    Levels are the distinct values of ``expr`` (a bounded code list), read from
+    ``rows`` unless given; null is a level of its own and sorts after every
+    text level.
     """
-    levels = [r[0] for r in rows.select(expr.alias("v")).distinct().collect()]
+    if levels is None:
+        levels = [r[0] for r in rows.select(expr.alias("v")).distinct().collect()]
+    levels = set(levels)
     ordered = sorted([v for v in levels if v is not None]) + ([None] if None in levels else [])
     out = {}
     for lv in ordered[1:]:

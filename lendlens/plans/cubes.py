@@ -16,6 +16,7 @@ from lendlens.operators.sizing import join_dimension
 from lendlens.plans.denials import DEFAULT_YEAR, universe
 from lendlens.sources.tracts import tract_dimension
 from lendlens.functions import reference_sql as R
+from lendlens.functions.reuse import per_session
 
 LOAN_MEASURES = ["apps", "den", "orig", "exempt_n", "sp_n", "sp_sum", "hi_n", "ir_n", "ir_sum", "hoepa_n"]
 LOAN_TYPES = ["1", "2", "3", "4"]
@@ -25,6 +26,7 @@ def _count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
 
+@per_session
 def loan_measures(within: Column | None = None) -> list[Column]:
     """The ten additive loan measures, optionally restricted to rows where ``within`` holds."""
     def c(cond: Column) -> Column:
@@ -54,6 +56,7 @@ def _volume_mn(within: Column | None = None) -> Column:
     return (F.coalesce(F.sum(F.when(cond, F.col("loan_amount_n"))), F.lit(0.0)) / 1e6).alias("vol_mn")
 
 
+@per_session
 def group_measures(within: Column | None = None) -> list[Column]:
     """a_<g> / d_<g>: applications and denials of each group."""
     out = []
@@ -68,6 +71,7 @@ def group_measures(within: Column | None = None) -> list[Column]:
     return out
 
 
+@per_session
 def tract_measures() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("apps"),
@@ -115,8 +119,15 @@ def lender_state_cube(register: DataFrame, census_tracts: DataFrame, year: str =
     rows = derive_register(register).where(year_is(year))
     tracts = tract_dimension(census_tracts).select("tract11", "band_order", "income_quintile_state")
     rows = join_dimension(rows, tracts, "tract11", "left", count_of=census_tracts)
-    in_u = decision_universe(year)
     state = clean("state_code")
+    cube = (rows.groupBy("lei", F.when(state != "", state).alias("state")).agg(*_lender_state_measures(year))
+            .where(F.col("apps") > 0))
+    return cube.select("lei", "state", *LENDER_STATE_COLUMNS)
+
+
+@per_session
+def _lender_state_measures(year: str) -> tuple[Column, ...]:
+    in_u = decision_universe(year)
     measures = [
         _count_if(in_u).alias("apps"),
         _count_if(in_u & (F.col("is_originated") == 1)).alias("orig"),
@@ -131,11 +142,10 @@ def lender_state_cube(register: DataFrame, census_tracts: DataFrame, year: str =
             measures.append(_count_if(in_u & (F.col(col) == k)).alias(f"{prefix}a_{k}"))
         for k in range(1, 6):
             measures.append(_count_if(in_u & (F.col(col) == k) & (F.col("is_denied") == 1)).alias(f"{prefix}d_{k}"))
-    cube = (rows.groupBy("lei", F.when(state != "", state).alias("state")).agg(*measures)
-            .where(F.col("apps") > 0))
-    return cube.select("lei", "state", *LENDER_STATE_COLUMNS)
+    return tuple(measures)
 
 
+@per_session
 def loan_cube_keys() -> list[Column]:
     return [clean("loan_type").alias("lt"), clean("loan_purpose").alias("purpose"),
             clean("occupancy_type").alias("occ"), F.col("group_re").alias("grp"), amount_band().alias("amt")]

@@ -10,7 +10,7 @@ from lendlens.functions.derive import decided_non_business, decision_universe, d
 from lendlens.functions.text import clean, code_or_missing, is_missing
 from lendlens.functions.stats import pct
 from lendlens.operators.rates import rates_from_counts, rates_table
-from lendlens.operators.regression import fit_logistic, level_indicators, standardised_log_control
+from lendlens.operators.regression import fit_logistic, level_indicators, standardised_log_controls
 from lendlens.operators.sizing import join_dimension
 from lendlens.sources.tracts import tract_dimension
 from lendlens.functions import reference_sql as R
@@ -85,15 +85,20 @@ def adjusted_denial_odds(register: DataFrame, year: str = DEFAULT_YEAR, min_rows
                     clean("loan_purpose").alias("loan_purpose"),
                     clean("loan_type").alias("loan_type"),
                     clean("occupancy_type").alias("occupancy_type")))
-    group_n = {r["group_re"]: r["n"] for r in rows.groupBy("group_re").agg(F.count(F.lit(1)).alias("n")).collect()}
+    categorical = ["loan_purpose", "loan_type", "occupancy_type"]
+    # One pass for group sizes and control levels: the combinations of bounded
+    # code lists number a few hundred at most.
+    combos = rows.groupBy("group_re", *categorical).agg(F.count(F.lit(1)).alias("n")).collect()
+    group_n: dict[str, int] = {}
+    for r in combos:
+        group_n[r["group_re"]] = group_n.get(r["group_re"], 0) + r["n"]
     if sum(group_n.values()) <= min_rows:
         return spark.createDataFrame([], schema)
     groups = sorted(g for g in group_n if g != "white")
     features = {g: F.when(F.col("group_re") == g, F.lit(1.0)).otherwise(F.lit(0.0)) for g in groups}
-    features["income_n"] = standardised_log_control(rows, "income_n")
-    features["loan_amount_n"] = standardised_log_control(rows, "loan_amount_n")
-    for c in ("loan_purpose", "loan_type", "occupancy_type"):
-        features.update(level_indicators(rows, c, F.col(c)))
+    features.update(standardised_log_controls(rows, ["income_n", "loan_amount_n"]))
+    for c in categorical:
+        features.update(level_indicators(rows, c, F.col(c), levels=[r[c] for r in combos]))
     fit = fit_logistic(rows, features, F.col("is_denied"))
     ors = fit.odds_ratios()
     out = [(g, *ors[g], int(group_n[g])) for g in groups]

@@ -226,10 +226,13 @@ def appraisal_adjusted_odds(records: DataFrame, census_tracts: DataFrame, min_ro
     rows = appraisal_record_load(records).where(F.col("below").isNotNull())
     tracts = tract_dimension(census_tracts).select("tract11", "minority_band")
     rows = join_dimension(rows, tracts, "tract11", "left", count_of=census_tracts)
-    summary = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("below").alias("mean")).first()
-    if summary["n"] <= min_rows or not (0 < (summary["mean"] or 0) < 1):
+    # Row count, outcome mean and the bands present, from one pass (five bands at most).
+    bands = rows.groupBy("minority_band").agg(F.count(F.lit(1)).alias("n"), F.sum("below").alias("k")).collect()
+    n = sum(r["n"] for r in bands)
+    k = sum(r["k"] or 0 for r in bands)
+    if n <= min_rows or not (0 < k / n < 1):
         return spark.createDataFrame([], schema)
-    present = {r["minority_band"] for r in rows.select("minority_band").distinct().collect()}
+    present = {r["minority_band"] for r in bands}
     features = {b: F.when(F.col("minority_band") == b, F.lit(1.0)).otherwise(F.lit(0.0))
                 for b in MINORITY_BANDS[1:] if b in present}
     features["fha"] = F.when(F.col("channel") == "fha", F.lit(1.0)).otherwise(F.lit(0.0))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from lendlens.functions.derive import band_order, minority_band
 from lendlens.functions import reference_sql as R
+from lendlens.functions.reuse import per_session
 
 TRACT_COLUMNS = ["tract11", "state_fips", "county_fips", "total_pop", "minority_pct", "median_income"]
 
@@ -17,6 +18,7 @@ def _no_nan(c: str):
     return F.when(~F.isnan(F.col(c)), F.col(c))
 
 
+@per_session
 def income_quintile_in_state(state_col: str = "state_fips", income_col: str = "median_income",
                              key_col: str = "tract11"):
     """In-state income quintile by rank: max(1, ceil(5 (r - 1) / (n - 1))).
@@ -36,18 +38,20 @@ def income_quintile_in_state(state_col: str = "state_fips", income_col: str = "m
 
 def tract_dimension(census_tracts: DataFrame) -> DataFrame:
     """Tract rows with NaN as null, minority band, band order and income quintile."""
-    base = census_tracts.select(
-        "tract11", "state_fips", "county_fips",
-        _no_nan("total_pop").alias("total_pop"),
-        _no_nan("minority_pct").alias("minority_pct"),
-        _no_nan("median_income").alias("median_income"),
-    )
-    return base.select(
-        *TRACT_COLUMNS,
-        minority_band().alias("minority_band"),
-        band_order().alias("band_order"),
-        income_quintile_in_state().alias("income_quintile_state"),
-    )
+    cleaned, derived = _tract_dimension_exprs()
+    return census_tracts.select(*cleaned).select(*TRACT_COLUMNS, *derived)
+
+
+@per_session
+def _tract_dimension_exprs():
+    cleaned = ("tract11", "state_fips", "county_fips",
+               _no_nan("total_pop").alias("total_pop"),
+               _no_nan("minority_pct").alias("minority_pct"),
+               _no_nan("median_income").alias("median_income"))
+    derived = (minority_band().alias("minority_band"),
+               band_order().alias("band_order"),
+               income_quintile_in_state().alias("income_quintile_state"))
+    return cleaned, derived
 
 
 def replace_tract_table(census_tracts: DataFrame, target_path: str) -> DataFrame:
