@@ -2,8 +2,9 @@
 high-cost share, and the share of records with exempt pricing.
 
 Medians and 75th percentiles are exact (linear interpolation between order
-statistics). Spark's ``percentile`` aggregates partially per task as value
-counts, so its memory follows the number of distinct values, not rows.
+statistics), from ``exact_quantiles``: a single ``percentile`` aggregate when
+each group has a bounded number of distinct values, else a two-pass bracket
+search that never holds a whole group in one task.
 """
 
 from pyspark.sql import DataFrame, functions as F
@@ -12,6 +13,7 @@ from lendlens.functions.codes import HIGH_PRICED_SPREAD
 from lendlens.functions.derive import derive_register, originated_first_lien, plausible_rate
 from lendlens.functions.text import clean, is_missing
 from lendlens.functions import reference_sql as R
+from lendlens.operators.quantiles import exact_quantiles
 
 DEFAULT_YEAR = "2025"
 
@@ -20,16 +22,25 @@ def originated(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
     return derive_register(register).where(originated_first_lien(year))
 
 
+def _with_quantiles(agg: DataFrame, rows: DataFrame, keys: list[str], value: str,
+                    names: dict[str, float]) -> DataFrame:
+    """``agg`` (one row per group of ``keys``) with exact quantiles of ``value`` beside it."""
+    qs = exact_quantiles(rows, keys, value, list(names.values()))
+    on = [agg[k].eqNullSafe(qs[k]) for k in keys]
+    return agg.join(qs, on, "left").select(
+        *[agg[k] for k in keys], *[c for c in agg.columns if c not in keys],
+        *[qs[f"q{i}"].alias(name) for i, name in enumerate(names)])
+
+
 def group_value_stats(rows: DataFrame, value: str, keys: list[str] | None = None) -> DataFrame:
     """n, mean, median and p75 of a value per group (rows with a null value skipped)."""
     keys = keys or []
-    q = F.percentile(F.col(value), [0.5, 0.75])
-    agg = (rows.where(F.col(value).isNotNull())
-           .groupBy(*keys, F.col("group_re").alias("grp"))
-           .agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"), q.alias("_q"),
+    rows = rows.where(F.col(value).isNotNull()).select(*keys, F.col("group_re").alias("grp"), value)
+    agg = (rows.groupBy(*keys, "grp")
+           .agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"),
                 F.avg(F.when(F.col(value) >= HIGH_PRICED_SPREAD, 1.0).otherwise(0.0)).alias("_hi")))
-    return agg.select(*keys, "grp", "n", "mean", F.col("_q")[0].alias("median"),
-                      F.col("_q")[1].alias("p75"), "_hi")
+    out = _with_quantiles(agg, rows, [*keys, "grp"], value, {"median": 0.5, "p75": 0.75})
+    return out.select(*keys, "grp", "n", "mean", "median", "p75", "_hi")
 
 
 def rate_spread_by_group(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
@@ -45,9 +56,11 @@ def interest_rate_by_group(register: DataFrame, year: str = DEFAULT_YEAR) -> Dat
 def median_loan_costs(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
     rows = originated(register, year).withColumn(
         "loan_purpose", F.when(~is_missing("loan_purpose"), clean("loan_purpose")))
-    return (rows.where(F.col("total_loan_costs_n").isNotNull())
-            .groupBy("loan_purpose", F.col("group_re").alias("grp"))
-            .agg(F.count(F.lit(1)).alias("n"), F.percentile("total_loan_costs_n", 0.5).alias("median_cost")))
+    rows = (rows.where(F.col("total_loan_costs_n").isNotNull())
+            .select("loan_purpose", F.col("group_re").alias("grp"), "total_loan_costs_n"))
+    agg = rows.groupBy("loan_purpose", "grp").agg(F.count(F.lit(1)).alias("n"))
+    out = _with_quantiles(agg, rows, ["loan_purpose", "grp"], "total_loan_costs_n", {"median_cost": 0.5})
+    return out.select("loan_purpose", "grp", "n", "median_cost")
 
 
 def high_cost_by_group(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
