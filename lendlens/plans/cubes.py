@@ -215,3 +215,14 @@ WITH {_U_CTE}
 SELECT {R.clean('loan_type')} AS lt, {R.clean('loan_purpose')} AS purpose, {R.clean('occupancy_type')} AS occ,
        group_re AS grp, {R.amount_band()} AS amt, {_LOAN_MEASURES_SQL}
 FROM u GROUP BY 1, 2, 3, 4, 5"""
+
+
+def write_cube(cube: DataFrame, target_path: str, fmt: str = "parquet") -> None:
+    """Write a cube for an explorer page: Parquet, or JSON lines (``fmt='json'``).
+
+    Each task writes its own part files, so the cube is never gathered in one
+    place; a page or service reads the parts it needs.
+    """
+    if fmt not in ("parquet", "json"):
+        raise ValueError(f"unknown cube format: {fmt}")
+    cube.write.mode("overwrite").format(fmt).save(target_path)
