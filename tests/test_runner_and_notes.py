@@ -101,3 +101,20 @@ def test_slice_filters_and_tract_dimensions(spark, sf_small):
     assert by_state[0].row_count == len(by_state)
     one = slice_aggregate(t.loan_register, t.census_tracts, by="grp", filters={"band": 5, "lt": "1"}).collect()
     assert sum(r.apps for r in one) <= by_band.get("5", 0)
+
+
+def test_lender_search_matches_lei_or_name(spark, sf_small):
+    roster = {r["lei"]: r["name"] for r in spark.read.parquet(f"{sf_small}/lender_roster.parquet").collect()}
+    full = {r["lei"]: r for r in q.lender_scope_rollup(spark, sf_small).collect()}
+    named = [n for lei, n in roster.items() if n and lei in full]
+    assert named, "the data should name some lenders of the roll-up"
+    text = named[0].strip()[:4].lower()
+
+    def matches(lei):
+        name = roster.get(lei)
+        return text in lei.lower() or (name is not None and text in name.lower())
+
+    got = {r["lei"]: r for r in q.lender_scope_rollup(spark, sf_small, search=text).collect()}
+    assert set(got) == {lei for lei in full if matches(lei)}
+    for lei, row in got.items():
+        assert row == full[lei]
