@@ -24,7 +24,7 @@ are small and it is used directly, in a single pass.
 
 import math
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 # Groups whose brackets are broadcast to the row pass. Above this the plain
 # ``percentile`` aggregate is used.
@@ -43,29 +43,46 @@ def _interpolate(n: int, p: float, lower_value: float, upper_value: float) -> fl
     return (upper - position) * lower_value + (position - lower) * upper_value
 
 
-def _plain(values: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
+def _plain(values: DataFrame, keys: list[str], probs: list[float], extra: list[Column] | None = None) -> DataFrame:
     q = F.percentile(F.col("_v"), probs)
-    agg = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), q.alias("_q"))
-    return agg.select(*keys, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
+    agg = values.groupBy(*keys).agg(*(extra or []), q.alias("_q"))
+    names = [c for c in agg.columns if c not in keys and c != "_q"]
+    return agg.select(*keys, *names, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
 
 
 def exact_quantiles(rows: DataFrame, keys: list[str], value: str, probs: list[float],
                     accuracy: int = 100_000, max_groups: int = MAX_GROUPS,
-                    max_distinct: int | None = None) -> DataFrame:
+                    max_distinct: int | None = None, extra: list[Column] | None = None,
+                    count_of: DataFrame | None = None) -> DataFrame:
     """Per group of ``keys``: columns q0, q1, ... with the exact quantiles of ``value``.
 
     Null values are skipped; groups with no value are absent. Keys may be null.
-    ``max_distinct`` defaults to ``MAX_DISTINCT``.
+    ``extra`` aggregates (over the rows with a value) are returned beside the
+    quantiles, computed in the same pass where possible. ``max_distinct``
+    defaults to ``MAX_DISTINCT``.
+
+    ``count_of`` may name the raw table ``rows`` derive from: when it has no
+    more than ``max_distinct`` rows (a count Parquet answers from file
+    footers), no group can exceed the bound and the distinct-count pass is
+    skipped.
     """
     if max_distinct is None:
         max_distinct = MAX_DISTINCT
     probs = [float(p) for p in probs]
-    values = rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    values = rows.where(F.col(value).isNotNull()).withColumn("_v", F.col(value).cast("double"))
+    if count_of is not None and count_of.limit(max_distinct + 1).count() <= max_distinct:
+        return _plain(values, keys, probs, extra)
     sizes = (values.groupBy(*keys).agg(F.approx_count_distinct("_v").alias("_d"))
              .limit(max_groups + 1).collect())
     if len(sizes) > max_groups or not sizes or max(r["_d"] for r in sizes) <= max_distinct:
-        return _plain(values, keys, probs)
-    return _bracketed(values, keys, probs, accuracy, max_groups)
+        return _plain(values, keys, probs, extra)
+    qs = _bracketed(values.select(*keys, "_v"), keys, probs, accuracy, max_groups)
+    if not extra:
+        return qs
+    side = values.groupBy(*keys).agg(*extra)
+    names = [c for c in side.columns if c not in keys]
+    return side.join(qs, [side[k].eqNullSafe(qs[k]) for k in keys], "left").select(
+        *[side[k] for k in keys], *names, *[qs[f"q{i}"] for i in range(len(probs))])
 
 
 def _bracketed(values: DataFrame, keys: list[str], probs: list[float], accuracy: int,

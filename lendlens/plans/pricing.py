@@ -22,45 +22,37 @@ def originated(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
     return derive_register(register).where(originated_first_lien(year))
 
 
-def _with_quantiles(agg: DataFrame, rows: DataFrame, keys: list[str], value: str,
-                    names: dict[str, float]) -> DataFrame:
-    """``agg`` (one row per group of ``keys``) with exact quantiles of ``value`` beside it."""
-    qs = exact_quantiles(rows, keys, value, list(names.values()))
-    on = [agg[k].eqNullSafe(qs[k]) for k in keys]
-    return agg.join(qs, on, "left").select(
-        *[agg[k] for k in keys], *[c for c in agg.columns if c not in keys],
-        *[qs[f"q{i}"].alias(name) for i, name in enumerate(names)])
-
-
-def group_value_stats(rows: DataFrame, value: str, keys: list[str] | None = None) -> DataFrame:
-    """n, mean, median and p75 of a value per group (rows with a null value skipped)."""
+def group_value_stats(rows: DataFrame, value: str, keys: list[str] | None = None,
+                      count_of: DataFrame | None = None) -> DataFrame:
+    """n, mean, median and p75 of a value per group (rows with a null value skipped).
+
+    ``count_of`` is the raw table the rows come from (see ``exact_quantiles``).
+    """
     keys = keys or []
-    rows = rows.where(F.col(value).isNotNull()).select(*keys, F.col("group_re").alias("grp"), value)
-    agg = (rows.groupBy(*keys, "grp")
-           .agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"),
-                F.avg(F.when(F.col(value) >= HIGH_PRICED_SPREAD, 1.0).otherwise(0.0)).alias("_hi")))
-    out = _with_quantiles(agg, rows, [*keys, "grp"], value, {"median": 0.5, "p75": 0.75})
-    return out.select(*keys, "grp", "n", "mean", "median", "p75", "_hi")
+    rows = rows.select(*keys, F.col("group_re").alias("grp"), value)
+    extra = [F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"),
+             F.avg(F.when(F.col(value) >= HIGH_PRICED_SPREAD, 1.0).otherwise(0.0)).alias("_hi")]
+    out = exact_quantiles(rows, [*keys, "grp"], value, [0.5, 0.75], extra=extra, count_of=count_of)
+    return out.select(*keys, "grp", "n", "mean", F.col("q0").alias("median"), F.col("q1").alias("p75"), "_hi")
 
 
 def rate_spread_by_group(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
-    stats = group_value_stats(originated(register, year), "rate_spread_n")
+    stats = group_value_stats(originated(register, year), "rate_spread_n", count_of=register)
     return stats.select("grp", "n", "mean", "median", "p75", (F.col("_hi") * 100.0).alias("high_priced_pct"))
 
 
 def interest_rate_by_group(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
     rows = originated(register, year).where(plausible_rate())
-    return group_value_stats(rows, "interest_rate_n").drop("_hi")
+    return group_value_stats(rows, "interest_rate_n", count_of=register).drop("_hi")
 
 
 def median_loan_costs(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
     rows = originated(register, year).withColumn(
         "loan_purpose", F.when(~is_missing("loan_purpose"), clean("loan_purpose")))
-    rows = (rows.where(F.col("total_loan_costs_n").isNotNull())
-            .select("loan_purpose", F.col("group_re").alias("grp"), "total_loan_costs_n"))
-    agg = rows.groupBy("loan_purpose", "grp").agg(F.count(F.lit(1)).alias("n"))
-    out = _with_quantiles(agg, rows, ["loan_purpose", "grp"], "total_loan_costs_n", {"median_cost": 0.5})
-    return out.select("loan_purpose", "grp", "n", "median_cost")
+    rows = rows.select("loan_purpose", F.col("group_re").alias("grp"), "total_loan_costs_n")
+    out = exact_quantiles(rows, ["loan_purpose", "grp"], "total_loan_costs_n", [0.5],
+                          extra=[F.count(F.lit(1)).alias("n")], count_of=register)
+    return out.select("loan_purpose", "grp", "n", F.col("q0").alias("median_cost"))
 
 
 def high_cost_by_group(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
