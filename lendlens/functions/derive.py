@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from lendlens.functions.codes import (
     AMOUNT_BAND_LOWER,
+    DTI_BANDS,
+    DTI_RANGES,
+    DTI_SINGLE_RANGE,
     HISPANIC_CODES,
     MINORITY_BAND_UPPER,
     MINORITY_BANDS,
@@ -147,6 +150,24 @@ def band_order(c="minority_pct") -> Column:
     return expr.otherwise(F.lit(len(MINORITY_BANDS)))
 
 
+@per_session
+def dti_band(c="debt_to_income_ratio") -> Column:
+    """Debt-to-income bin label (see ``DTI_BANDS``); null when unreported, exempt or unknown."""
+    t = clean(c)
+    lo, hi = DTI_SINGLE_RANGE
+    single = t.rlike(r"^[0-9]+$") & t.try_cast("int").between(lo, hi)
+    return F.when(t.isin(*DTI_RANGES), t).when(single, F.lit(DTI_BANDS[3]))
+
+
+@per_session
+def dti_band_order(c="dti_band") -> Column:
+    """Ordinal 1-6 of a debt-to-income bin label."""
+    expr = F.when(F.lit(False), F.lit(0))
+    for i, band in enumerate(DTI_BANDS, start=1):
+        expr = expr.when(F.col(c) == band, F.lit(i))
+    return expr
+
+
 @per_session
 def amount_band(c="loan_amount_n") -> Column:
     """Loan-amount band 0-6 over thousands of dollars; -1 when null or negative."""

@@ -6,7 +6,8 @@ year; comparisons with white applicants happen on the aggregated rows.
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lendlens.functions.derive import decided_non_business, decision_universe, derive_register, year_is
+from lendlens.functions.derive import (decided_non_business, decision_universe, derive_register, dti_band,
+                                      dti_band_order, year_is)
 from lendlens.functions.text import clean, code_or_missing, is_missing
 from lendlens.functions.stats import pct
 from lendlens.operators.rates import rates_from_counts, rates_table
@@ -33,6 +34,18 @@ def denial_by_group_purpose(register: DataFrame, year: str = DEFAULT_YEAR) -> Da
     return rates_table(rows, ["loan_purpose"])
 
 
+def denial_by_dti_band(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
+    """Rates by group within debt-to-income bins, against white applicants of the same bin.
+
+    Shows whether denial gaps remain among applicants with the same reported
+    debt burden. Rows without a reported ratio (missing, exempt, unknown) are
+    left out; ``band_order`` sorts the bins from low to high.
+    """
+    rows = universe(register, year).withColumn("dti_band", dti_band()).where(F.col("dti_band").isNotNull())
+    table = rates_table(rows, ["dti_band"])
+    return table.select(dti_band_order().alias("band_order"), *table.columns)
+
+
 def income_band_edges(rows: DataFrame, c: str = "income_n") -> list[float]:
     """Distinct quintile edges (0, .2, .4, .6, .8, 1) of a column, by linear interpolation."""
     got = rows.agg(F.percentile(F.col(c), [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]).alias("q")).first()["q"]
@@ -175,6 +188,18 @@ WITH {_UNIVERSE_CTE},
 s AS (SELECT * REPLACE ({R.clean('loan_purpose')} AS loan_purpose) FROM u WHERE NOT {R.missing('loan_purpose')})
 {R.rates_sql('s', ['loan_purpose'])}"""
 
+DENIAL_BY_DTI_BAND_SQL = f"""
+WITH {_UNIVERSE_CTE},
+b AS (SELECT *, CASE WHEN {R.clean('debt_to_income_ratio')} IN ('<20%', '20%-<30%', '30%-<36%', '50%-60%', '>60%')
+                     THEN {R.clean('debt_to_income_ratio')}
+                     WHEN regexp_matches({R.clean('debt_to_income_ratio')}, '^[0-9]+$')
+                      AND TRY_CAST({R.clean('debt_to_income_ratio')} AS INTEGER) BETWEEN 36 AND 49 THEN '36%-<50%' END AS dti_band
+      FROM u),
+s AS (SELECT * FROM b WHERE dti_band IS NOT NULL),
+r AS ({R.rates_sql('s', ['dti_band'])})
+SELECT CASE dti_band WHEN '<20%' THEN 1 WHEN '20%-<30%' THEN 2 WHEN '30%-<36%' THEN 3 WHEN '36%-<50%' THEN 4
+                     WHEN '50%-60%' THEN 5 WHEN '>60%' THEN 6 END AS band_order, r.* FROM r"""
+
 DENIAL_BY_GROUP_INCOME_SQL = f"""
 WITH {_UNIVERSE_CTE},
 pos AS (SELECT * FROM u WHERE income_n > 0),

@@ -110,3 +110,16 @@ def test_derived_flags(spark):
     df = spark.createDataFrame([tuple(r[c] for c in cols) for r in recs], ", ".join(f"{c} string" for c in cols))
     got = derive_register(df).select("is_denied", "in_decision", "is_originated", "pricing_exempt", "rate_spread_n").collect()
     assert [tuple(r) for r in got] == [(1, 1, 0, 0, None), (0, 1, 1, 1, None), (0, 1, 0, 0, 1.25), (0, 0, 0, 1, None)]
+
+
+def test_dti_band_rules(spark):
+    from lendlens.functions.derive import dti_band, dti_band_order
+
+    values = ["<20%", " 20%-<30% ", "30%-<36%", "36", " 44", "49", "50", "35", "0049", "4",
+              "50%-60%", ">60%", "NA", "Exempt", "", None, "36%-<50%"]
+    df = spark.createDataFrame([(v,) for v in values], "debt_to_income_ratio string")
+    got = [(r["b"], r["o"]) for r in df.select(dti_band().alias("b")).select("b", dti_band_order("b").alias("o")).collect()]
+    assert got == [("<20%", 1), ("20%-<30%", 2), ("30%-<36%", 3), ("36%-<50%", 4), ("36%-<50%", 4),
+                   ("36%-<50%", 4), (None, None), (None, None), ("36%-<50%", 4), (None, None),
+                   ("50%-60%", 5), (">60%", 6), (None, None), (None, None), (None, None), (None, None),
+                   (None, None)]
