@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from lendlens.functions.codes import (
     AMOUNT_BAND_LOWER,
+    CLTV_BAND_LOWER,
+    CLTV_BANDS,
     DTI_BANDS,
     DTI_RANGES,
     DTI_SINGLE_RANGE,
@@ -168,6 +170,25 @@ def dti_band_order(c="dti_band") -> Column:
     return expr
 
 
+@per_session
+def cltv_band(c="combined_loan_to_value_ratio") -> Column:
+    """Combined loan-to-value bin label (see ``CLTV_BANDS``); null when unreported or negative."""
+    v = parse_measure(c)
+    expr = F.when(v.isNull() | (v < 0), F.lit(None).cast("string"))
+    for i in range(len(CLTV_BANDS) - 1):
+        expr = expr.when(v < CLTV_BAND_LOWER[i + 1], F.lit(CLTV_BANDS[i]))
+    return expr.otherwise(F.lit(CLTV_BANDS[-1]))
+
+
+@per_session
+def cltv_band_order(c="cltv_band") -> Column:
+    """Ordinal 1-6 of a combined loan-to-value bin label."""
+    expr = F.when(F.lit(False), F.lit(0))
+    for i, band in enumerate(CLTV_BANDS, start=1):
+        expr = expr.when(F.col(c) == band, F.lit(i))
+    return expr
+
+
 @per_session
 def amount_band(c="loan_amount_n") -> Column:
     """Loan-amount band 0-6 over thousands of dollars; -1 when null or negative."""

@@ -6,8 +6,8 @@ year; comparisons with white applicants happen on the aggregated rows.
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lendlens.functions.derive import (decided_non_business, decision_universe, derive_register, dti_band,
-                                      dti_band_order, year_is)
+from lendlens.functions.derive import (cltv_band, cltv_band_order, decided_non_business, decision_universe,
+                                      derive_register, dti_band, dti_band_order, year_is)
 from lendlens.functions.text import clean, code_or_missing, is_missing
 from lendlens.functions.stats import pct
 from lendlens.operators.rates import rates_from_counts, rates_table
@@ -46,6 +46,17 @@ def denial_by_dti_band(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFra
     return table.select(dti_band_order().alias("band_order"), *table.columns)
 
 
+def denial_by_cltv_band(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
+    """Rates by group within combined loan-to-value bins, against white applicants of the same bin.
+
+    Rows without a usable ratio (missing, exempt, not a number, negative) are
+    left out; ``band_order`` sorts the bins from low to high.
+    """
+    rows = universe(register, year).withColumn("cltv_band", cltv_band()).where(F.col("cltv_band").isNotNull())
+    table = rates_table(rows, ["cltv_band"])
+    return table.select(cltv_band_order().alias("band_order"), *table.columns)
+
+
 def income_band_edges(rows: DataFrame, c: str = "income_n") -> list[float]:
     """Distinct quintile edges (0, .2, .4, .6, .8, 1) of a column, by linear interpolation."""
     got = rows.agg(F.percentile(F.col(c), [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]).alias("q")).first()["q"]
@@ -200,6 +211,17 @@ r AS ({R.rates_sql('s', ['dti_band'])})
 SELECT CASE dti_band WHEN '<20%' THEN 1 WHEN '20%-<30%' THEN 2 WHEN '30%-<36%' THEN 3 WHEN '36%-<50%' THEN 4
                      WHEN '50%-60%' THEN 5 WHEN '>60%' THEN 6 END AS band_order, r.* FROM r"""
 
+DENIAL_BY_CLTV_BAND_SQL = f"""
+WITH {_UNIVERSE_CTE},
+v AS (SELECT *, {R.measure('combined_loan_to_value_ratio')} AS cltv FROM u),
+b AS (SELECT *, CASE WHEN cltv IS NULL OR cltv < 0 THEN NULL WHEN cltv < 60 THEN '<60%' WHEN cltv < 80 THEN '60%-<80%'
+                     WHEN cltv < 90 THEN '80%-<90%' WHEN cltv < 95 THEN '90%-<95%' WHEN cltv < 100 THEN '95%-<100%'
+                     ELSE '100%+' END AS cltv_band FROM v),
+s AS (SELECT * FROM b WHERE cltv_band IS NOT NULL),
+r AS ({R.rates_sql('s', ['cltv_band'])})
+SELECT CASE cltv_band WHEN '<60%' THEN 1 WHEN '60%-<80%' THEN 2 WHEN '80%-<90%' THEN 3 WHEN '90%-<95%' THEN 4
+                      WHEN '95%-<100%' THEN 5 WHEN '100%+' THEN 6 END AS band_order, r.* FROM r"""
+
 DENIAL_BY_GROUP_INCOME_SQL = f"""
 WITH {_UNIVERSE_CTE},
 pos AS (SELECT * FROM u WHERE income_n > 0),

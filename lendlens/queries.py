@@ -63,6 +63,10 @@ def denial_by_dti_band(spark: SparkSession, data_dir: str, year: str = DEFAULT_Y
     return denials.denial_by_dti_band(Tables(spark, data_dir).loan_register, year)
 
 
+def denial_by_cltv_band(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
+    return denials.denial_by_cltv_band(Tables(spark, data_dir).loan_register, year)
+
+
 def denial_by_band_and_income(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
     t = Tables(spark, data_dir)
     return denials.denial_by_band_and_income(t.loan_register, t.census_tracts, year)

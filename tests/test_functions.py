@@ -123,3 +123,15 @@ def test_dti_band_rules(spark):
                    ("36%-<50%", 4), (None, None), (None, None), ("36%-<50%", 4), (None, None),
                    ("50%-60%", 5), (">60%", 6), (None, None), (None, None), (None, None), (None, None),
                    (None, None)]
+
+
+def test_cltv_band_rules(spark):
+    from lendlens.functions.derive import cltv_band, cltv_band_order
+
+    values = ["0", "59.99", "60", " 79.5 ", "80", "94.999", "95", "99.99", "100", "250.3", "-1", "NA",
+              "Exempt", "1111", "abc", "", None, "8e1"]
+    df = spark.createDataFrame([(v,) for v in values], "combined_loan_to_value_ratio string")
+    got = [(r["b"], r["o"]) for r in df.select(cltv_band().alias("b")).select("b", cltv_band_order("b").alias("o")).collect()]
+    assert got == [("<60%", 1), ("<60%", 1), ("60%-<80%", 2), ("60%-<80%", 2), ("80%-<90%", 3), ("90%-<95%", 4),
+                   ("95%-<100%", 5), ("95%-<100%", 5), ("100%+", 6), ("100%+", 6), (None, None), (None, None),
+                   (None, None), (None, None), (None, None), (None, None), (None, None), ("80%-<90%", 3)]
