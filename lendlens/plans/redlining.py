@@ -10,6 +10,7 @@ on that aggregate, not on the rows.
 from pyspark.sql import DataFrame, Window, functions as F
 
 from lendlens.functions.derive import decided_non_business, derive_register
+from lendlens.functions.stats import suppressed_pct
 from lendlens.functions.text import clean, is_missing
 from lendlens.operators.sizing import join_dimension
 from lendlens.plans.common import with_institution
@@ -108,6 +109,53 @@ def county_denial_gaps(register: DataFrame, year: str = DEFAULT_YEAR, min_apps:
     return out.orderBy(F.col("ratio").desc(), "county", "grp").limit(top)
 
 
+PEER_GROUPS = ("white", "black", "hispanic")
+PEER_MEASURES = ["apps"] + [f"{k}_{g}" for g in PEER_GROUPS for k in ("a", "d")]
+
+
+def lender_county_peer_gap(register: DataFrame, roster: DataFrame, year: str = DEFAULT_YEAR,
+                           min_apps: int = 25) -> DataFrame:
+    """Per lender and county: the lender's Black-white and Hispanic-white denial-rate
+    gaps beside the same gaps of all other lenders in the county.
+
+    ``excess_*`` is the lender's gap minus its peers' gap, in percentage points.
+    Rates on fewer than 10 applications are suppressed, and so is every gap
+    built on them. Lender-county cells with fewer than ``min_apps`` decided
+    applications are left out; their rows still count for the peers of others.
+    """
+    rows = universe(register, year).where(~is_missing("county_code"))
+    denied = F.col("is_denied") == 1
+    measures = [F.count(F.lit(1)).alias("apps")]
+    for g in PEER_GROUPS:
+        is_g = F.col("group_re") == g
+        measures += [F.sum(F.when(is_g, 1).otherwise(0)).alias(f"a_{g}"),
+                     F.sum(F.when(is_g & denied, 1).otherwise(0)).alias(f"d_{g}")]
+    cells = rows.groupBy(clean("county_code").alias("county"), "lei").agg(*measures)
+    # Peers: the county totals less the lender's own cell, from a window over
+    # the per-lender cells of each county (not over register rows).
+    county = Window.partitionBy("county")
+    cells = cells.select("county", "lei", *PEER_MEASURES,
+                         *[(F.sum(c).over(county) - F.col(c)).alias(f"peer_{c}") for c in PEER_MEASURES])
+    cells = cells.where(F.col("apps") >= min_apps)
+
+    def rate(prefix: str, g: str):
+        return suppressed_pct(F.col(f"{prefix}d_{g}"), F.col(f"{prefix}a_{g}"))
+
+    out = cells.select(
+        "county", "lei", F.col("apps").cast("long").alias("applications"),
+        F.col("peer_apps").cast("long").alias("peer_applications"),
+        *[rate(p, g).alias(f"{'peer_' if p else ''}{g}_rate") for p in ("", "peer_") for g in PEER_GROUPS])
+    for g in ("black", "hispanic"):
+        out = (out.withColumn(f"{g}_gap", F.col(f"{g}_rate") - F.col("white_rate"))
+               .withColumn(f"peer_{g}_gap", F.col(f"peer_{g}_rate") - F.col("peer_white_rate"))
+               .withColumn(f"excess_{g}", F.col(f"{g}_gap") - F.col(f"peer_{g}_gap")))
+    out = with_institution(out, roster)
+    return out.select("county", "lei", "institution", "applications", "peer_applications",
+                      *[f"{g}_rate" for g in PEER_GROUPS], *[f"peer_{g}_rate" for g in PEER_GROUPS],
+                      "black_gap", "peer_black_gap", "excess_black",
+                      "hispanic_gap", "peer_hispanic_gap", "excess_hispanic")
+
+
 # Reference SQL (DuckDB, default year) stating what each table above returns.
 
 _TRACT_JOIN_CTE = (f"d AS ({R.DERIVED_REGISTER_SQL}), u AS (SELECT * FROM d WHERE {R.universe(DEFAULT_YEAR)}), "
@@ -170,3 +218,23 @@ SELECT c.county, c.grp, 100.0 * den / apps AS group_rate_pct, 100.0 * wd / wa AS
        (100.0 * den / apps) / (100.0 * wd / wa) AS ratio, CAST(apps AS BIGINT) AS group_apps
 FROM c JOIN w ON c.county = w.county WHERE c.grp <> 'white'
 ORDER BY ratio DESC, county, grp LIMIT 100"""
+
+
+LENDER_COUNTY_PEER_GAP_SQL = f"""
+WITH d AS ({R.DERIVED_REGISTER_SQL}), u AS (SELECT * FROM d WHERE {R.universe(DEFAULT_YEAR)}),
+c AS (SELECT {R.clean('county_code')} AS county, lei, count(*) AS apps,
+             {', '.join(f"count(*) FILTER (WHERE group_re = '{g}') AS a_{g}, count(*) FILTER (WHERE group_re = '{g}' AND is_denied = 1) AS d_{g}" for g in PEER_GROUPS)}
+      FROM u WHERE NOT {R.missing('county_code')} GROUP BY 1, 2),
+p AS (SELECT *, {', '.join(f"sum({c}) OVER (PARTITION BY county) - {c} AS peer_{c}" for c in PEER_MEASURES)} FROM c),
+r AS (SELECT county, lei, CAST(apps AS BIGINT) AS applications, CAST(peer_apps AS BIGINT) AS peer_applications,
+             {', '.join(f"CASE WHEN a_{g} >= 10 THEN 100.0 * d_{g} / a_{g} END AS {g}_rate" for g in PEER_GROUPS)},
+             {', '.join(f"CASE WHEN peer_a_{g} >= 10 THEN 100.0 * peer_d_{g} / peer_a_{g} END AS peer_{g}_rate" for g in PEER_GROUPS)}
+      FROM p WHERE apps >= 25),
+n AS (SELECT lei AS name_key, name FROM lender_roster WHERE name IS NOT NULL AND name <> '')
+SELECT county, r.lei, coalesce(n.name, r.lei) AS institution, applications, peer_applications,
+       white_rate, black_rate, hispanic_rate, peer_white_rate, peer_black_rate, peer_hispanic_rate,
+       black_rate - white_rate AS black_gap, peer_black_rate - peer_white_rate AS peer_black_gap,
+       (black_rate - white_rate) - (peer_black_rate - peer_white_rate) AS excess_black,
+       hispanic_rate - white_rate AS hispanic_gap, peer_hispanic_rate - peer_white_rate AS peer_hispanic_gap,
+       (hispanic_rate - white_rate) - (peer_hispanic_rate - peer_white_rate) AS excess_hispanic
+FROM r LEFT JOIN n ON r.lei = n.name_key"""

@@ -121,6 +121,11 @@ def lender_mmt_screen_by_year(spark, data_dir, min_rows=500):
     return redlining.lender_mmt_screen_by_year(t.loan_register, t.census_tracts, t.lender_roster, min_rows)
 
 
+def lender_county_peer_gap(spark, data_dir, year=DEFAULT_YEAR, min_apps=25):
+    t = Tables(spark, data_dir)
+    return redlining.lender_county_peer_gap(t.loan_register, t.lender_roster, year, min_apps)
+
+
 def county_denial_gaps(spark, data_dir, year=DEFAULT_YEAR):
     return redlining.county_denial_gaps(Tables(spark, data_dir).loan_register, year)
 
