@@ -4,15 +4,17 @@ import json
 import os
 import re
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 
 #: Unicode white space, as tokenizer patterns understand it.
 SPACE = r"\t-\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
-PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+LATIN = "0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+#: White space and the word after it. ASCII punctuation after a Latin word opens the next piece.
+PIECE = re.compile(f"[{SPACE}]*[{LATIN}]+(?=[!-/:-@[-`{{-~])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+COARSE_PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Distinct pieces that a task remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 
 def tokenizer_path(folder: str | None, name: str) -> str:
@@ -23,8 +25,8 @@ def tokenizer_path(folder: str | None, name: str) -> str:
 def _splits_before_spaces(spec: dict) -> bool:
     """Whether the tokenizer never lets a token reach from text into the white space after it.
 
-    Holds for byte-level word patterns; then a text encodes to the encodings of its
-    pieces, each being white space and the word after it.
+    Holds for the usual word patterns, which also never join a letter or digit with
+    the punctuation after it. A text then encodes to the encodings of its pieces.
     """
     steps = spec.get("pre_tokenizer") or {}
     steps = steps.get("pretokenizers", [steps])
@@ -35,40 +37,67 @@ def _splits_before_spaces(spec: dict) -> bool:
     return (by_pattern or drops_space) and plain and not spec.get("post_processor")
 
 
+class KnownPieces(dict):
+    """The ids of each piece met so far, as bytes of 32-bit numbers; a new piece is encoded when first asked for.
+
+    A Latin word goes straight to the tokenizer's model: normalising and splitting can
+    change nothing in it but its letters, one by one, as learnt here from the tokenizer.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.encode, self.model = tokenizer.encode, tokenizer.model
+        self.letters, self.word, self.mark = {}, None, ""
+        if tokenizer.pre_tokenizer is None:
+            return
+        normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        for c in filter(str.isalpha, map(chr, range(0x250))):
+            if len(normal(c)) == 1 and normal(c).isalpha():
+                self.letters[ord(c)] = "".join(part for part, _ in split(normal(c)))
+        self.mark = "".join(part for part, _ in split(normal(" a")))[:-1]
+        self.word = re.compile(f" ?[{''.join(map(chr, self.letters))}]+").fullmatch
+
+    def __missing__(self, piece: str) -> bytes:
+        if self.word and self.word(piece):
+            plain = piece.translate(self.letters)
+            ids = [t.id for t in self.model.tokenize(self.mark + plain[1:] if plain[0] == " " else plain)]
+        else:
+            ids = self.encode(piece, add_special_tokens=False).ids
+        packed = self[piece] = np.array(ids, dtype="<u4").tobytes()
+        return packed
+
+
 class PieceEncoder:
     """A tokenizer that remembers the ids of the pieces it has met."""
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
-        # Spark runs one task for each core; more threads would only compete.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        content = json.loads(spec)
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_piece = _splits_before_spaces(json.loads(spec))
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.by_piece = _splits_before_spaces(content)
+        self.added = [t["content"] for t in content["added_tokens"]]
+        self.known = KnownPieces(self.tokenizer)
 
-    def _pieces(self, texts: list[str]) -> list[list[str]]:
-        pieces = [PIECE.findall(t) if self.by_piece else [t] for t in texts]
+    def _packed(self, text: str) -> bytes:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set(chain.from_iterable(pieces)) - self.known.keys())
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for piece, got in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
-                self.known[piece] = tuple(got.ids)
-        return pieces
+        if not self.by_piece:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        # An added token holds letters and punctuation, so its text is cut at spaces only.
+        pattern = COARSE_PIECE if any(a in text for a in self.added) else PIECE
+        return b"".join(map(self.known.__getitem__, pattern.findall(text)))
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without tokens that a template would add."""
-        get = self.known.__getitem__
-        return [np.fromiter(chain.from_iterable(map(get, p)), dtype="<u4") for p in self._pieces(texts)]
+        return [np.frombuffer(self._packed(t), dtype="<u4") for t in texts]
 
     def counts(self, texts: list[str]) -> list[int]:
         """The number of ids of each text."""
-        get = self.known.__getitem__
-        return [sum(map(len, map(get, p))) for p in self._pieces(texts)]
+        return [len(self._packed(t)) // 4 for t in texts]
 
 
 @lru_cache(maxsize=2)

@@ -64,7 +64,7 @@ def test_page_text_follows_markup_and_repetition(spark):
     plain = [f"<div>{menu}</div><div>Own text of page {i}: &eacute;</div><div>{menu}</div>" for i in range(4)]
     pages = [(1, "http://a.com/1", ARTICLE), (2, "http://a.com/2", ARTICLE), (3, None, None), (4, "x", ""), (5, "http://a.com/5", "<p>1 < 2 <!-- no")]
     pages += [(10 + i, f"http://B.com/{i}", p) for i, p in enumerate(plain)]
-    got = {r["page_id"]: r for r in main_text(spark.createDataFrame([(*p, 0) for p in pages], "page_id long, url string, html string, host int")).collect()}
+    got = {r["page_id"]: r for r in main_text(spark.createDataFrame([(*p, 0) for p in pages], "page_id long, url string, html string, host int"), partitions=1).collect()}
     assert len(got) == len(pages)
     assert got[1]["text"] == got[2]["text"] == "Big & bold\n\nOne two three four\n\nFive" and got[1]["n_chars"] == len(got[1]["text"])
     assert got[3]["text"] == got[4]["text"] == "" and got[5]["text"] == "1 < 2"

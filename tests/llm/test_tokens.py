@@ -12,7 +12,7 @@ from lendlens.llm.token_counts import count_tokens
 from lendlens.llm.tokenizing import encoder, tokenizer_path
 
 TEXTS = ["Hello  world", "", None, "a  b\n\n c \t", "it's <|endoftext|> here<|endoftext|>\n", "  lead", "trail  ", "\x1c odd\x1d\x1f x\x85y", "é ́x",
-         "日本語 text  z", "don't we'll 12 345!!  ...", "\r\n\r\n", "x" * 3000, "word " * 9000, "Hello  world"]
+         "日本語 text  z", "Straße ÀÉ ŒUVRE naïve İstanbul ǅ ŉ word,word' don't's (x) a_b \"q\"", "don't we'll 12 345!!  ...", "\r\n\r\n", "x" * 3000, "word " * 9000, "Hello  world"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
