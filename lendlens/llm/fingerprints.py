@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from lendlens.llm.batches import with_text_columns
 
-BITS = 256
+BITS = 128
 HEX = BITS // 4
 #: Distinct words whose hash a task remembers before it starts anew.
 REMEMBERED = 400_000
@@ -28,24 +28,34 @@ def _scramble(x: np.ndarray) -> np.ndarray:
 
 
 def text_simhash(text: str | None) -> str:
-    """Fingerprint in hex. Terms are pairs of neighbouring words; a term that occurs n times weighs 1 + ln n."""
+    """Fingerprint in hex. Terms are pairs of neighbouring words; a term that occurs n times weighs 1 + floor(log2 n)."""
     words = (text or "").lower().encode("utf-8", "surrogatepass").split()
     if not words:
         return "0" * HEX
     if len(_hashes) > REMEMBERED:
         _hashes.clear()
-    for w in set(words) - _hashes.keys():
+    for w in [w for w in words if w not in _hashes]:
         _hashes[w] = xxhash.xxh3_64_intdigest(w)
     one = np.fromiter(map(_hashes.__getitem__, words), dtype=np.uint64, count=len(words))
     terms = _scramble(one[:-1] * np.uint64(3) + one[1:]) if len(one) > 1 else one
     terms, times = np.unique(terms, return_counts=True)
-    weights = (1 + np.log(times)).astype(np.float32)
-    votes = np.zeros(BITS, dtype=np.float32)
+    # A term counts once more for each power of two that its occurrences reach.
+    votes, weight = np.zeros(BITS, dtype=np.int64), 0
+    while len(terms):
+        votes += _bit_counts(terms)
+        weight += len(terms)
+        terms, times = terms[times > 1], times[times > 1] // 2
+    return np.packbits(votes * 2 > weight).tobytes().hex()
+
+
+def _bit_counts(terms: np.ndarray) -> np.ndarray:
+    """How many of the terms' hashes have each bit set."""
+    total = np.zeros(BITS, dtype=np.int64)
+    lanes = np.arange(1, BITS // 64 + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     for i in range(0, len(terms), 4096):
-        part = terms[i:i + 4096, None] + np.arange(1, BITS // 64 + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        bits = np.unpackbits(_scramble(part).view(np.uint8).reshape(-1, BITS // 8), axis=1)
-        votes += weights[i:i + 4096] @ bits.astype(np.float32)
-    return np.packbits(votes * 2 > weights.sum()).tobytes().hex()
+        hashes = _scramble(terms[i:i + 4096, None] + lanes)
+        total += np.unpackbits(hashes.view(np.uint8).reshape(-1, BITS // 8), axis=1).sum(axis=0, dtype=np.int64)
+    return total
 
 
 def with_fingerprint(documents: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:

@@ -22,31 +22,36 @@ SOCIAL = r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])"
 ADDRESS = r"(?<![0-9A-Za-z.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9A-Za-z]|\.[0-9])"
 PHONE = r"(?<![0-9A-Za-z+.-])(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-]?[0-9]{4}(?![0-9A-Za-z-])"
 CARD = r"(?<![0-9A-Za-z-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z-])"
-SECRET = r"""(?<=(?:token|secret|password|key) ?[=:] ?["']?)[A-Za-z0-9+/_-]{16,256}(?=["'\s]|$)"""
-ANY = "|".join([EMAIL, DATE, SOCIAL, ADDRESS, PHONE, CARD, SECRET])
+NAMED = r"""(?:token|secret|password|key) ?[=:] ?["']?"""
+SECRET = NAMED + "[A-Za-z0-9+/_-]{16,256}+"
+#: The look ahead spares letters, most of any text, the patterns that begin with a digit.
+ANY = f"(?=[0-9+(])(?:{'|'.join([DATE, SOCIAL, ADDRESS, PHONE, CARD])})|{EMAIL}|{SECRET}"
 
 
-def _noise(key: str, kind: str, rounds: Column, place: Column, other: Column) -> Column:
-    """A keyed 60-bit number that depends on the half that stays."""
-    seen = F.concat_ws(":", F.lit(key), F.lit(kind), rounds.cast("string"), place.cast("string"), F.array_join(other.cast("array<string>"), ","))
-    return F.conv(F.substring(F.sha2(seen, 256), 1, 15), 16, 10).cast("long")
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def permuted(values: Column, sizes: Column, key: str, kind: str) -> Column:
+def permuted(values: Column, sizes: Column, key: str, kind: Column) -> Column:
     """Keyed permutation of an array of numbers, each of which stays below its size.
 
     An unbalanced Feistel network: each round shifts one half by noise drawn from the
     other, so every round, and thus the whole, can be undone.
     """
-    half = F.floor(F.size(values) / 2).cast("int")
-
-    def one_round(state: Column, k: Column) -> Column:
-        first = k % 2 == 0
+    def one_round(all_of: Column, state: Column, k: Column) -> Column:
+        half, first = all_of["half"], k % 2 == 0
         other = F.when(first, F.slice(state, half + 1, F.size(state))).otherwise(F.slice(state, F.lit(1), half))
-        return F.transform(state, lambda x, i: F.when(
-            (i < half) == first, F.pmod(x + F.pmod(_noise(key, kind, k, i, other), F.get(sizes, i)), F.get(sizes, i))).otherwise(x))
+        seed = F.concat_ws(":", F.lit(key), all_of["kind"], k.cast("string"), F.array_join(other.cast("array<string>"), ","))
+
+        def shifted(seed: Column, x: Column, i: Column) -> Column:
+            noise = F.conv(F.substring(F.sha2(F.concat_ws(":", seed, i.cast("string")), 256), 1, 15), 16, 10).cast("long")
+            return F.pmod(x + F.pmod(noise, F.get(all_of["sizes"], i)), F.get(all_of["sizes"], i))
+
+        return _once(seed, lambda s: F.transform(state, lambda x, i: F.when((i < half) == first, shifted(s, x, i)).otherwise(x)))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), values, one_round)
+    known = F.struct(values.alias("values"), sizes.alias("sizes"), F.floor(F.size(values) / 2).cast("int").alias("half"), kind.alias("kind"))
+    return _once(known, lambda v: F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), v["values"], lambda state, k: one_round(v, state, k)))
 
 
 def _digits(value: Column) -> Column:
@@ -59,9 +64,11 @@ def _numbers(digits: Column) -> Column:
 
 def _laid_out(value: Column, digits: Column) -> Column:
     """``digits`` in the places that the digits of ``value`` have."""
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), lambda p: F.when(
-        F.substr(value, p, F.lit(1)).between("0", "9"),
-        F.substr(digits, F.length(_digits(F.substr(value, F.lit(1), p))), F.lit(1))).otherwise(F.substr(value, p, F.lit(1)))), "")
+    def at(new: Column, p: Column) -> Column:
+        old = F.substr(value, p, F.lit(1))
+        return F.when(old.between("0", "9"), F.substr(new, F.length(_digits(F.substr(value, F.lit(1), p))), F.lit(1))).otherwise(old)
+
+    return _once(digits, lambda new: F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), lambda p: at(new, p)), ""))
 
 
 def luhn_sum(digits: Column) -> Column:
@@ -70,73 +77,60 @@ def luhn_sum(digits: Column) -> Column:
                        F.lit(0).cast("long"), lambda a, b: a + b)
 
 
-def _card(value: Column, key: str) -> Column:
-    digits = _digits(value)
-    body = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    moved = F.array_join(permuted(_numbers(body), F.transform(_numbers(body), lambda _: F.lit(10).cast("long")), key, "card").cast("array<string>"), "")
-    check = F.pmod(-luhn_sum(F.concat(moved, F.lit("0"))), F.lit(10)).cast("string")
-    return F.when((luhn_sum(digits) % 10 == 0) & (F.length(F.regexp_replace(digits, "0", "")) > 0), _laid_out(value, F.concat(moved, check)))
-
-
 def _longs(*values) -> Column:
     return F.array(*[(v if isinstance(v, Column) else F.lit(v)).cast("long") for v in values])
 
 
-def _phone(value: Column, key: str) -> Column:
-    digits = _digits(value)
-    part = lambda start, n: F.substr(F.right(digits, F.lit(10)), F.lit(start), F.lit(n)).cast("long")
-    moved = permuted(_longs(part(1, 3) - 200, part(4, 3) - 200, part(7, 4)), _longs(800, 800, 10_000), key, "phone")
-    return _laid_out(value, F.concat(F.left(digits, F.length(digits) - 10), (F.get(moved, F.lit(0)) + 200).cast("string"),
-                                     (F.get(moved, F.lit(1)) + 200).cast("string"), F.lpad(F.get(moved, F.lit(2)).cast("string"), 4, "0")))
-
-
-def _social(value: Column, key: str) -> Column:
-    area, group, serial = (F.substr(value, F.lit(a), F.lit(n)).cast("long") for a, n in ((1, 3), (5, 2), (8, 4)))
-    # Areas run from 001 to 899 without 666; group and serial are never zero.
-    moved = permuted(_longs(area - F.when(area > 666, 2).otherwise(1), group - 1, serial - 1), _longs(898, 99, 9999), key, "social")
-    at = lambda k: F.get(moved, F.lit(k))
-    new_area = at(0) + F.when(at(0) >= 665, 2).otherwise(1)
-    return F.when(area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0), F.concat_ws(
-        "-", F.lpad(new_area.cast("string"), 3, "0"), F.lpad((at(1) + 1).cast("string"), 2, "0"), F.lpad((at(2) + 1).cast("string"), 4, "0")))
+def _parsed(kind: str, values: Column, sizes: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), values.alias("values"), sizes.alias("sizes"))
 
 
-def _address(value: Column, key: str) -> Column:
-    parts = F.transform(F.split(value, r"\."), lambda p: p.cast("long"))
-    return F.when(F.forall(parts, lambda p: p <= 255),
-                  F.array_join(permuted(parts, _longs(256, 256, 256, 256), key, "address").cast("array<string>"), "."))
+def _class_start(c: Column) -> Column:
+    return F.when(c.between("0", "9"), 48).when(c.between("a", "z"), 97).when(c.between("A", "Z"), 65).otherwise(F.ascii(c))
 
 
-def _date(value: Column, key: str) -> Column:
+def parsed(value: Column) -> Column:
+    """Struct (kind, values, sizes) of a found value: its format as an array of numbers. Null if a check fails."""
+    whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
+    digits = _digits(value)
+    part = lambda start, n: F.substr(value, F.lit(start), F.lit(n)).cast("long")
+    phone = lambda start, n: F.substr(F.right(digits, F.lit(10)), F.lit(start), F.lit(n)).cast("long")
     day = F.datediff(value.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
-    # 1900 to 2099 has 17 * 4297 days.
-    moved = permuted(_longs(F.floor(day / 4297), day % 4297), _longs(17, 4297), key, "date")
-    new = F.date_add(F.lit(FIRST_DAY).cast("date"), (F.get(moved, F.lit(0)) * 4297 + F.get(moved, F.lit(1))).cast("int"))
-    return F.when(day.isNotNull(), new.cast("string"))
-
-
-def _letters(value: Column, key: str, kind: str) -> Column:
-    """Letters and digits permuted, each within its own class; other characters stay."""
-    chars = F.split(value, "")
-    first = lambda c: F.when(c.between("0", "9"), 48).when(c.between("a", "z"), 97).when(c.between("A", "Z"), 65).otherwise(F.ascii(c))
+    octets = F.transform(F.split(value, r"\."), lambda p: p.cast("long"))
+    body = _numbers(F.substr(digits, F.lit(1), F.length(digits) - 1))
+    chars = F.split(hidden_part(value), "")
     size = lambda c: F.when(c.between("0", "9"), 10).when(c.rlike("[A-Za-z]"), 26).otherwise(1).cast("long")
-    moved = permuted(F.transform(chars, lambda c: (F.ascii(c) - first(c)).cast("long")), F.transform(chars, size), key, kind)
-    return F.array_join(F.zip_with(chars, moved, lambda c, m: F.char(m + first(c))), "")
-
-
-def _email(value: Column, key: str) -> Column:
-    return F.concat(_letters(F.substring_index(value, "@", 1), key, "email"), F.lit("@"), F.substring_index(value, "@", -1))
-
-
-def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one found value; a value that fails its check stays as it is."""
-    whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    kinds: list[tuple[Column, Callable]] = [
-        (F.contains(value, F.lit("@")), _email), (whole(DATE), _date), (whole(SOCIAL), _social), (whole(ADDRESS), _address),
-        (whole(PHONE), _phone), (whole(CARD), _card)]
-    chosen = F.when(kinds[0][0], kinds[0][1](value, key))
-    for test, change in kinds[1:]:
-        chosen = chosen.when(test, change(value, key))
-    return F.coalesce(chosen.otherwise(_letters(value, key, "secret")), value)
+    return (F.when(F.contains(value, F.lit("@")) | value.rlike(f"^{NAMED}"), _parsed(
+                "letters", F.transform(chars, lambda c: (F.ascii(c) - _class_start(c)).cast("long")), F.transform(chars, size)))
+            # 1900 to 2099 has 17 * 4297 days.
+            .when(whole(DATE), F.when(day.isNotNull(), _parsed("date", _longs(F.floor(day / 4297), day % 4297), _longs(17, 4297))))
+            # Areas run from 001 to 899 without 666; group and serial are never zero.
+            .when(whole(SOCIAL), F.when(part(1, 3).between(1, 899) & (part(1, 3) != 666) & (part(5, 2) > 0) & (part(8, 4) > 0), _parsed(
+                "social", _longs(part(1, 3) - F.when(part(1, 3) > 666, 2).otherwise(1), part(5, 2) - 1, part(8, 4) - 1), _longs(898, 99, 9999))))
+            .when(whole(ADDRESS), F.when(F.forall(octets, lambda p: p <= 255), _parsed("address", octets, _longs(256, 256, 256, 256))))
+            .when(whole(PHONE), _parsed("phone", _longs(phone(1, 3) - 200, phone(4, 3) - 200, phone(7, 4)), _longs(800, 800, 10_000)))
+            .when((luhn_sum(digits) % 10 == 0) & digits.rlike("[1-9]"), _parsed("card", body, F.transform(body, lambda _: F.lit(10).cast("long")))))
+
+
+def hidden_part(value: Column) -> Column:
+    """What is hidden of an e-mail address, its name, or of a named secret, its value."""
+    return F.when(F.contains(value, F.lit("@")), F.substring_index(value, "@", 1)).otherwise(F.regexp_replace(value, f"^{NAMED}", ""))
+
+
+def rendered(value: Column, kind: Column, m: Column) -> Column:
+    """The numbers ``m`` in the format of ``value``."""
+    padded = lambda number, n: F.lpad(number.cast("string"), n, "0")
+    digits = F.array_join(m.cast("array<string>"), "")
+    hidden = F.array_join(F.zip_with(F.split(hidden_part(value), ""), m, lambda c, x: F.char(x + _class_start(c))), "")
+    in_place = F.when(kind == "phone", F.concat(
+        F.left(_digits(value), F.length(_digits(value)) - 10), (m[0] + 200).cast("string"), (m[1] + 200).cast("string"), padded(m[2], 4))).otherwise(
+        F.concat(digits, F.pmod(-luhn_sum(F.concat(digits, F.lit("0"))), F.lit(10)).cast("string")))
+    return (F.when(kind == "letters", F.when(F.contains(value, F.lit("@")), F.concat(hidden, F.lit("@"), F.substring_index(value, "@", -1)))
+                   .otherwise(F.concat(F.regexp_extract(value, f"^{NAMED}", 0), hidden)))
+            .when(kind == "date", F.date_add(F.lit(FIRST_DAY).cast("date"), (m[0] * 4297 + m[1]).cast("int")).cast("string"))
+            .when(kind == "social", F.concat_ws("-", padded(m[0] + F.when(m[0] >= 665, 2).otherwise(1), 3), padded(m[1] + 1, 2), padded(m[2] + 1, 4)))
+            .when(kind == "address", F.array_join(m.cast("array<string>"), "."))
+            .otherwise(_laid_out(value, in_place)))
 
 
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
@@ -147,13 +141,17 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     ``n_chars``, where there is such a column, follows the text. Repeated rows are
     changed alike; a column named ``n_replaced`` is replaced.
     """
-    found, fresh = spare_name(documents, "found"), spare_name(documents, "fresh")
+    found, fresh, numbers, moved = (spare_name(documents, n) for n in ("found", "fresh", "numbers", "moved"))
     out = (documents.withColumn(found, F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
-           .withColumn(fresh, F.transform(found, lambda m: pseudonym(m, key))))
+           .withColumn(numbers, F.transform(found, parsed))
+           .withColumn(moved, F.transform(numbers, lambda p: F.when(p.isNotNull(), permuted(p["values"], p["sizes"], key, p["kind"]))))
+           .withColumn(fresh, F.transform(F.arrays_zip(F.col(found).alias("value"), F.col(numbers).alias("parsed"), F.col(moved).alias("moved")),
+                                          lambda x: F.when(x["parsed"].isNull(), x["value"]).otherwise(
+                                              rendered(x["value"], x["parsed"]["kind"], x["moved"])))))
     text = F.when(F.size(found) > 0, F.array_join(F.flatten(F.zip_with(
         F.split("text", ANY, -1), F.concat(fresh, F.array(F.lit(""))), lambda gap, m: F.array(gap, m))), "")).otherwise(F.col("text"))
     changed = F.size(F.filter(F.zip_with(found, fresh, lambda a, b: a != b), lambda x: x))
     out = out.withColumns({"text": text, "n_replaced": F.coalesce(F.greatest(changed, F.lit(0)), F.lit(0))})
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.when(F.col("n_replaced") > 0, F.length("text").cast(documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return out.drop(found, fresh)
+    return out.drop(found, fresh, numbers, moved)

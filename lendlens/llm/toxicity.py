@@ -42,7 +42,7 @@ class ToxicityModel:
         if len(self.seen) > REMEMBERED:
             self.seen.clear()
         plain = self.emission.get("$", 0.0)
-        for w in set(words) - self.seen.keys():
+        for w in {w for w in words if w not in self.seen}:
             # Most words share no head with any weight, and then only the bias counts.
             self.seen[w] = sum(self.emission.get(x, 0.0) for x in word_features(w)) if w[:3] in self.heads or len(w) < 3 else plain
         return np.fromiter(map(self.seen.__getitem__, words), dtype=np.float64, count=len(words))

@@ -61,7 +61,7 @@ ARTICLE = ("<html><head><title>T</title><style>p{}</style></head><body><nav><a>M
 
 def test_page_text_follows_markup_and_repetition(spark):
     menu = " ".join(f"link{i}" for i in range(20))
-    plain = [f"<div>{menu}</div><div>Own text of page {i}: &eacute;</div><div>{menu}</div>" for i in range(4)]
+    plain = [f"<div>{menu}</div><div>own{i} text{i}: &eacute;{i}</div><div>{menu}</div>" for i in range(4)]
     pages = [(1, "http://a.com/1", ARTICLE), (2, "http://a.com/2", ARTICLE), (3, None, None), (4, "x", ""), (5, "http://a.com/5", "<p>1 < 2 <!-- no")]
     pages += [(10 + i, f"http://B.com/{i}", p) for i, p in enumerate(plain)]
     got = {r["page_id"]: r for r in main_text(spark.createDataFrame([(*p, 0) for p in pages], "page_id long, url string, html string, host int"), partitions=1).collect()}
@@ -69,7 +69,7 @@ def test_page_text_follows_markup_and_repetition(spark):
     assert got[1]["text"] == got[2]["text"] == "Big & bold\n\nOne two three four\n\nFive" and got[1]["n_chars"] == len(got[1]["text"])
     assert got[3]["text"] == got[4]["text"] == "" and got[5]["text"] == "1 < 2"
     for i in range(4):
-        assert got[10 + i]["text"] == f"Own text of page {i}: é" and got[10 + i]["n_repeated"] == 40
+        assert got[10 + i]["text"] == f"own{i} text{i}: é{i}" and got[10 + i]["n_repeated"] == 40
     assert extract_pages([], 12) == ([], [])
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
