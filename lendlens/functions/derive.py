@@ -20,7 +20,7 @@ from lendlens.functions.codes import (
     PLAUSIBLE_RATE,
     RACE_PARENT,
 )
-from lendlens.functions.text import clean, is_exempt, is_missing, parse_measure
+from lendlens.functions.text import clean, is_exempt, is_missing, parse_measure, parse_number
 from lendlens.functions import reference_sql as _R
 from lendlens.functions.reuse import per_session
 
@@ -200,11 +200,16 @@ def amount_band(c="loan_amount_n") -> Column:
 
 
 def register_derived_columns(register: DataFrame) -> DataFrame:
-    """Identifying columns plus every derived analysis column, one row per record."""
-    return derive_register(register).select("source_file", "lei", "activity_year", *DERIVED_COLUMNS)
+    """Identifying columns plus every derived analysis column, one row per record.
+
+    Here each number is the field as filed, so 1111 is a number; the analyses read it
+    as the exemption code.
+    """
+    columns = [parse_number(NUMERIC_FIELDS[c]).alias(c) if c in NUMERIC_FIELDS else c for c in DERIVED_COLUMNS]
+    return derive_register(register).select("source_file", "lei", "activity_year", *columns)
 
 
 # Reference SQL (DuckDB) for the derived columns of every register record.
 
-REGISTER_DERIVED_COLUMNS_SQL = (f"SELECT source_file, lei, activity_year, {', '.join(DERIVED_COLUMNS)} "
+REGISTER_DERIVED_COLUMNS_SQL = (f"SELECT source_file, lei, activity_year, {', '.join(f'{_R.number(NUMERIC_FIELDS[c])} AS {c}' if c in NUMERIC_FIELDS else c for c in DERIVED_COLUMNS)} "
                                 f"FROM ({_R.DERIVED_REGISTER_SQL})")

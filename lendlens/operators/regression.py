@@ -34,36 +34,30 @@ class LogitFit:
         return out
 
 
-def _cross_products(design: DataFrame, p: int, beta: np.ndarray):
-    """X'WX and X'(y - mu) at ``beta``: per-partition numpy sums over Arrow batches,
-    then one small row per partition summed on the driver."""
+def _slope_and_curvature(cells: DataFrame, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and negated second derivative of the log likelihood at ``beta``.
+
+    Each task sums its own cells; the sums are added up on the executors, so the
+    driver gets p + p * p numbers however many tasks there are.
+    """
     import pandas as pd
 
-    b = np.asarray(beta, dtype=float)
-    cols = [f"x{i}" for i in range(p)]
-
-    def partial(batches):
-        h = np.zeros((p, p))
-        g = np.zeros(p)
-        seen = False
-        for pdf in batches:
-            x = pdf[cols].to_numpy(dtype=float)
-            y = pdf["y"].to_numpy(dtype=float)
-            mu = 1.0 / (1.0 + np.exp(-np.clip(x @ b, -30.0, 30.0)))
-            w = np.clip(mu * (1.0 - mu), 1e-10, None)
-            h += (x.T * w) @ x
-            g += x.T @ (y - mu)
-            seen = True
-        if seen:
-            yield pd.DataFrame({"h": [h.ravel().tolist()], "g": [g.tolist()]})
-
-    parts = design.mapInPandas(partial, "h array<double>, g array<double>").collect()
-    h = np.zeros(p * p)
-    g = np.zeros(p)
-    for row in parts:
-        h += np.asarray(row["h"])
-        g += np.asarray(row["g"])
-    return h.reshape(p, p), g
+    p = len(beta)
+    columns = [f"x{i}" for i in range(p)]
+
+    def sums(batches):
+        total = np.zeros(p + p * p)
+        for batch in batches:
+            x, n, ones = (batch[c].to_numpy(dtype=float) for c in (columns, "n", "ones"))
+            chance = (1 + np.tanh(x @ beta / 2)) / 2
+            spread = n * chance * (1 - chance)
+            total += np.concatenate([(ones - n * chance) @ x, np.einsum("ri,r,rj->ij", x, spread, x).ravel()])
+        yield pd.DataFrame({"place": np.arange(len(total)), "value": total})
+
+    added = cells.mapInPandas(sums, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    total = np.zeros(p + p * p)
+    total[added["place"]] = added["value"]
+    return total[:p], total[p:].reshape(p, p)
 
 
 def fit_logistic(rows: DataFrame, features: dict[str, Column], label: Column,
@@ -75,31 +69,27 @@ def fit_logistic(rows: DataFrame, features: dict[str, Column], label: Column,
     """
     names = ["(intercept)", *features]
     p = len(names)
-    design = rows.select(
-        F.lit(1.0).alias("x0"),
-        *[expr.cast("double").alias(f"x{i}") for i, expr in enumerate(features.values(), start=1)],
-        label.cast("double").alias("y"),
-    )
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    if design.rdd.getNumPartitions() < parallelism:
-        design = design.repartition(parallelism)
-    design = design.persist(StorageLevel.MEMORY_AND_DISK)
+    terms = [F.lit(1.0), *features.values()]
+    design = rows.select(*[x.cast("double").alias(f"x{i}") for i, x in enumerate(terms)], label.cast("double").alias("y"))
+    # Equal rows of the design are one cell: their number and how many have label 1.
+    cells = (design.groupBy(*[f"x{i}" for i in range(p)]).agg(F.count("y").alias("n"), F.sum("y").alias("ones"))
+             .where("n > 0").persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        n = design.count()
+        n = cells.agg(F.sum("n")).first()[0] or 0
         beta = np.zeros(p)
-        iterations = 0
         for iterations in range(1, max_iter + 1):
-            h, g = _cross_products(design, p, beta)
-            hr = h + ridge * np.eye(p)
-            step = np.linalg.solve(hr, g - ridge * beta)
+            slope, curvature = _slope_and_curvature(cells, beta)
+            information = curvature + ridge * np.eye(p)
+            step = np.linalg.solve(information, slope - ridge * beta)
             beta = beta + step
-            if np.max(np.abs(step)) < tol:
+            if np.abs(step).max() < tol:
                 break
-        h, _ = _cross_products(design, p, beta)
-        cov = np.linalg.inv(h + ridge * np.eye(p))
-        se = np.sqrt(np.clip(np.diag(cov), 0.0, None))
+        else:
+            raise ArithmeticError(f"the logistic fit has not converged after {max_iter} steps")
+        # The last step is too small to change the curvature.
+        se = np.sqrt(np.diag(np.linalg.inv(information)))
     finally:
-        design.unpersist()
+        cells.unpersist()
     return LogitFit(names=names, beta=beta, se=se, n=n, iterations=iterations)
 
 

@@ -125,7 +125,7 @@ def adjusted_denial_odds(register: DataFrame, year: str = DEFAULT_YEAR, min_rows
         features.update(level_indicators(rows, c, F.col(c), levels=[r[c] for r in combos]))
     fit = fit_logistic(rows, features, F.col("is_denied"))
     ors = fit.odds_ratios()
-    out = [(g, *ors[g], int(group_n[g])) for g in groups]
+    out = [(g, *ors[g], int(fit.n)) for g in groups]
     return spark.createDataFrame(out, schema)
 
 

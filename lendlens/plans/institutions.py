@@ -100,7 +100,7 @@ def lender_group_mix(register: DataFrame, roster: DataFrame, year: str = DEFAULT
     rows = universe(register, year)
     cells = rows.groupBy("lei", F.col("group_re").alias("grp")).agg(F.count(F.lit(1)).alias("n")).cache()
     lenders = cells.groupBy("lei").agg(F.sum("n").alias("_rows"))
-    best = lenders.orderBy(F.col("_rows").desc(), F.col("lei").asc()).limit(top)
+    best = lenders.where(F.col("lei").isNotNull()).orderBy(F.col("_rows").desc(), F.col("lei").asc()).limit(top)
     top_cells = cells.join(F.broadcast(best), "lei", "inner")
     top_cells = with_institution(top_cells, roster).select(
         "lei", "institution", "grp", "n", (F.lit(100.0) * F.col("n") / F.col("_rows")).alias("pct"))

@@ -8,6 +8,7 @@ and the others still run. The register columns the modules read are cached once
 """
 
 import traceback
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -89,24 +90,20 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
-
-
 def analysis_run(tables: Tables, out_dir: str, year: str = "2025") -> DataFrame:
     """Run every module, write its tables under ``out_dir/<module>/<table>`` and
     return the contents table (module, table_name, sheet, rows)."""
     spark = tables.spark
     out_dir = out_dir.rstrip("/")
-    register = tables.loan_register.select(*REGISTER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    if tables.exists("loan_register"):
+        register = tables.loan_register.select(*REGISTER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        register = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in REGISTER_COLUMNS))
     notes = {r["table_name"]: r["note"] for r in missing_input_notes(tables).collect()}
     contents = []
     try:
         for module, builders in module_tables(tables, register, year).items():
-            staging = f"{out_dir}/_staging_{module}"
+            staging = f"{out_dir}/_staging_{module}_{uuid.uuid4().hex}"
             written = []
             try:
                 for table, build in builders.items():
@@ -117,11 +114,15 @@ def analysis_run(tables: Tables, out_dir: str, year: str = "2025") -> DataFrame:
                     path = f"{staging}/{table}"
                     df.write.mode("overwrite").parquet(path)
                     written.append((table, spark.read.parquet(path).count()))
-                _rename(spark, staging, f"{out_dir}/{module}")
+                for table, _ in written:
+                    spark.read.parquet(f"{staging}/{table}").write.mode("overwrite").parquet(f"{out_dir}/{module}/{table}")
                 contents += [(module, table, sheet_name(module, table), rows) for table, rows in written]
             except Exception:
                 traceback.print_exc()
                 contents.append((module, None, None, None))
+            finally:
+                fs, folder = _fs(spark, staging)
+                fs.delete(folder, True)
     finally:
         register.unpersist()
     result = spark.createDataFrame(contents, "module string, table_name string, sheet string, rows bigint")

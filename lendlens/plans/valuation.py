@@ -51,10 +51,10 @@ def valuation_series_used(stats: DataFrame) -> DataFrame:
 
 def _overall_purchase_rows(rows: DataFrame) -> DataFrame:
     rows = rows.where(F.col("group_name").rlike(OVERALL_GROUP))
-    purchase = F.lower(F.col("purpose")).contains("purchase")
-    if rows.where(purchase).limit(1).count() > 0:
-        rows = rows.where(purchase)
-    return rows
+    purchase = F.coalesce(F.lower("purpose").contains("purchase"), F.lit(False))
+    # Each channel decides for itself whether it reports purchases apart.
+    apart = [r["channel"] for r in rows.where(purchase).select("channel").distinct().collect()]
+    return rows.where(purchase | ~F.col("channel").isin(apart))
 
 
 def _frame(aggregates: DataFrame, geo_len: int, keys: list[str], below: str, count: str | None) -> DataFrame:
@@ -157,7 +157,7 @@ def undervaluation_trend(stats: DataFrame, census_tracts: DataFrame) -> DataFram
     rows = join_dimension(frame, tracts, "geoid", "inner", count_of=census_tracts).where(F.col("minority_band").isNotNull())
     w = F.coalesce(F.col("n_appraisals"), F.lit(1.0))
     return (rows.groupBy("year", "minority_band")
-            .agg((F.sum(w * F.col("below_pct")) / F.sum(w)).alias("below_pct")))
+            .agg(F.try_divide(F.sum(w * F.col("below_pct")), F.sum(w)).alias("below_pct")))
 
 
 def _county_latest(stats: DataFrame) -> tuple[DataFrame, int | None]:
@@ -216,7 +216,7 @@ def appraisal_gap_by_band(records: DataFrame, census_tracts: DataFrame) -> DataF
     rows = join_dimension(rows, tracts, "tract11", "inner", count_of=census_tracts).where(F.col("minority_band").isNotNull())
     return (rows.groupBy("channel", "minority_band")
             .agg(F.count(F.lit(1)).alias("n"),
-                 (F.lit(100.0) * F.sum(F.col("weight") * F.col("below")) / F.sum("weight")).alias("below_pct")))
+                 F.try_divide(F.lit(100.0) * F.sum(F.col("weight") * F.col("below")), F.sum("weight")).alias("below_pct")))
 
 
 def appraisal_adjusted_odds(records: DataFrame, census_tracts: DataFrame, min_rows: int = 1000) -> DataFrame:

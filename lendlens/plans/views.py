@@ -51,7 +51,7 @@ def tract_view_summary(cube: DataFrame, g: str | None = None, **filters) -> Data
     measures = [F.count(F.lit(1)).alias("tracts"), F.sum("a").cast("long").alias("apps"), F.sum("d").cast("long").alias("den")]
     by_band = rows.groupBy("minority_band").agg(*measures)
     total = rows.agg(*measures).select(F.lit("ALL").alias("minority_band"), "tracts", "apps", "den")
-    both = by_band.unionByName(total).where(F.col("tracts") > 0)
+    both = by_band.unionByName(total)
     return both.select("minority_band", "tracts", "apps", "den",
                        suppressed_pct(F.col("den"), F.col("apps"), SUPPRESS_BELOW).alias("rate_pct"))
 
@@ -148,11 +148,10 @@ def lender_market_gaps(cube: DataFrame, scope: str | None = None, min_apps: int
     return rows.select(*_market_gap_columns())
 
 
-def lender_topk(cube: DataFrame, k: int = 500, scope: str | None = None, scatter: bool | None = None,
+def lender_topk(cube: DataFrame, k: int = 500, scope: str | None = None, scatter: bool = False,
                 min_apps: int = 25) -> DataFrame:
-    """Top ``k`` lenders by applications; the scatter variant (default when
-    ``k`` > 500) keeps only lenders with both a share and an unsuppressed rate."""
-    scatter = k > 500 if scatter is None else scatter
+    """Top ``k`` lenders by applications; with ``scatter`` only those that have both
+    a share and an unsuppressed rate."""
     rows = lender_scope_totals(cube, scope).where(F.col("apps") >= min_apps)
     rows = rows.select(*_market_gap_columns(), "den")
     rows = rows.withColumn("denial_rate_pct", suppressed_pct(F.col("den"), F.col("apps"), SUPPRESS_BELOW))

@@ -247,9 +247,9 @@ def lender_market_gaps(spark, data_dir, year=DEFAULT_YEAR, scope=None, min_apps=
     return views.lender_market_gaps(cube, scope, min_apps, search, t.lender_roster)
 
 
-def lender_topk(spark, data_dir, year=DEFAULT_YEAR, k=500, scope=None):
+def lender_topk(spark, data_dir, year=DEFAULT_YEAR, k=500, scope=None, scatter=False):
     t = Tables(spark, data_dir)
-    return views.lender_topk(cubes.lender_state_cube(t.loan_register, t.census_tracts, year), k, scope)
+    return views.lender_topk(cubes.lender_state_cube(t.loan_register, t.census_tracts, year), k, scope, scatter)
 
 
 def lender_market_profile(spark, data_dir, year=DEFAULT_YEAR, lender=None, scope=None):

@@ -1,7 +1,7 @@
 """Spark session defaults for running the jobs, and the shared work folder."""
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -37,13 +37,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one job run inside the shared folder."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = "/" + base[len("file:"):].lstrip("/")
-    if "://" not in base:
-        os.makedirs(base, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-    import uuid
-
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    """Path of a new folder for one job run inside the shared folder; the first write makes it."""
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

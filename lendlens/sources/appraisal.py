@@ -40,7 +40,8 @@ def appraisal_aggregate_load(stats: DataFrame) -> DataFrame:
 def write_appraisal_aggregates(aggregates: DataFrame, target_path: str) -> DataFrame:
     """Write the pruned aggregate table partitioned by channel and read it back."""
     aggregates.write.mode("overwrite").partitionBy("channel").parquet(target_path)
-    return aggregates.sparkSession.read.parquet(target_path)
+    # The schema is given, since a table without rows has no file to read it from.
+    return aggregates.sparkSession.read.schema(aggregates.schema).parquet(target_path).select(aggregates.columns)
 
 
 def repaired_tract(c="census_tract"):
@@ -56,7 +57,7 @@ RECORD_COLUMN_PATTERNS = {
     "source_file": r"^source_file$",
     "year": r"year",
     "purpose": r"purpose",
-    "tract": r"tract",
+    "tract": r"(?<!con)tract",
     "flag": r"below",
     "ratio": r"ratio",
     "weight": r"weight",

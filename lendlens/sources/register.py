@@ -79,9 +79,9 @@ def register_row_accounting(lines: DataFrame) -> DataFrame:
     One aggregation with a roll-up gives the per-file rows and the totals row
     (``source_file`` null) together.
     """
-    classified = classify_lines(lines).where(F.col("status") != BLANK)
+    classified = classify_lines(lines)
     return (classified.rollup("source_file")
-            .agg(F.count(F.lit(1)).alias("lines"), _count_status(ACCEPTED).alias("accepted"),
+            .agg(F.count_if(F.col("status") != BLANK).alias("lines"), _count_status(ACCEPTED).alias("accepted"),
                  _count_status(BAD_FIELD_COUNT).alias("bad_field_count"),
                  _count_status(HEADER).alias("header_lines"), _count_status(YEAR_MISMATCH).alias("year_mismatch")))
 

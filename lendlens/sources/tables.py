@@ -21,12 +21,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """True when the table's files are present (local or any Hadoop file system)."""
-    path = table_path(data_dir, name)
-    if "://" not in path:
-        return os.path.exists(path)
+    """True when the table's files are present in the file system that Spark reads."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 

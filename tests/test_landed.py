@@ -3,16 +3,18 @@
 import json
 import os
 
+import pytest
+
 from lendlens.plans.cubes import write_cube
 from lendlens.sources.appraisal import appraisal_aggregate_load, appraisal_record_load
 from lendlens.sources.landed import (
     list_files,
-    normalise_header,
+    aggregate_columns,
+    plain_name,
     read_aggregate_csv,
     read_record_csv,
     read_roster_json,
     read_tract_csv,
-    resolve_aliases,
 )
 
 # All file contents below are made up for the tests.
@@ -26,12 +28,9 @@ def _write(folder, name, text):
 
 
 def test_header_rules():
-    assert normalise_header("﻿Geo Level ") == "geo_level"
-    assert normalise_header("Series--Name (v2)") == "series_name_v2"
-    found = resolve_aliases(["Census Tract ID", "Metric", "YR", "Estimate", "geoid"])
-    assert found == {"geoid": 4, "series": 1, "year": 2, "value": 3}
-    # Containment is tried only when no alias matches exactly.
-    assert resolve_aliases(["tract_fips_code", "x"])["geoid"] == 0
+    assert plain_name("\ufeffGeo Level ") == "geo_level"
+    assert aggregate_columns(["Census Tract", "Metric", "YR", "Estimate", "geoid", "x"]) == {
+        "geoid": "geoid", "series": "Metric", "year": "YR", "value": "Estimate"}
 
 
 def test_roster_json(spark, scratch):
@@ -60,13 +59,15 @@ def test_aggregate_files_by_alias(spark, scratch):
            "01001020100,Tract,Share Below Contract, Purchase ,No Characteristic,,2023,4,0.12\n"
            "01001020100,Tract,Share Below Contract,Refinance,No Characteristic,,2023,4,0.5\n")
     _write(folder, "ent_tract.csv",
-           "fips,geography,metric,dimension,subgroup,yr,estimate\n"
+           "fips,geography level,metric,characteristic 1,category 1,yr,estimate\n"
            "01001020100,Tract,Appraisal Count,Total,,2023.0,40\n"
            "01001020100,Tract,Appraisal Count,Borrower Race,Black,2023,N/A\n")
     _write(folder, "notes.csv", "geoid,series,year\n01001,x,2023\n")
     paths = list_files(spark, os.path.join(folder, "*.csv"))
     assert [os.path.basename(p) for p in paths] == ["ent_tract.csv", "fha_tract.csv", "notes.csv"]
-    raw = read_aggregate_csv(spark, paths)
+    with pytest.raises(ValueError, match="notes.csv has no column for value"):
+        read_aggregate_csv(spark, paths)
+    raw = read_aggregate_csv(spark, paths[:2])
     assert raw.columns == ["source_file", "geolevel", "geoid", "series", "purpose", "characteristic",
                            "category", "year", "quarter", "value"]
     assert raw.count() == 4
@@ -76,10 +77,10 @@ def test_aggregate_files_by_alias(spark, scratch):
                     for r in appraisal_aggregate_load(raw).collect())
     assert loaded == [("enterprise", "Appraisal Count", "", 2023, 40.0),
                       ("fha", "Share Below Contract", "Purchase", 2023, 0.12)]
-    assert read_aggregate_csv(spark, [os.path.join(folder, "notes.csv")]) is None
+    assert read_aggregate_csv(spark, []) is None
 
 
-def test_record_files_aligned_to_first_header(spark, scratch):
+def test_record_files_keep_every_column(spark, scratch):
     first = _write(scratch, "ent_puf.csv",
                    "Census Tract,Appraisal Year,Purpose,Appraisal Below Contract Flag,Weight\n"
                    "1001020100.0,2023,Purchase,1,2.5\n"
@@ -89,11 +90,11 @@ def test_record_files_aligned_to_first_header(spark, scratch):
                     "1.0,0.97,01001020100,z\n")
     df = read_record_csv(spark, [first, second])
     assert df.columns == ["source_file", "census_tract", "appraisal_year", "purpose",
-                          "appraisal_below_contract_flag", "weight"]
+                          "appraisal_below_contract_flag", "weight", "appraisal_contract_ratio", "extra"]
     rows = sorted(tuple(r) for r in df.collect())
-    assert rows == [("ent_puf.csv", "01001020200", "2023", "Purchase", "0", "NA"),
-                    ("ent_puf.csv", "1001020100.0", "2023", "Purchase", "1", "2.5"),
-                    ("fha_puf.csv", "01001020100", "", "", "", "1.0")]
+    assert rows == [("ent_puf.csv", "01001020200", "2023", "Purchase", "0", "NA", "", ""),
+                    ("ent_puf.csv", "1001020100.0", "2023", "Purchase", "1", "2.5", "", ""),
+                    ("fha_puf.csv", "01001020100", "", "", "", "1.0", "0.97", "z")]
     loaded = {(r["channel"], r["tract11"]) for r in appraisal_record_load(df).collect()}
     assert ("enterprise", "01001020100") in loaded and ("enterprise", "01001020200") in loaded
 

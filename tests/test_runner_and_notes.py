@@ -118,3 +118,20 @@ def test_lender_search_matches_lei_or_name(spark, sf_small):
     assert set(got) == {lei for lei in full if matches(lei)}
     for lei, row in got.items():
         assert row == full[lei]
+
+
+def test_second_run_replaces_tables_and_survives_missing_inputs(spark, sf_tiny, scratch):
+    import shutil
+
+    folder = os.path.join(scratch, "data")
+    os.makedirs(folder)
+    for name in ("census_tracts", "appraisal_stats", "appraisal_records"):
+        shutil.copy(os.path.join(sf_tiny, f"{name}.parquet"), folder)
+    out = os.path.join(scratch, "out")
+    runner.analysis_run(Tables(spark, folder), out)
+    assert spark.read.parquet(f"{out}/denials/denial_by_sex").count() <= 1
+    shutil.copy(os.path.join(sf_tiny, "loan_register.parquet"), folder)
+    shutil.copy(os.path.join(sf_tiny, "lender_roster.parquet"), folder)
+    contents = {r["table_name"]: r["rows"] for r in runner.analysis_run(Tables(spark, folder), out).collect()}
+    assert spark.read.parquet(f"{out}/denials/denial_by_sex").count() == contents["denial_by_sex"] > 1
+    assert not [f for f in os.listdir(out) if f.startswith("_staging")]
