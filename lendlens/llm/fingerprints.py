@@ -16,7 +16,7 @@ from lendlens.llm.batches import with_text_columns
 BITS = 128
 HEX = BITS // 4
 #: Distinct words whose hash a task remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 _hashes: dict[bytes, int] = {}
 
 

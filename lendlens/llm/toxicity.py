@@ -21,7 +21,7 @@ from lendlens.llm.batches import with_text_columns
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = range(3, 8)
 #: Distinct words whose weight a task remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 SPAN = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
 
 
@@ -48,7 +48,7 @@ class ToxicityModel:
         return np.fromiter(map(self.seen.__getitem__, words), dtype=np.float64, count=len(words))
 
 
-@lru_cache(maxsize=REMEMBERED)
+@lru_cache(maxsize=20_000)
 def word_features(word: str) -> tuple[str, ...]:
     """The word itself, the chain's bias, and the stems that the word extends."""
     return (word + "$", "$", *[word[:k] for k in STEMS if len(word) > k])
