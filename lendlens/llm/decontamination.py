@@ -17,7 +17,8 @@ from lendlens.llm.batches import spare_name, with_text_columns
 #: A byte of a word is a digit, a letter or part of a character beyond ASCII; letters count as lower case.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-RUN = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
+#: Words from ``start`` up to ``end``, which are the characters from ``first`` up to ``last``.
+RUN = T.StructType([T.StructField(n, T.IntegerType()) for n in ("start", "end", "first", "last")])
 RUNS = T.ArrayType(RUN)
 
 
@@ -139,6 +140,16 @@ class ItemAutomaton:
         return [(a, b) for a, b in runs], items
 
 
+def located(text: str | None, runs: list[tuple[int, int]]) -> list[dict]:
+    """Word ranges with the characters that they take up in ``text``."""
+    if not runs:
+        return []
+    raw = text.encode("utf-8", "surrogatepass")
+    places = [m.span() for m in WORD.finditer(raw)]
+    chars = lambda n: len(raw[:n].decode("utf-8", "surrogatepass"))
+    return [{"start": a, "end": b, "first": chars(places[a][0]), "last": chars(places[b - 1][1])} for a, b in runs]
+
+
 def item_parts(items: DataFrame, part_words: int) -> list[list[tuple[int, list[bytes]]]]:
     """The test items as word lists, dealt into parts of about ``part_words`` words."""
     parts: list[list] = [[]]
@@ -178,7 +189,7 @@ def mark_passages(documents: DataFrame, items: DataFrame, window: int = 10, part
                 words = words_of(text)
                 runs, found = automaton.trace(words)
                 out[0].append(len(words))
-                out[1].append([{"start": a, "end": b} for a, b in runs])
+                out[1].append(located(text, runs))
                 out[2].append(sorted(found))
             return list(out)
 
@@ -194,10 +205,11 @@ def mark_passages(documents: DataFrame, items: DataFrame, window: int = 10, part
 
 def merged_runs(runs: str):
     """SQL: the sorted ranges in column ``runs``, with overlapping ones joined."""
-    return F.expr(f"""aggregate({runs}, cast(array() as array<struct<start:int,end:int>>), (done, r) ->
+    return F.expr(f"""aggregate({runs}, cast(array() as array<struct<start:int,end:int,first:int,last:int>>), (done, r) ->
         if(size(done) > 0 and element_at(done, -1).end >= r.start,
            concat(slice(done, 1, size(done) - 1), array(named_struct(
-               'start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, r.end)))),
+               'start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, r.end),
+               'first', element_at(done, -1).first, 'last', greatest(element_at(done, -1).last, r.last)))),
            concat(done, array(r))))""")
 
 
@@ -206,17 +218,13 @@ def hit_words(runs: str):
     return F.aggregate(merged_runs(runs), F.lit(0).cast("long"), lambda n, r: n + (r["end"] - r["start"]))
 
 
-def without_runs(text: str, runs: list[dict]) -> str:
-    """``text`` without the words of ``runs`` and what stands between them."""
-    raw = text.encode("utf-8", "surrogatepass")
-    places = [m.span() for m in WORD.finditer(raw)]
-    kept, at = [], 0
-    for run in sorted(runs, key=lambda r: r["start"]):
-        begin, end = places[run["start"]][0], places[run["end"] - 1][1]
-        if begin > at:
-            kept.append(raw[at:begin])
-        at = max(at, end)
-    return b"".join([*kept, raw[at:]]).decode("utf-8", "surrogatepass")
+def without_runs(text: str, runs: str):
+    """SQL: ``text`` without the words of ``runs`` and what stands between them."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("kept"))
+    return F.aggregate(
+        merged_runs(runs), start,
+        lambda s, r: F.struct(r["last"].alias("at"), F.concat(s["kept"], F.substr(text, s["at"] + 1, r["first"] - s["at"])).alias("kept")),
+        lambda s: F.concat(s["kept"], F.substr(text, s["at"] + 1)))
 
 
 def remove_passages(documents: DataFrame, items: DataFrame, window: int = 10, most_covered: float = 0.5) -> DataFrame:
@@ -228,9 +236,8 @@ def remove_passages(documents: DataFrame, items: DataFrame, window: int = 10, mo
     """
     marked = mark_passages(documents, items, window)
     kept = marked.where(hit_words("hit_runs") <= most_covered * F.col("n_words"))
-    kept = with_text_columns(kept, ["text", "hit_runs"], [documents.schema["text"]], lambda texts, runs: [
-        [without_runs(t, r) if r else t for t, r in zip(texts, runs, strict=True)]])
     hit = F.size("hit_runs") > 0
+    kept = kept.withColumn("text", F.when(hit, without_runs("text", "hit_runs")).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         kept = kept.withColumn("n_chars", F.when(hit, F.length("text").cast(documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return kept.select(documents.columns)

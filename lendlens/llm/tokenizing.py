@@ -14,7 +14,7 @@ LATIN = "0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
 PIECE = re.compile(f"[{SPACE}]*[{LATIN}]+(?=[!-/:-@[-`{{-~])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 COARSE_PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Distinct pieces that a task remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def tokenizer_path(folder: str | None, name: str) -> str:
