@@ -37,8 +37,9 @@ def count_tokens(spark: SparkSession, documents: DataFrame, tokenizer_file: str,
     digest = F.unhex(F.sha2("text", 256))
     spark.createDataFrame([], CACHE).write.mode("append").parquet(cache)
     stored = spark.read.schema(CACHE).parquet(cache).where(F.col("tokenizer") == version)
-    misses = (texts.select("text", digest.alias("digest")).join(stored.select("digest"), "digest", "left_anti")
-              .dropDuplicates(["digest"]))
+    # Copies are put together before the shuffle, so a text with very many of them stays one row.
+    misses = (texts.select("text", digest.alias("digest")).dropDuplicates(["digest"])
+              .join(stored.select("digest"), "digest", "left_anti"))
     counted = with_text_columns(misses, "text", [T.StructField("n_tokens", T.LongType())],
                                 lambda batch: [[n for i in range(0, len(batch), 500) for n in encoder(spec).counts(batch[i:i + 500])]])
     counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
