@@ -1,162 +1,67 @@
-"""Exact quantiles per group without holding a whole group in one task.
+"""Exact quantiles per group without holding a group's values in one task.
 
-Spark's ``percentile`` keeps a value -> count map per group, so a group with
-many distinct values (dollar amounts over a national register) needs memory in
-proportion to them in a single task. ``exact_quantiles`` finds the same values
-(linear interpolation between the order statistics at (n - 1) p) in two passes:
-
-1. per group, the count and an approximate quantile sketch, read at p - 2/A and
-   p + 2/A; the sketch's rank error is at most n/A, so the bracket
-   [value at p - 2/A, value at p + 2/A] holds the wanted order statistics;
-2. one pass over the rows, joined to that small per-group table: rows inside a
-   bracket are counted per distinct value (ties collapse to one row), and rows
-   below each bracket are only counted.
-
-The order statistics are then read from the small table of bracket values with
-a running count per group, and only the per-group answers reach the driver. A
-group whose bracket misses (not expected, but checked) is answered by
-``percentile`` over that group alone.
-
-A first, cheap pass counts the distinct values of each group (HyperLogLog).
-When no group has more than ``MAX_DISTINCT`` of them, ``percentile``'s maps
-are small and it is used directly, in a single pass.
+The rows are read once, to count each distinct value of each group. Values then fall
+into narrow cells that keep their order. Running totals over the cells tell which of
+them hold the wanted ranks, and only the values of those cells are put in order.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-# Groups whose brackets are broadcast to the row pass. Above this the plain
-# ``percentile`` aggregate is used.
-MAX_GROUPS = 100_000
-
-# Distinct values per group up to which ``percentile``'s value -> count map is
-# small enough for one task (a few tens of megabytes).
-MAX_DISTINCT = 1_000_000
-
-
-def _interpolate(n: int, p: float, lower_value: float, upper_value: float) -> float:
-    position = (n - 1) * p
-    lower, upper = math.floor(position), math.ceil(position)
-    if lower == upper or lower_value == upper_value:
-        return lower_value
-    return (upper - position) * lower_value + (position - lower) * upper_value
+# Cells for each factor of e that a value grows; a cell spans 0.4 percent.
+CELLS = 256
 
 
-def _plain(values: DataFrame, keys: list[str], probs: list[float], extra: list[Column] | None = None) -> DataFrame:
-    q = F.percentile(F.col("_v"), probs)
-    agg = values.groupBy(*keys).agg(*(extra or []), q.alias("_q"))
-    names = [c for c in agg.columns if c not in keys and c != "_q"]
-    return agg.select(*keys, *names, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
+def _matched(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+    """Inner join on equal ``columns``, nulls being equal to each other."""
+    renamed = right.withColumnsRenamed({c: f"_right_{c}" for c in columns})
+    conditions = [F.col(c).eqNullSafe(F.col(f"_right_{c}")) for c in columns]
+    joined = left.join(renamed, conditions) if columns else left.crossJoin(renamed)
+    return joined.drop(*[f"_right_{c}" for c in columns])
 
 
 def exact_quantiles(rows: DataFrame, keys: list[str], value: str, probs: list[float],
-                    accuracy: int = 100_000, max_groups: int = MAX_GROUPS,
-                    max_distinct: int | None = None, extra: list[Column] | None = None,
-                    count_of: DataFrame | None = None) -> DataFrame:
+                    extra: list[Column] | None = None) -> DataFrame:
     """Per group of ``keys``: columns q0, q1, ... with the exact quantiles of ``value``.
 
-    Null values are skipped; groups with no value are absent. Keys may be null.
-    ``extra`` aggregates (over the rows with a value) are returned beside the
-    quantiles, computed in the same pass where possible. ``max_distinct``
-    defaults to ``MAX_DISTINCT``.
-
-    ``count_of`` may name the raw table ``rows`` derive from: when it has no
-    more than ``max_distinct`` rows (a count Parquet answers from file
-    footers), no group can exceed the bound and the distinct-count pass is
-    skipped.
+    A quantile p lies at place (n - 1) p of the ordered values, between neighbours by
+    linear interpolation. Null values are skipped; groups with no value are absent.
+    Keys may be null, and without keys all rows are one group. ``extra`` aggregates are
+    returned beside the quantiles; they see each distinct ``value`` once, with its
+    number of rows in the column ``times``.
     """
-    if max_distinct is None:
-        max_distinct = MAX_DISTINCT
-    probs = [float(p) for p in probs]
-    values = rows.where(F.col(value).isNotNull()).withColumn("_v", F.col(value).cast("double"))
-    if count_of is not None and count_of.limit(max_distinct + 1).count() <= max_distinct:
-        return _plain(values, keys, probs, extra)
-    sizes = (values.groupBy(*keys).agg(F.approx_count_distinct("_v").alias("_d"))
-             .limit(max_groups + 1).collect())
-    if len(sizes) > max_groups or not sizes or max(r["_d"] for r in sizes) <= max_distinct:
-        return _plain(values, keys, probs, extra)
-    qs = _bracketed(values.select(*keys, "_v"), keys, probs, accuracy, max_groups)
-    if not extra:
-        return qs
-    side = values.groupBy(*keys).agg(*extra)
-    names = [c for c in side.columns if c not in keys]
-    return side.join(qs, [side[k].eqNullSafe(qs[k]) for k in keys], "left").select(
-        *[side[k] for k in keys], *names, *[qs[f"q{i}"] for i in range(len(probs))])
-
-
-def _bracketed(values: DataFrame, keys: list[str], probs: list[float], accuracy: int,
-               max_groups: int) -> DataFrame:
-    spark = values.sparkSession
-    m = len(probs)
-    eps = 2.0 / accuracy
-    sketch_at = [max(0.0, p - eps) for p in probs] + [min(1.0, p + eps) for p in probs]
-    stats = (values.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", sketch_at, accuracy).alias("_b"))
-             .limit(max_groups + 1).collect())
-    if len(stats) > max_groups:
-        return _plain(values, keys, probs)
-    if not stats:
-        return _plain(values, keys, probs)
-
-    key_types = {f.name: f.dataType.simpleString() for f in values.schema.fields if f.name in keys}
-    bounds_schema = ", ".join([f"`{k}` {key_types[k]}" for k in keys] + ["_n bigint"]
-                              + [f"_lo{i} double, _hi{i} double" for i in range(m)])
-    bounds = spark.createDataFrame(
-        [(*[r[k] for k in keys], r["_n"], *[x for i in range(m) for x in (r["_b"][i], r["_b"][m + i])])
-         for r in stats], bounds_schema)
+    counted = (rows.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias(value))
+               .agg(F.count(F.lit(1)).alias("times")))
+    cell = F.signum(value) * F.floor(F.log1p(F.abs(value)) * CELLS)
+    valued = counted.withColumn("_cell", cell)
 
-    # Row pass: the broadcast side has at most ``max_groups`` rows. Keys are
-    # matched null-safely so a null key is a group of its own.
-    cond = [values[k].eqNullSafe(bounds[k]) for k in keys]
-    joined = values.join(F.broadcast(bounds), cond, "inner").select(
-        *[values[k] for k in keys], "_v", *[f"_lo{i}" for i in range(m)], *[f"_hi{i}" for i in range(m)])
-    inside = F.lit(False)
-    for i in range(m):
-        inside = inside | F.col("_v").between(F.col(f"_lo{i}"), F.col(f"_hi{i}"))
-    cells = (joined.groupBy(*keys, F.when(inside, F.col("_v")).alias("_bv"))
-             .agg(F.count(F.lit(1)).alias("_c"),
-                  *[F.sum(F.when(F.col("_v") < F.col(f"_lo{i}"), 1).otherwise(0)).alias(f"_below{i}")
-                    for i in range(m)]))
-
-    # The cell table holds, per group, one row per distinct value inside a
-    # bracket plus one row for everything else: small, so the running counts
-    # below are cheap and no group is large.
     group = Window.partitionBy(*keys)
-    ranked = (cells.select(*keys, "_bv", "_c", *[F.sum(f"_below{i}").over(group).alias(f"_below{i}")
-                                                for i in range(m)])
-              .where(F.col("_bv").isNotNull()))
-    ranked = ranked.join(F.broadcast(bounds), [ranked[k].eqNullSafe(bounds[k]) for k in keys]).select(
-        *[ranked[k] for k in keys], "_bv", "_c", "_n", *[f"_below{i}" for i in range(m)],
-        *[f"_lo{i}" for i in range(m)], *[f"_hi{i}" for i in range(m)])
-    order = Window.partitionBy(*keys).orderBy("_bv").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    picks = []
-    for i, p in enumerate(probs):
-        in_bracket = F.col("_bv").between(F.col(f"_lo{i}"), F.col(f"_hi{i}"))
-        end = F.col(f"_below{i}") + F.sum(F.when(in_bracket, F.col("_c")).otherwise(0)).over(order)
-        ranked = ranked.withColumn(f"_end{i}", end)
-        position = (F.col("_n") - 1) * F.lit(p)
-        for j, rank in enumerate((F.floor(position) + 1, F.ceil(position) + 1)):
-            hit = in_bracket & (F.col(f"_end{i}") - F.col("_c") < rank) & (rank <= F.col(f"_end{i}"))
-            picks.append(F.max(F.when(hit, F.col("_bv"))).alias(f"_v{i}_{j}"))
-    found = ranked.groupBy(*keys, "_n").agg(*picks).collect()
-
-    out, missed = [], []
-    for r in found:
-        key = tuple(r[k] for k in keys)
-        values_at = [(r[f"_v{i}_0"], r[f"_v{i}_1"]) for i in range(m)]
-        if any(a is None or b is None for a, b in values_at):
-            missed.append(key)
-        else:
-            out.append((*key, *[_interpolate(r["_n"], p, a, b) for p, (a, b) in zip(probs, values_at)]))
-    answered = {tuple(row[:len(keys)]) for row in out} | set(missed)
-    missed += [tuple(r[k] for k in keys) for r in stats if tuple(r[k] for k in keys) not in answered]
-
-    schema = ", ".join([f"`{k}` {key_types[k]}" for k in keys] + [f"q{i} double" for i in range(m)])
-    result = spark.createDataFrame(out, schema)
-    if missed:
-        missed_keys = spark.createDataFrame(missed, ", ".join(f"`{k}` {key_types[k]}" for k in keys))
-        redo = values.join(F.broadcast(missed_keys), [values[k].eqNullSafe(missed_keys[k]) for k in keys],
-                           "left_semi")
-        result = result.unionByName(_plain(redo, keys, probs))
-    return result
+    up_to = group.orderBy("_cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cells = (valued.groupBy(*keys, "_cell").agg(F.sum("times").alias("_size"))
+             .select(*keys, "_cell", "_size", F.sum("_size").over(group).alias("_n"),
+                     (F.sum("_size").over(up_to) - F.col("_size")).alias("_before")))
+    places = [(F.col("_n") - 1) * F.lit(float(p)) for p in probs]
+    ranks = [rank for p in places for rank in (F.floor(p), F.ceil(p))]
+    wanted = F.lit(False)
+    for rank in ranks:
+        wanted = wanted | ((F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_size")))
+
+    within = Window.partitionBy(*keys, "_cell").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = (_matched(valued, cells.where(wanted), [*keys, "_cell"])
+               .withColumn("_end", F.col("_before") + F.sum("times").over(within)))
+    found = ordered.groupBy(*keys, "_n").agg(*[
+        F.max(F.when((F.col("_end") - F.col("times") <= rank) & (rank < F.col("_end")), F.col(value))).alias(f"_at{i}")
+        for i, rank in enumerate(ranks)])
+    quantiles = []
+    for i, place in enumerate(places):
+        low, high = F.col(f"_at{2 * i}"), F.col(f"_at{2 * i + 1}")
+        share = place - F.floor(place)
+        quantiles.append(F.when(low == high, low).otherwise((1 - share) * low + share * high).alias(f"q{i}"))
+    out = found.select(*keys, *quantiles)
+    return _matched(counted.groupBy(*keys).agg(*extra), out, keys) if extra else out
+
+
+def exact_medians(rows: DataFrame, columns: list[str]) -> dict[str, float | None]:
+    """The median of the known values of each column; None where there are none."""
+    parts = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("x")) for c in columns]))
+    found = exact_quantiles(rows.select(parts.alias("part")).select("part.*"), ["name"], "x", [0.5]).collect()
+    return dict.fromkeys(columns) | {r["name"]: r["q0"] for r in found}

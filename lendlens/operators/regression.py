@@ -14,6 +14,8 @@ import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F
 
+from lendlens.operators.quantiles import exact_medians
+
 
 @dataclass
 class LogitFit:
@@ -96,11 +98,11 @@ def fit_logistic(rows: DataFrame, features: dict[str, Column], label: Column,
 def standardised_log_controls(rows: DataFrame, cols: list[str]) -> dict[str, Column]:
     """Numeric controls: null -> median, clip at 0, log(1 + x), standardise.
 
-    Medians come from one aggregate over ``rows`` and the mean and sample
+    Medians come from one pass over ``rows`` and the mean and sample
     standard deviation of every transformed control from a second; a zero or
     undefined deviation is treated as 1.
     """
-    medians = rows.agg(*[F.percentile(F.col(c), 0.5).alias(c) for c in cols]).first()
+    medians = exact_medians(rows, cols)
     transformed = {}
     for c in cols:
         m = medians[c]

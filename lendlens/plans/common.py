@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from lendlens.operators.sizing import join_dimension
 
 
 def roster_names(roster: DataFrame) -> DataFrame:
@@ -18,7 +17,7 @@ def with_institution(df: DataFrame, roster: DataFrame, key: str = "lei", out: st
     once its size is checked.
     """
     names = roster_names(roster)
-    joined = join_dimension(df.withColumn("_name_key", F.col(key)), names, "_name_key", "left", count_of=roster)
+    joined = df.withColumn("_name_key", F.col(key)).join(names, "_name_key", "left")
     return joined.withColumn(out, F.coalesce(F.col("_roster_name"), F.col(key))).drop("_name_key", "_roster_name")
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from lendlens.functions.codes import GROUP_ORDER, HIGH_PRICED_SPREAD
 from lendlens.functions.derive import amount_band, decision_universe, derive_register, plausible_rate, year_is
 from lendlens.functions.text import clean
-from lendlens.operators.sizing import join_dimension
 from lendlens.plans.denials import DEFAULT_YEAR, universe
 from lendlens.sources.tracts import tract_dimension
 from lendlens.functions import reference_sql as R
@@ -98,7 +97,7 @@ def tract_cube(register: DataFrame, census_tracts: DataFrame, year: str = DEFAUL
         F.col("median_income").cast("long").alias("median_income"),
         F.col("total_pop").alias("pop"),
     )
-    cube = join_dimension(cube, tracts, "tract11", "left", count_of=census_tracts)
+    cube = cube.join(tracts, "tract11", "left")
     return cube.select("tract11", "minority_pct", "minority_band", "income_q", "median_income", "pop",
                        *TRACT_MEASURE_COLUMNS)
 
@@ -118,7 +117,7 @@ def lender_state_cube(register: DataFrame, census_tracts: DataFrame, year: str =
     """
     rows = derive_register(register).where(year_is(year))
     tracts = tract_dimension(census_tracts).select("tract11", "band_order", "income_quintile_state")
-    rows = join_dimension(rows, tracts, "tract11", "left", count_of=census_tracts)
+    rows = rows.join(tracts, "tract11", "left")
     state = clean("state_code")
     cube = (rows.groupBy("lei", F.when(state != "", state).alias("state")).agg(*_lender_state_measures(year))
             .where(F.col("apps") > 0))

@@ -10,9 +10,9 @@ from lendlens.functions.derive import (cltv_band, cltv_band_order, decided_non_b
                                       derive_register, dti_band, dti_band_order, year_is)
 from lendlens.functions.text import clean, code_or_missing, is_missing
 from lendlens.functions.stats import pct
+from lendlens.operators.quantiles import exact_quantiles
 from lendlens.operators.rates import rates_from_counts, rates_table
 from lendlens.operators.regression import fit_logistic, level_indicators, standardised_log_controls
-from lendlens.operators.sizing import join_dimension
 from lendlens.sources.tracts import tract_dimension
 from lendlens.functions import reference_sql as R
 
@@ -59,8 +59,8 @@ def denial_by_cltv_band(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFr
 
 def income_band_edges(rows: DataFrame, c: str = "income_n") -> list[float]:
     """Distinct quintile edges (0, .2, .4, .6, .8, 1) of a column, by linear interpolation."""
-    got = rows.agg(F.percentile(F.col(c), [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]).alias("q")).first()["q"]
-    return sorted({float(v) for v in (got or []) if v is not None})
+    got = exact_quantiles(rows.select(c), [], c, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]).first()
+    return sorted(set(got or []))
 
 
 def denial_by_group_income(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
@@ -169,8 +169,7 @@ def denial_reason_any_slot(register: DataFrame, year: str = DEFAULT_YEAR, min_de
 def denial_by_band_and_income(register: DataFrame, census_tracts: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
     tracts = tract_dimension(census_tracts).select(
         "tract11", "minority_band", F.col("income_quintile_state").alias("income_quintile"))
-    rows = join_dimension(universe(register, year).select("tract11", "group_re", "is_denied"),
-                          tracts, "tract11", "inner", count_of=census_tracts)
+    rows = universe(register, year).select("tract11", "group_re", "is_denied").join(tracts, "tract11", "inner")
     rows = rows.where(F.col("minority_band").isNotNull() & F.col("income_quintile").isNotNull())
     return rates_table(rows, ["minority_band", "income_quintile"], with_interval=False, with_p=False)
 

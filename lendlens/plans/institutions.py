@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 from lendlens.functions.derive import derive_register, year_is
 from lendlens.functions.stats import pct, suppressed_pct
 from lendlens.functions.text import clean, code_or_missing, file_stem, is_missing
-from lendlens.operators.sizing import join_dimension
 from lendlens.plans.common import with_institution
 from lendlens.plans.denials import DEFAULT_YEAR, universe
 from lendlens.sources.tracts import tract_dimension
@@ -115,7 +114,7 @@ def county_market_summary(register: DataFrame, census_tracts: DataFrame, year: s
     """Per county: size, lender count, concentration, group denial rates, MMT share."""
     tracts = tract_dimension(census_tracts).select("tract11", F.lit(1).alias("_matched"), "minority_pct")
     rows = universe(register, year).where(~is_missing("county_code"))
-    rows = join_dimension(rows, tracts, "tract11", "left", count_of=census_tracts)
+    rows = rows.join(tracts, "tract11", "left")
     measures = [F.count(F.lit(1)).alias("n")]
     for g in ("white", "black", "hispanic"):
         is_g = F.col("group_re") == g

@@ -2,9 +2,8 @@
 high-cost share, and the share of records with exempt pricing.
 
 Medians and 75th percentiles are exact (linear interpolation between order
-statistics), from ``exact_quantiles``: a single ``percentile`` aggregate when
-each group has a bounded number of distinct values, else a two-pass bracket
-search that never holds a whole group in one task.
+statistics), from ``exact_quantiles``, which counts equal values first and never
+holds a whole group in one task.
 """
 
 from pyspark.sql import DataFrame, functions as F
@@ -22,28 +21,25 @@ def originated(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
     return derive_register(register).where(originated_first_lien(year))
 
 
-def group_value_stats(rows: DataFrame, value: str, keys: list[str] | None = None,
-                      count_of: DataFrame | None = None) -> DataFrame:
-    """n, mean, median and p75 of a value per group (rows with a null value skipped).
-
-    ``count_of`` is the raw table the rows come from (see ``exact_quantiles``).
-    """
+def group_value_stats(rows: DataFrame, value: str, keys: list[str] | None = None) -> DataFrame:
+    """n, mean, median and p75 of a value per group (rows with a null value skipped)."""
     keys = keys or []
     rows = rows.select(*keys, F.col("group_re").alias("grp"), value)
-    extra = [F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"),
-             F.avg(F.when(F.col(value) >= HIGH_PRICED_SPREAD, 1.0).otherwise(0.0)).alias("_hi")]
-    out = exact_quantiles(rows, [*keys, "grp"], value, [0.5, 0.75], extra=extra, count_of=count_of)
+    n = F.sum("times")
+    extra = [n.alias("n"), (F.sum(F.col(value) * F.col("times")) / n).alias("mean"),
+             (F.sum(F.when(F.col(value) >= HIGH_PRICED_SPREAD, F.col("times")).otherwise(0)) / n).alias("_hi")]
+    out = exact_quantiles(rows, [*keys, "grp"], value, [0.5, 0.75], extra=extra)
     return out.select(*keys, "grp", "n", "mean", F.col("q0").alias("median"), F.col("q1").alias("p75"), "_hi")
 
 
 def rate_spread_by_group(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
-    stats = group_value_stats(originated(register, year), "rate_spread_n", count_of=register)
+    stats = group_value_stats(originated(register, year), "rate_spread_n")
     return stats.select("grp", "n", "mean", "median", "p75", (F.col("_hi") * 100.0).alias("high_priced_pct"))
 
 
 def interest_rate_by_group(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
     rows = originated(register, year).where(plausible_rate())
-    return group_value_stats(rows, "interest_rate_n", count_of=register).drop("_hi")
+    return group_value_stats(rows, "interest_rate_n").drop("_hi")
 
 
 def median_loan_costs(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
@@ -51,7 +47,7 @@ def median_loan_costs(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFram
         "loan_purpose", F.when(~is_missing("loan_purpose"), clean("loan_purpose")))
     rows = rows.select("loan_purpose", F.col("group_re").alias("grp"), "total_loan_costs_n")
     out = exact_quantiles(rows, ["loan_purpose", "grp"], "total_loan_costs_n", [0.5],
-                          extra=[F.count(F.lit(1)).alias("n")], count_of=register)
+                          extra=[F.sum("times").alias("n")])
     return out.select("loan_purpose", "grp", "n", F.col("q0").alias("median_cost"))
 
 

@@ -1,8 +1,7 @@
 """Geographic screens: volumes by tract minority band and income quintile, the
 majority-minority tract lender screen, and county denial gaps.
 
-Register rows meet the tract dimension through a size-checked broadcast join, so
-the register is never shuffled for it. The lender screen is one aggregation by
+Register rows meet the tract dimension, which Spark broadcasts while it is small. The lender screen is one aggregation by
 (year, lender, county); county market shares and lender roll-ups are computed
 on that aggregate, not on the rows.
 """
@@ -12,7 +11,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 from lendlens.functions.derive import decided_non_business, derive_register
 from lendlens.functions.stats import suppressed_pct
 from lendlens.functions.text import clean, is_missing
-from lendlens.operators.sizing import join_dimension
 from lendlens.plans.common import with_institution
 from lendlens.plans.denials import DEFAULT_YEAR, universe
 from lendlens.sources.tracts import tract_dimension
@@ -22,7 +20,7 @@ from lendlens.functions import reference_sql as R
 def tract_rows(register: DataFrame, census_tracts: DataFrame, year: str, how: str = "inner") -> DataFrame:
     """Decision-universe rows of ``year`` joined to the tract dimension on tract11."""
     rows = universe(register, year)
-    return join_dimension(rows, tract_dimension(census_tracts), "tract11", how, count_of=census_tracts)
+    return rows.join(tract_dimension(census_tracts), "tract11", how)
 
 
 def _volume_measures():
@@ -88,7 +86,7 @@ def lender_mmt_screen_by_year(register: DataFrame, census_tracts: DataFrame, ros
     rows = (derive_register(register).where(decided_non_business())
             .withColumn("activity_year", clean("activity_year"))
             .where(F.col("activity_year").isNotNull()))
-    rows = join_dimension(rows, tract_dimension(census_tracts), "tract11", "inner", count_of=census_tracts)
+    rows = rows.join(tract_dimension(census_tracts), "tract11", "inner")
     return mmt_screen(rows, roster, min_rows)
 
 
@@ -109,6 +107,23 @@ def county_denial_gaps(register: DataFrame, year: str = DEFAULT_YEAR, min_apps:
     return out.orderBy(F.col("ratio").desc(), "county", "grp").limit(top)
 
 
+def application_flow_by_band(register: DataFrame, census_tracts: DataFrame, tract_housing: DataFrame,
+                             year: str = DEFAULT_YEAR) -> DataFrame:
+    """Applications per thousand owner-occupied housing units by tract minority band.
+
+    Tracts without applications count too, so a band that no lender serves shows 0.
+    Tracts without a known number of units are left out with their applications.
+    """
+    apps = universe(register, year).groupBy("tract11").agg(F.count(F.lit(1)).alias("_apps"))
+    housing = tract_housing.where("owner_occupied_units >= 0")
+    tracts = (tract_dimension(census_tracts).where("minority_band is not null").select("tract11", "minority_band", "band_order")
+              .join(housing, "tract11").join(apps, "tract11", "left"))
+    bands = tracts.groupBy("minority_band", "band_order").agg(
+        F.count(F.lit(1)).alias("tracts"), F.sum("owner_occupied_units").alias("owner_units"),
+        F.coalesce(F.sum("_apps"), F.lit(0)).cast("long").alias("applications"))
+    return bands.withColumn("apps_per_1000", F.when(F.col("owner_units") > 0, F.lit(1000.0) * F.col("applications") / F.col("owner_units")))
+
+
 PEER_GROUPS = ("white", "black", "hispanic")
 PEER_MEASURES = ["apps"] + [f"{k}_{g}" for g in PEER_GROUPS for k in ("a", "d")]
 
@@ -238,3 +253,12 @@ SELECT county, r.lei, coalesce(n.name, r.lei) AS institution, applications, peer
        hispanic_rate - white_rate AS hispanic_gap, peer_hispanic_rate - peer_white_rate AS peer_hispanic_gap,
        (hispanic_rate - white_rate) - (peer_hispanic_rate - peer_white_rate) AS excess_hispanic
 FROM r LEFT JOIN n ON r.lei = n.name_key"""
+
+APPLICATION_FLOW_BY_BAND_SQL = f"""
+WITH d AS ({R.DERIVED_REGISTER_SQL}),
+     a AS (SELECT tract11, count(*) AS apps FROM d WHERE {R.universe(DEFAULT_YEAR)} GROUP BY 1)
+SELECT minority_band, band_order, count(*) AS tracts, CAST(sum(owner_occupied_units) AS BIGINT) AS owner_units,
+       CAST(coalesce(sum(apps), 0) AS BIGINT) AS applications,
+       1000.0 * coalesce(sum(apps), 0) / nullif(sum(owner_occupied_units), 0) AS apps_per_1000
+FROM ({R.TRACT_DIMENSION_SQL}) t JOIN tract_housing h USING (tract11) LEFT JOIN a USING (tract11)
+WHERE minority_band IS NOT NULL AND owner_occupied_units >= 0 GROUP BY 1, 2"""

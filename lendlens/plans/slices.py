@@ -12,7 +12,6 @@ from lendlens.functions.codes import LOAN_DIMENSION_CODES
 from lendlens.functions.derive import amount_band
 from lendlens.functions.stats import suppressed_pct
 from lendlens.functions.text import clean
-from lendlens.operators.sizing import join_dimension
 from lendlens.plans.cubes import LOAN_MEASURES, loan_cube, loan_measures
 from lendlens.plans.denials import DEFAULT_YEAR, universe
 from lendlens.sources.tracts import tract_dimension
@@ -57,7 +56,7 @@ def slice_aggregate(register: DataFrame, census_tracts: DataFrame | None, by: st
     rows = universe(register, year)
     if TRACT_DIMENSIONS & {by, *filters}:
         tracts = tract_dimension(census_tracts).select("tract11", "band_order", "income_quintile_state")
-        rows = join_dimension(rows, tracts, "tract11", "left", count_of=census_tracts)
+        rows = rows.join(tracts, "tract11", "left")
     for name, value in filters.items():
         expr = dims[name].cast("string")
         rows = rows.where(expr.isNull() if value is None else (expr == F.lit(str(value))))

@@ -13,7 +13,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from lendlens.operators.regression import fit_logistic
-from lendlens.operators.sizing import join_dimension
 from lendlens.plans.denials import DEFAULT_YEAR, denial_reason_any_slot
 from lendlens.sources.appraisal import appraisal_aggregate_load, appraisal_record_load
 from lendlens.sources.tracts import tract_dimension
@@ -134,7 +133,7 @@ def _latest_weighted(stats: DataFrame, census_tracts: DataFrame, key: str, out:
     rows = frame.where((F.col("year") == F.lit(year)) & F.col("below_pct").isNotNull()
                        & (F.col("n_appraisals").isNull() | (F.col("n_appraisals") >= min_n)))
     tracts = tract_dimension(census_tracts).select(F.col("tract11").alias("geoid"), F.col(key).alias(out))
-    rows = join_dimension(rows, tracts, "geoid", "inner", count_of=census_tracts).where(F.col(out).isNotNull())
+    rows = rows.join(tracts, "geoid", "inner").where(F.col(out).isNotNull())
     w = F.coalesce(F.col("n_appraisals"), F.lit(1.0))
     return (rows.groupBy(out)
             .agg(F.countDistinct("geoid").alias("tracts"),
@@ -154,7 +153,7 @@ def undervaluation_by_income(stats: DataFrame, census_tracts: DataFrame, min_n:
 def undervaluation_trend(stats: DataFrame, census_tracts: DataFrame) -> DataFrame:
     frame = tract_appraisal_frame(stats).where(F.col("below_pct").isNotNull())
     tracts = tract_dimension(census_tracts).select(F.col("tract11").alias("geoid"), "minority_band")
-    rows = join_dimension(frame, tracts, "geoid", "inner", count_of=census_tracts).where(F.col("minority_band").isNotNull())
+    rows = frame.join(tracts, "geoid", "inner").where(F.col("minority_band").isNotNull())
     w = F.coalesce(F.col("n_appraisals"), F.lit(1.0))
     return (rows.groupBy("year", "minority_band")
             .agg(F.try_divide(F.sum(w * F.col("below_pct")), F.sum(w)).alias("below_pct")))
@@ -196,7 +195,7 @@ def collateral_denial_crosscheck(register: DataFrame, stats: DataFrame, census_t
     if joined.count() < min_tracts:
         return spark.createDataFrame([], schema)
     tracts = tract_dimension(census_tracts).select("tract11", "minority_band")
-    banded = join_dimension(joined, tracts, "tract11", "left", count_of=census_tracts)
+    banded = joined.join(tracts, "tract11", "left")
     by_band = (banded.where(F.col("minority_band").isNotNull()).groupBy("minority_band")
                .agg(F.count(F.lit(1)).alias("tracts"), F.avg("below_pct").alias("below_contract_pct"),
                     F.avg("collateral_share_pct").alias("collateral_share_pct"))
@@ -213,7 +212,7 @@ def collateral_denial_crosscheck(register: DataFrame, stats: DataFrame, census_t
 def appraisal_gap_by_band(records: DataFrame, census_tracts: DataFrame) -> DataFrame:
     rows = appraisal_record_load(records).where(F.col("below").isNotNull() & F.col("tract11").isNotNull())
     tracts = tract_dimension(census_tracts).select("tract11", "minority_band")
-    rows = join_dimension(rows, tracts, "tract11", "inner", count_of=census_tracts).where(F.col("minority_band").isNotNull())
+    rows = rows.join(tracts, "tract11", "inner").where(F.col("minority_band").isNotNull())
     return (rows.groupBy("channel", "minority_band")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.try_divide(F.lit(100.0) * F.sum(F.col("weight") * F.col("below")), F.sum("weight")).alias("below_pct")))
@@ -225,7 +224,7 @@ def appraisal_adjusted_odds(records: DataFrame, census_tracts: DataFrame, min_ro
     schema = "term string, odds_ratio double, ci_low double, ci_high double"
     rows = appraisal_record_load(records).where(F.col("below").isNotNull())
     tracts = tract_dimension(census_tracts).select("tract11", "minority_band")
-    rows = join_dimension(rows, tracts, "tract11", "left", count_of=census_tracts)
+    rows = rows.join(tracts, "tract11", "left")
     # Row count, outcome mean and the bands present, from one pass (five bands at most).
     bands = rows.groupBy("minority_band").agg(F.count(F.lit(1)).alias("n"), F.sum("below").alias("k")).collect()
     n = sum(r["n"] for r in bands)

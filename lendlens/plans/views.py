@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from lendlens.functions.codes import GROUP_ORDER, SUPPRESS_BELOW
 from lendlens.functions.stats import pct, suppressed_pct
-from lendlens.operators.sizing import join_dimension
 from lendlens.plans.cubes import LENDER_STATE_COLUMNS, LOAN_TYPES
 from lendlens.plans.cubes import LENDER_STATE_CUBE_SQL, TRACT_CUBE_SQL
 
@@ -116,7 +115,7 @@ def _search(rows: DataFrame, search: str | None, roster: DataFrame | None) -> Da
     hit = F.lower(F.col("lei")).contains(text)
     if roster is not None:
         names = roster.select("lei", F.col("name").alias("_nm"))
-        rows = join_dimension(rows, names, "lei", "left", count_of=roster)
+        rows = rows.join(names, "lei", "left")
         hit = hit | F.coalesce(F.lower(F.col("_nm")).contains(text), F.lit(False))
         return rows.where(hit).drop("_nm")
     return rows.where(hit)

@@ -8,7 +8,7 @@ analysis logic lives in ``lendlens.plans``, ``lendlens.sources`` and
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlens.plans import cubes, denials, institutions, labels, pricing, redlining, slices, valuation, views
+from lendlens.plans import cubes, denials, institutions, labels, pricing, redlining, register_quality, slices, spread_gap, valuation, views
 from lendlens.plans import notes as _notes, runner as _runner
 from lendlens.session import run_folder
 from lendlens.sources import appraisal as _appraisal, register as _register, tracts as _tracts
@@ -98,9 +98,31 @@ def pricing_exemption_by_year(spark, data_dir):
     return pricing.pricing_exemption_by_year(Tables(spark, data_dir).loan_register)
 
 
+def adjusted_rate_spread(spark, data_dir, year=DEFAULT_YEAR):
+    return spread_gap.adjusted_rate_spread(Tables(spark, data_dir).loan_register, year)
+
+
+# --------------------------------------------------------- register quality
+
+
+def register_field_profile(spark, data_dir):
+    return register_quality.register_field_profile(Tables(spark, data_dir).loan_register)
+
+
+def lender_identity_map(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return register_quality.lender_identity_map(t.loan_register, t.lender_roster, t.download_manifest)
+
+
 # ---------------------------------------------------------------- redlining
 
 
+def application_flow_by_band(spark, data_dir, year=DEFAULT_YEAR):
+    t = Tables(spark, data_dir)
+    return redlining.application_flow_by_band(t.loan_register, t.census_tracts, t.tract_housing, year)
+
+
+
 def volume_by_minority_band(spark, data_dir, year=DEFAULT_YEAR):
     t = Tables(spark, data_dir)
     return redlining.volume_by_minority_band(t.loan_register, t.census_tracts, year)

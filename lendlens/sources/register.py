@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from lendlens.functions.codes import EXEMPT_CODES
 from lendlens.functions.schema import REGISTER_FIELDS
 from lendlens.functions.text import clean, directory_year, file_stem
-from lendlens.operators.sizing import join_dimension
 from lendlens.functions import reference_sql as R
 
 ACCEPTED, BAD_FIELD_COUNT, HEADER, YEAR_MISMATCH, BLANK = (
@@ -92,7 +91,7 @@ def institutions_table(records: DataFrame, roster: DataFrame) -> DataFrame:
     per = (records.groupBy("file_lei", clean("activity_year").alias("activity_year"))
            .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.when(exempt, 1).otherwise(0)).alias("_exempt")))
     names = roster.select(F.col("lei").alias("file_lei"), F.col("name").alias("_name"), F.lit(True).alias("_on_roster"))
-    per = join_dimension(per, names, "file_lei", "left", count_of=roster)
+    per = per.join(names, "file_lei", "left")
     return per.select("file_lei", "activity_year",
                       F.when(F.col("_on_roster"), F.col("_name")).otherwise(F.lit("")).alias("name"),
                       "rows", (F.col("_exempt") / F.col("rows")).alias("pricing_exempt_share"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = [
     "loan_register", "register_lines", "lender_roster", "download_manifest",
     "census_tracts", "acs_payloads", "appraisal_stats", "appraisal_records",
-    "county_names",
+    "county_names", "tract_housing",
 ]
 
 

@@ -6,7 +6,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["loan_register", "register_lines", "lender_roster", "download_manifest", "census_tracts",
-          "acs_payloads", "appraisal_stats", "appraisal_records", "county_names"]
+          "acs_payloads", "appraisal_stats", "appraisal_records", "county_names", "tract_housing"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -1,4 +1,4 @@
-"""Exact quantiles per group against numpy on hand-built rows, on both code paths."""
+"""Exact quantiles per group against numpy on hand-built rows."""
 
 import math
 import random
@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 
 from lendlens import queries as q
-from lendlens.operators import quantiles
 from lendlens.operators.quantiles import exact_quantiles
 from lendlens.plans import pricing
 from tests.compare import assert_same_rows, duck
@@ -33,16 +32,15 @@ def _numpy(rows, nkeys, probs):
     return {k: [float(np.quantile(np.array(v), p)) for p in probs] for k, v in groups.items()}
 
 
-@pytest.mark.parametrize("max_distinct,accuracy", [(None, 100_000), (0, 100_000), (0, 50), (0, 5)])
-@pytest.mark.parametrize("keys", [["g"], ["g", "h"]])
-def test_matches_numpy(spark, keys, max_distinct, accuracy):
+@pytest.mark.parametrize("keys", [[], ["g"], ["g", "h"]])
+def test_matches_numpy(spark, keys):
     rows = _rows()
-    data = [(g, h, v) if keys == ["g", "h"] else (g, v) for g, h, v in rows]
-    schema = "g string, h string, v double" if keys == ["g", "h"] else "g string, v double"
+    data = [(*r[:len(keys)], r[2]) for r in rows]
+    schema = ", ".join([*[f"{k} string" for k in keys], "v double"])
     df = spark.createDataFrame(data, schema)
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
     got = {tuple(r[k] for k in keys): [r[f"q{i}"] for i in range(len(probs))]
-           for r in exact_quantiles(df, keys, "v", probs, accuracy=accuracy, max_distinct=max_distinct).collect()}
+           for r in exact_quantiles(df, keys, "v", probs).collect()}
     want = _numpy(data, len(keys), probs)
     assert got.keys() == want.keys()
     for k in want:
@@ -52,11 +50,10 @@ def test_matches_numpy(spark, keys, max_distinct, accuracy):
 
 def test_empty_input(spark):
     df = spark.createDataFrame([("a", None)], "g string, v double")
-    assert exact_quantiles(df, ["g"], "v", [0.5], max_distinct=0).collect() == []
+    assert exact_quantiles(df, ["g"], "v", [0.5]).collect() == []
 
 
 @pytest.mark.parametrize("name", ["rate_spread_by_group", "interest_rate_by_group", "median_loan_costs"])
-def test_pricing_bracket_path_matches_reference_sql(spark, sf_small, monkeypatch, name):
-    monkeypatch.setattr(quantiles, "MAX_DISTINCT", 0)
+def test_pricing_matches_reference_sql(spark, sf_small, name):
     sql = getattr(pricing, f"{name.upper()}_SQL")
     assert_same_rows(getattr(q, name)(spark, sf_small), duck(sf_small).sql(sql).df())
