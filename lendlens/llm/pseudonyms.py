@@ -20,10 +20,10 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]{1
 DATE = r"(?<![0-9A-Za-z.-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9A-Za-z-])"
 SOCIAL = r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])"
 ADDRESS = r"(?<![0-9A-Za-z.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9A-Za-z]|\.[0-9])"
-PHONE = r"(?<![0-9A-Za-z+.-])(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-]?[0-9]{4}(?![0-9A-Za-z-])"
+PHONE = r"(?<![0-9A-Za-z+.-])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-]?[0-9]{4}(?![0-9A-Za-z-])"
 CARD = r"(?<![0-9A-Za-z-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z-])"
-NAMED = r"""(?:token|secret|password|key) ?[=:] ?["']?"""
-SECRET = NAMED + "[A-Za-z0-9+/_-]{16,256}+"
+NAMED = r"""(?i:token|secret|password|key) ?[=:] ?["']?"""
+SECRET = NAMED + "[A-Za-z0-9+/_.-]{16,}+"
 #: The look ahead spares letters, most of any text, the patterns that begin with a digit.
 ANY = f"(?=[0-9+(])(?:{'|'.join([DATE, SOCIAL, ADDRESS, PHONE, CARD])})|{EMAIL}|{SECRET}"
 
@@ -108,7 +108,7 @@ def parsed(value: Column) -> Column:
             .when(whole(SOCIAL), F.when(part(1, 3).between(1, 899) & (part(1, 3) != 666) & (part(5, 2) > 0) & (part(8, 4) > 0), _parsed(
                 "social", _longs(part(1, 3) - F.when(part(1, 3) > 666, 2).otherwise(1), part(5, 2) - 1, part(8, 4) - 1), _longs(898, 99, 9999))))
             .when(whole(ADDRESS), F.when(F.forall(octets, lambda p: p <= 255), _parsed("address", octets, _longs(256, 256, 256, 256))))
-            .when(whole(PHONE), _parsed("phone", _longs(phone(1, 3) - 200, phone(4, 3) - 200, phone(7, 4)), _longs(800, 800, 10_000)))
+            .when(whole(PHONE), _parsed("phone", _longs(phone(1, 3), phone(4, 3), phone(7, 4)), _longs(1000, 1000, 10_000)))
             .when((luhn_sum(digits) % 10 == 0) & digits.rlike("[1-9]"), _parsed("card", body, F.transform(body, lambda _: F.lit(10).cast("long")))))
 
 
@@ -123,7 +123,7 @@ def rendered(value: Column, kind: Column, m: Column) -> Column:
     digits = F.array_join(m.cast("array<string>"), "")
     hidden = F.array_join(F.zip_with(F.split(hidden_part(value), ""), m, lambda c, x: F.char(x + _class_start(c))), "")
     in_place = F.when(kind == "phone", F.concat(
-        F.left(_digits(value), F.length(_digits(value)) - 10), (m[0] + 200).cast("string"), (m[1] + 200).cast("string"), padded(m[2], 4))).otherwise(
+        F.left(_digits(value), F.length(_digits(value)) - 10), padded(m[0], 3), padded(m[1], 3), padded(m[2], 4))).otherwise(
         F.concat(digits, F.pmod(-luhn_sum(F.concat(digits, F.lit("0"))), F.lit(10)).cast("string")))
     return (F.when(kind == "letters", F.when(F.contains(value, F.lit("@")), F.concat(hidden, F.lit("@"), F.substring_index(value, "@", -1)))
                    .otherwise(F.concat(F.regexp_extract(value, f"^{NAMED}", 0), hidden)))

@@ -110,6 +110,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonymise(frame.limit(0), "k").count() == 0
 
 
+def test_pseudonyms_cover_any_area_code_and_whole_secrets(spark):
+    # Phone numbers and secrets here are made up.
+    long = "9233A8cd" * 100
+    texts = ["+1 (017) 555-7713", "(100) 055-0000", "017-155-7713", 'TOKEN = "9233A8cd9233A8cd"', f"Secret: {long}", "key=eyJhbGciOiJub25lIn0.eyJzdWIiOiJhYmMifQ.c2lnbmVk"]
+    got = {r["doc_id"]: r for r in pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").collect()}
+    for i, old in enumerate(texts):
+        new = got[i]["text"]
+        assert got[i]["n_replaced"] == 1 and len(new) == len(old)
+        assert [c for c in new if not c.isalnum()] == [c for c in old if not c.isalnum()]
+    assert got[3]["text"].startswith('TOKEN = "') and "9233A8cd" not in got[4]["text"]
+    assert all(a != b for a, b in zip(got[5]["text"][4:].split("."), texts[5][4:].split("."), strict=True))
+
+
 def test_pseudonyms_never_collide(spark):
     # Made-up addresses and dates: all 256 of one network, and 3000 days in a row.
     first = dt.date(1990, 1, 1)
