@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from lendlens.llm.license_scan import scan_licenses
+from lendlens.llm.license_scan import HEADERS, license_texts, scan_licenses
 from lendlens.llm.page_text import extract_pages, main_text, repeated_words
 from lendlens.llm.pseudonyms import pseudonymise
 from lendlens.llm.toxicity import score_toxicity, toxic_marginals
@@ -144,6 +144,19 @@ def test_licences_are_matched_and_inherited(spark):
     assert found["d/w.py"] == found["top.py"] == found[None] == (None, None, False)
 
 
+def test_licence_files_headers_and_identifiers_are_read(spark):
+    full = dict(license_texts()[:-len(HEADERS)])
+    gnu = next(text for name, text in HEADERS if name == "GPL-2.0-or-later" and "WARRANTY" in text).split(". ")
+    files = [(name, f"Copyright (c) 2020 Some Author\n\n{text}") for name, text in full.items()]
+    files += [("GPL-2.0-or-later", "# A tool that counts words.\n#\n# " + ".\n#\n# ".join(gnu) + "\n\nimport os\n" + "print(os.name)\n" * 50),
+              ("BSD-3-Clause", f"/* Copyright 2021 Some Author\n\n{full['BSD-3-Clause']}*/\nint main(void) {{ return 0; }}\n" + "int x;\n" * 50),
+              ("MIT", "// SPDX-License-Identifier: MIT\nint x;"), ("MIT OR Apache-2.0", "/* SPDX-License-Identifier: MIT OR Apache-2.0 */"),
+              (None, "The permission to use the hall is granted by the club, and the license of the bar ends at ten. " * 30)]
+    rows = [(f"d{i}/LICENSE", text, name) for i, (name, text) in enumerate(files)] + [("d0/deep/x.py", "code", files[0][0])]
+    got = scan_licenses(spark.createDataFrame(rows, "path string, text string, wanted string")).collect()
+    assert len(got) == len(rows) and [(r["path"], r["license"]) for r in got if r["license"] != r["wanted"]] == []
+
+
 def test_urls_are_judged_by_the_list_of_their_time(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("bad.com", "spam", day(5), "add"), ("bad.com", "spam", day(6), "add"), ("bad.com", "spam", day(9), "remove"), ("x.bad.com", "ads", day(1), "add"),
