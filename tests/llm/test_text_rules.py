@@ -74,6 +74,13 @@ def test_page_text_follows_markup_and_repetition(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_layout_classes_and_open_elements_keep_the_article():
+    pages = ['<html class="no-search"><body class="right-sidebar"><main id="menu"><article class="post no-comments"><p>Kept</p></article></main></body></html>',
+             '<p class="ad">Buy<p>Kept', '<ul><li class="ad">Buy<li>Kept</ul>', '<p class="ad">Buy <b>now<div>Kept</div>',
+             '<ul><li class="ad">Buy<ul><li>more</ul></li></ul>Kept']
+    assert [extract_pages([p], 12)[0] for p in pages] == [["Kept"]] * len(pages)
+
+
 def test_repeated_words_match_brute_force():
     rng = np.random.default_rng(1)
     for length in (1, 3, 5):
