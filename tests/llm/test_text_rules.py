@@ -81,6 +81,14 @@ def test_layout_classes_and_open_elements_keep_the_article():
     assert [extract_pages([p], 12)[0] for p in pages] == [["Kept"]] * len(pages)
 
 
+def test_copies_of_a_page_keep_their_text():
+    menu, first, second = (" ".join(f"{k}{i}" for i in range(20)) for k in ("menu", "first", "second"))
+    page = lambda *parts: "".join(f"<div>{p}</div>" for p in parts)
+    assert extract_pages([page(first)] * 2, 12) == ([first] * 2, [0, 0])
+    assert extract_pages([page(menu, first)] * 2 + [page(menu, second)] * 2, 12) == ([first] * 2 + [second] * 2, [20] * 4)
+    assert extract_pages([page(first, second), page(second, first)], 12)[0] == [f"{first}\n\n{second}", f"{second}\n\n{first}"]
+
+
 def test_repeated_words_match_brute_force():
     rng = np.random.default_rng(1)
     for length in (1, 3, 5):
