@@ -5,11 +5,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlens.llm.context_mixing import score_texts
 from lendlens.llm.decontamination import hit_words, mark_passages
+from lendlens.llm.filter_audit import filter_interactions
 from lendlens.llm.near_dedup import near_duplicates
 from lendlens.llm.packing import pack_documents
 from lendlens.llm.page_text import main_text
 from lendlens.llm.pseudonyms import pseudonymise
+from lendlens.llm.ranked_search import best_documents
 from lendlens.llm.tokenizing import tokenizer_path
 from lendlens.llm.token_counts import count_tokens
 from lendlens.llm.toxicity import score_toxicity
@@ -65,3 +68,21 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = No
     cache = cache or f"{shared_dir(spark).rstrip('/')}/token-counts-{uuid.uuid4().hex}"
     counts = count_tokens(spark, read_table(spark, data_dir, "documents"), tokenizer_path(tokenizers, "byte_bpe_50k.json"), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model learnt from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    documents = read_table(spark, data_dir, "documents")
+    scores = score_texts(documents, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte")
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_interactions(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), 10)
