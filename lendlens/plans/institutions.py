@@ -209,7 +209,7 @@ FROM cells GROUP BY county HAVING sum(n) >= 500 ORDER BY hhi DESC, county ASC LI
 LENDER_GROUP_MIX_SQL = f"""
 WITH {_U_CTE}, {_NAMES_CTE},
 c AS (SELECT lei, group_re AS grp, count(*) AS n FROM u GROUP BY ALL),
-top AS (SELECT lei, sum(n) AS rows FROM c GROUP BY lei ORDER BY rows DESC, lei ASC LIMIT 25)
+top AS (SELECT lei, sum(n) AS rows FROM c WHERE lei IS NOT NULL GROUP BY lei ORDER BY rows DESC, lei ASC LIMIT 25)
 SELECT c.lei, coalesce(names.name, c.lei) AS institution, grp, CAST(n AS BIGINT) AS n, 100.0 * n / rows AS pct
 FROM c JOIN top ON c.lei = top.lei LEFT JOIN names ON names.name_key = c.lei
 UNION ALL

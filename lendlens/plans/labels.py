@@ -27,18 +27,18 @@ def code_label_decode(register: DataFrame) -> DataFrame:
 
 
 def explorer_meta(register: DataFrame, roster: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
-    """States, counties within states, and lenders offered as explorer filters."""
-    rows = register.where(year_is(year))
+    """States, counties within states, and lenders offered as explorer filters, from one scan."""
     state, county = clean("state_code"), clean("county_code")
-    states = (rows.where(~is_missing("state_code")).select(state.alias("code")).distinct()
-              .select(F.lit("state").alias("kind"), "code", F.lit(None).cast("string").alias("parent"), F.col("code").alias("name")))
-    counties = (rows.where(~is_missing("state_code") & ~is_missing("county_code"))
-                .select(county.alias("code"), state.alias("parent")).distinct()
-                .select(F.lit("county").alias("kind"), "code", "parent", F.col("code").alias("name")))
-    lenders = rows.where(F.col("lei").isNotNull()).select(F.col("lei").alias("code")).distinct()
-    lenders = with_institution(lenders, roster, key="code", out="name").select(
-        F.lit("lender").alias("kind"), "code", F.lit(None).cast("string").alias("parent"), "name")
-    return states.unionByName(counties).unionByName(lenders)
+    none = F.lit(None).cast("string")
+    offer = lambda kind, code, parent, known: F.when(known, F.struct(F.lit(kind).alias("kind"), code.alias("code"), parent.alias("parent")))
+    offers = F.array_compact(F.array(
+        offer("state", state, none, ~is_missing("state_code")),
+        offer("county", county, state, ~is_missing("state_code") & ~is_missing("county_code")),
+        offer("lender", F.col("lei"), none, F.col("lei").isNotNull())))
+    found = register.where(year_is(year)).select(F.explode(offers).alias("o")).select("o.*").distinct()
+    named = found.withColumn("lender", F.when(F.col("kind") == "lender", F.col("code")))
+    return with_institution(named, roster, key="lender", out="name").select(
+        "kind", "code", "parent", F.coalesce("name", "code").alias("name"))
 
 
 # Reference SQL (DuckDB, default year) for the explorer's filter lists.

@@ -5,7 +5,7 @@ row naming what is missing. The checks read table footers and at most one row
 per input, so they cost almost nothing at any scale.
 """
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lendlens.sources.appraisal import appraisal_aggregate_load, usable_record_columns
 from lendlens.sources.tables import Tables
@@ -14,10 +14,9 @@ from lendlens.sources.tables import Tables
 RESULT_INPUTS = {
     "volume_by_minority_band": ["loan_register", "census_tracts"],
     "volume_by_income_quintile": ["loan_register", "census_tracts"],
-    "lender_mmt_screen": ["loan_register", "census_tracts"],
+    "lender_mmt_screen": ["loan_register", "census_tracts", "lender_roster"],
     "county_denial_gaps": ["loan_register"],
     "valuation_series_used": ["appraisal_stats"],
-    "tract_appraisal_frame": ["appraisal_stats"],
     "undervaluation_by_minority_band": ["appraisal_stats", "census_tracts"],
     "undervaluation_by_income": ["appraisal_stats", "census_tracts"],
     "undervaluation_trend": ["appraisal_stats", "census_tracts"],
@@ -27,7 +26,7 @@ RESULT_INPUTS = {
     "appraisal_gap_by_band": ["appraisal_records", "census_tracts"],
     "appraisal_adjusted_odds": ["appraisal_records", "census_tracts"],
 }
-NEEDS_BELOW_SERIES = {"valuation_series_used", "tract_appraisal_frame", "undervaluation_by_minority_band",
+NEEDS_BELOW_SERIES = {"valuation_series_used", "undervaluation_by_minority_band",
                       "undervaluation_by_income", "undervaluation_trend", "county_heat_list",
                       "channel_comparison", "collateral_denial_crosscheck"}
 NEEDS_RECORD_COLUMNS = {"appraisal_gap_by_band", "appraisal_adjusted_odds"}
@@ -64,7 +63,3 @@ def missing_input_notes(tables: Tables) -> DataFrame:
                                   "below-contract flag/ratio column."))
     return spark.createDataFrame(notes, "table_name string, note string")
 
-
-def note_frame(spark: SparkSession, table_name: str, note: str) -> DataFrame:
-    return spark.createDataFrame([(table_name, note)], "table_name string, note string").select(
-        F.col("note").alias("NOTE"))

@@ -1,21 +1,21 @@
 """Run the five analysis modules for one year and write every result table.
 
-Modules run in order (denials, pricing, redlining, institutions, valuation).
-Each module's tables are written into a staging folder that is renamed into
-place only when the whole module succeeded, so a failing module writes nothing
-and the others still run. The register columns the modules read are cached once
-(memory, spilling to disk) so the ~30 tables share one scan of the input.
+Modules run in order (denials, pricing, redlining, institutions, valuation), and one
+that fails doesn't stop the others. The columns that they read of the year's records
+are cached once (memory, spilling to disk), so the ~30 tables share one scan of the
+input.
 """
 
 import traceback
-import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from lendlens.functions.derive import year_is
 from lendlens.plans import denials, institutions, pricing, redlining, valuation
 from lendlens.plans.notes import missing_input_notes
+from lendlens.sources.publish import new_run, publish
 from lendlens.sources.tables import Tables
 
 MODULE_ORDER = ["denials", "pricing", "redlining", "institutions", "valuation"]
@@ -31,8 +31,10 @@ REGISTER_COLUMNS = [
 ]
 
 
-def module_tables(t: Tables, register: DataFrame, year: str) -> dict[str, dict[str, Callable[[], DataFrame]]]:
-    tracts, roster = (lambda: t.census_tracts), (lambda: t.lender_roster)
+def module_tables(t: Tables, register: DataFrame, all_years: DataFrame, year: str) -> dict[str, dict[str, Callable[[], DataFrame]]]:
+    """The builders of every result; ``register`` has the records of ``year``. Without a roster, lenders go by their key."""
+    tracts = lambda: t.census_tracts
+    roster = lambda: t.lender_roster if t.exists("lender_roster") else t.spark.createDataFrame([], "lei string, name string")
     stats, records = (lambda: t.appraisal_stats), (lambda: t.appraisal_records)
     return {
         "denials": {
@@ -49,7 +51,7 @@ def module_tables(t: Tables, register: DataFrame, year: str) -> dict[str, dict[s
             "interest_rate_by_group": lambda: pricing.interest_rate_by_group(register, year),
             "median_loan_costs": lambda: pricing.median_loan_costs(register, year),
             "high_cost_by_group": lambda: pricing.high_cost_by_group(register, year),
-            "pricing_exemption_by_year": lambda: pricing.pricing_exemption_by_year(register),
+            "pricing_exemption_by_year": lambda: pricing.pricing_exemption_by_year(all_years),
         },
         "redlining": {
             "volume_by_minority_band": lambda: redlining.volume_by_minority_band(register, tracts(), year),
@@ -84,26 +86,26 @@ def sheet_name(module: str, table: str) -> str:
     return f"{module[:10]}_{table}"[:31]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def analysis_run(tables: Tables, out_dir: str, year: str = "2025", progress: Callable[[str], None] | None = None) -> DataFrame:
+    """Run every module for one year, publish the tables in ``out_dir`` and return the contents table.
 
-
-def analysis_run(tables: Tables, out_dir: str, year: str = "2025") -> DataFrame:
-    """Run every module, write its tables under ``out_dir/<module>/<table>`` and
-    return the contents table (module, table_name, sheet, rows)."""
+    Each table is written once, into the folder of this run, which readers see as a whole
+    when all modules are done (``lendlens.sources.publish``). A module that fails has no
+    tables and one row of nulls in the contents; if the run itself breaks off, readers
+    keep the run before. ``progress`` is called with a module's name when its tables are
+    written.
+    """
     spark = tables.spark
-    out_dir = out_dir.rstrip("/")
+    run = new_run(out_dir)
     if tables.exists("loan_register"):
-        register = tables.loan_register.select(*REGISTER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        register = tables.loan_register.select(*REGISTER_COLUMNS)
     else:
         register = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in REGISTER_COLUMNS))
+    of_year = register.where(year_is(year)).persist(StorageLevel.MEMORY_AND_DISK)
     notes = {r["table_name"]: r["note"] for r in missing_input_notes(tables).collect()}
     contents = []
     try:
-        for module, builders in module_tables(tables, register, year).items():
-            staging = f"{out_dir}/_staging_{module}_{uuid.uuid4().hex}"
+        for module, builders in module_tables(tables, of_year, register, year).items():
             written = []
             try:
                 for table, build in builders.items():
@@ -111,21 +113,18 @@ def analysis_run(tables: Tables, out_dir: str, year: str = "2025") -> DataFrame:
                         df = spark.createDataFrame([(table, notes[table])], "table_name string, note string")
                     else:
                         df = build()
-                    path = f"{staging}/{table}"
-                    df.write.mode("overwrite").parquet(path)
-                    written.append((table, spark.read.parquet(path).count()))
-                for table, _ in written:
-                    spark.read.parquet(f"{staging}/{table}").write.mode("overwrite").parquet(f"{out_dir}/{module}/{table}")
-                contents += [(module, table, sheet_name(module, table), rows) for table, rows in written]
+                    path = f"{run}/{module}/{table}"
+                    df.write.parquet(path)
+                    written.append((module, table, sheet_name(module, table), spark.read.parquet(path).count(), year))
+                contents += written
             except Exception:
                 traceback.print_exc()
-                contents.append((module, None, None, None))
-            finally:
-                fs, folder = _fs(spark, staging)
-                fs.delete(folder, True)
+                contents.append((module, None, None, None, year))
+            if progress:
+                progress(module)
     finally:
-        register.unpersist()
-    result = spark.createDataFrame(contents, "module string, table_name string, sheet string, rows bigint")
-    result.write.mode("overwrite").parquet(f"{out_dir}/_contents")
-    return spark.read.parquet(f"{out_dir}/_contents")
-
+        of_year.unpersist()
+    (spark.createDataFrame(contents, "module string, table_name string, sheet string, rows bigint, activity_year string")
+     .coalesce(1).write.parquet(f"{run}/_contents"))
+    publish(spark, out_dir, run)
+    return spark.read.parquet(f"{run}/_contents").drop("activity_year")

@@ -8,8 +8,8 @@ analysis logic lives in ``lendlens.plans``, ``lendlens.sources`` and
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlens.plans import cubes, denials, institutions, labels, pricing, redlining, register_quality, slices, spread_gap, valuation, views
-from lendlens.plans import notes as _notes, runner as _runner
+from lendlens.plans import cubes, denials, explorer, file_review, institutions, labels, pricing, redlining, register_quality, slices, spread_gap, valuation, views
+from lendlens.plans import notes as _notes, refresh as _refresh, runner as _runner
 from lendlens.session import run_folder
 from lendlens.sources import appraisal as _appraisal, register as _register, tracts as _tracts
 from lendlens.sources.tables import Tables
@@ -392,3 +392,19 @@ def tract_cube_stream(spark, data_dir, out_dir=None, max_files_per_trigger=None)
     base = out_dir or run_folder(spark, "tract_cube_stream")
     return run_tract_cube_stream(spark, table_path(data_dir, "loan_register"), f"{base}/cube",
                                  f"{base}/checkpoint", max_files_per_trigger)
+
+
+def year_refresh(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR, place: str | None = None) -> DataFrame:
+    """Load all landed tables, analyse one year and publish the results; list every table written."""
+    return _refresh.year_refresh(Tables(spark, data_dir), place or run_folder(spark, "refresh"), year)
+
+
+def explorer_build(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR, target: str | None = None) -> DataFrame:
+    """Write the explorer's cubes and list every value of its dimensions with a label."""
+    t = Tables(spark, data_dir)
+    names = t.county_names if t.exists("county_names") else spark.createDataFrame([], "county_fips string, county_name string")
+    return explorer.explorer_build(t.loan_register, t.census_tracts, t.lender_roster, names, target or run_folder(spark, "explorer"), year)
+
+
+def denied_with_approved_comparator(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
+    return file_review.denied_with_approved_comparator(Tables(spark, data_dir).loan_register, year)

@@ -22,14 +22,15 @@ def _integer_part(x):
     return F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x)).try_cast("int")
 
 
-def appraisal_aggregate_load(stats: DataFrame) -> DataFrame:
+def appraisal_aggregate_load(stats: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """The typed rows that valuation uses; ``keep`` names further columns to carry along."""
     t = {c: F.coalesce(clean(c), F.lit("")) for c in AGGREGATE_TEXT}
     typed = stats.select(
         F.when(F.lower(t["source_file"]).startswith("fha"), F.lit("fha")).otherwise(F.lit("enterprise")).alias("channel"),
         t["geolevel"].alias("geolevel"), t["geoid"].alias("geoid"), t["series"].alias("series"),
         t["purpose"].alias("purpose"), t["characteristic"].alias("group_name"), t["category"].alias("group_value"),
         _integer_part(parse_number("year")).alias("year"), t["quarter"].alias("quarter"),
-        parse_number("value").alias("value"),
+        parse_number("value").alias("value"), *keep,
     )
     return typed.where(F.col("year").isNotNull() & F.col("value").isNotNull()
                        & F.col("series").rlike(KEEP_SERIES)
@@ -80,19 +81,21 @@ def usable_record_columns(columns: list[str]) -> bool:
     return found["tract"] is not None and (found["flag"] is not None or found["ratio"] is not None)
 
 
-def appraisal_record_load(records: DataFrame) -> DataFrame:
+def appraisal_record_load(records: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Appraisal rows with channel, year, purpose, tract key, below flag and weight.
 
     Columns are located by name (``record_columns``). The flag scale is decided
     per channel from its largest flag value (a two-row aggregate), so no window
-    ever spans a whole channel.
+    ever spans a whole channel. ``keep`` names further columns to carry along.
     """
     cols = record_columns(records.columns)
 
     def col_or_null(concept):
         return F.col(cols[concept]) if cols[concept] else F.lit(None).cast("string")
 
-    records = records.select(*[col_or_null(k).alias(k) for k in RECORD_COLUMN_PATTERNS])
+    carried = [f"kept {c}" for c in keep]
+    records = records.select(*[col_or_null(k).alias(k) for k in RECORD_COLUMN_PATTERNS],
+                             *[F.col(c).alias(k) for c, k in zip(keep, carried, strict=True)])
     records = records.withColumnsRenamed({"year": "appraisal_year", "tract": "census_tract",
                                           "flag": "appraisal_below_contract_flag",
                                           "ratio": "appraisal_contract_ratio"})
@@ -104,7 +107,7 @@ def appraisal_record_load(records: DataFrame) -> DataFrame:
         repaired_tract().alias("tract11"),
         parse_number("appraisal_below_contract_flag").alias("_flag"),
         parse_number("appraisal_contract_ratio").alias("_ratio"),
-        F.coalesce(parse_number("weight"), F.lit(1.0)).alias("weight"),
+        F.coalesce(parse_number("weight"), F.lit(1.0)).alias("weight"), *[F.col(f"`{k}`").alias(k) for k in carried],
     )
     scale = {r["channel"]: r["m"] for r in base.groupBy("channel").agg(F.max("_flag").alias("m")).collect()}
     over_one = [ch for ch, m in scale.items() if m is not None and m > 1]
@@ -113,7 +116,7 @@ def appraisal_record_load(records: DataFrame) -> DataFrame:
     below = (F.when(F.col("_flag").isNotNull(), flag_below)
              .when(F.col("_ratio").isNotNull(), F.col("_ratio") < 1.0))
     return base.select("channel", "year", "purpose", "tract11",
-                       below.cast("int").alias("below"), "weight")
+                       below.cast("int").alias("below"), "weight", *[F.col(f"`{k}`").alias(c) for c, k in zip(keep, carried, strict=True)])
 
 
 # Reference SQL (DuckDB) stating what the appraisal loads above return.

@@ -33,12 +33,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one data folder: ``Tables(spark, dir).loan_register``."""
+    """Lazy access to the tables of one data folder: ``Tables(spark, dir).loan_register``.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``given`` holds tables that are not read from the folder, by name.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._given = given or {}
+        self._cache: dict[str, DataFrame] = dict(self._given)
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -46,7 +50,7 @@ class Tables:
         return self._cache[name]
 
     def exists(self, name: str) -> bool:
-        return table_exists(self.spark, self.data_dir, name)
+        return name in self._given or table_exists(self.spark, self.data_dir, name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:

@@ -6,13 +6,11 @@ import os
 import pytest
 
 from lendlens.plans.cubes import write_cube
-from lendlens.sources.appraisal import appraisal_aggregate_load, appraisal_record_load
 from lendlens.sources.landed import (
+    landed_files_load,
     list_files,
-    aggregate_columns,
     plain_name,
-    read_aggregate_csv,
-    read_record_csv,
+    read_csv_files,
     read_roster_json,
     read_tract_csv,
 )
@@ -28,9 +26,7 @@ def _write(folder, name, text):
 
 
 def test_header_rules():
-    assert plain_name("\ufeffGeo Level ") == "geo_level"
-    assert aggregate_columns(["Census Tract", "Metric", "YR", "Estimate", "geoid", "x"]) == {
-        "geoid": "geoid", "series": "Metric", "year": "YR", "value": "Estimate"}
+    assert plain_name("\ufeffGeo - Level ") == "geo_level"
 
 
 def test_roster_json(spark, scratch):
@@ -51,52 +47,44 @@ def test_tract_csv_keeps_leading_zeros(spark, scratch):
     assert rows["01001020200"]["minority_pct"] is None
 
 
-def test_aggregate_files_by_alias(spark, scratch):
-    folder = os.path.join(scratch, "uad")
-    os.makedirs(folder)
-    _write(folder, "fha_tract.csv",
-           "﻿GEOID,Geo Level,Series Name,Purpose,Characteristic,Category,Year,Quarter,Value\n"
-           "01001020100,Tract,Share Below Contract, Purchase ,No Characteristic,,2023,4,0.12\n"
-           "01001020100,Tract,Share Below Contract,Refinance,No Characteristic,,2023,4,0.5\n")
-    _write(folder, "ent_tract.csv",
-           "fips,geography level,metric,characteristic 1,category 1,yr,estimate\n"
-           "01001020100,Tract,Appraisal Count,Total,,2023.0,40\n"
-           "01001020100,Tract,Appraisal Count,Borrower Race,Black,2023,N/A\n")
-    _write(folder, "notes.csv", "geoid,series,year\n01001,x,2023\n")
-    paths = list_files(spark, os.path.join(folder, "*.csv"))
-    assert [os.path.basename(p) for p in paths] == ["ent_tract.csv", "fha_tract.csv", "notes.csv"]
+def test_tract_csv_by_column_name(spark, scratch):
+    path = _write(scratch, "tracts.csv",
+                  "\ufeffMEDIAN_INCOME,MINORITY PCT,TOTAL-POP,COUNTY_FIPS,STATE_FIPS, Tract11 \n51000,35.5,1200,01001,01,01001020100\n")
+    assert tuple(read_tract_csv(spark, path).first()) == ("01001020100", "01", "01001", 1200.0, 35.5, 51000.0)
+
+
+def test_values_arrive_unchanged(spark, scratch):
+    values = ['say ""hi""', "a,b", "two\nlines", "two\r\nlines", " spaced ", "héllo 漢字 🙂", "back\\slash", "", "'"]
+    _write(scratch, "one file.csv", "Some Value,x\n" + "".join(f'"{v}",{i}\n' for i, v in enumerate(values)))
+    _write(scratch, "fha_50%+.csv", '\ufeff"X","EXTRA"\r\n"7",\r\n')
+    found = read_csv_files(spark, list_files(spark, os.path.join(scratch, "*.csv")))
+    assert set(found.columns) == {"source_file", "some_value", "x", "extra"}
+    rows = {(r["source_file"], r["x"]): r for r in found.collect()}
+    assert [rows["one file.csv", str(i)]["some_value"] for i in range(len(values))] == [v.replace('""', '"') for v in values]
+    assert rows["fha_50%+.csv", "7"]["some_value"] is None and rows["fha_50%+.csv", "7"]["extra"] is None
+    assert read_csv_files(spark, [], ["a"]).count() == 0
+
+
+def test_load_reports_every_file(spark, scratch):
+    tracts = _write(scratch, "tracts.csv", "tract11,state_fips,county_fips,total_pop,minority_pct,median_income\n01001020100,01,01001,1,5,\n")
+    roster = _write(scratch, "roster.json", json.dumps([{"lei": "A", "name": "Bank, \"A\"\nnorth"}]))
+    os.makedirs(os.path.join(scratch, "stats"))
+    os.makedirs(os.path.join(scratch, "records"))
+    _write(scratch, "stats/ent.csv", "geolevel,geoid,series,purpose,characteristic,category,year,quarter,value\n"
+                                     "Tract,01001020100,Appraisal Count,Purchase,No Characteristic,,2023,,40\n"
+                                     "Tract,01001020100,Appraisal Count,Purchase,No Characteristic,,2023,,N/A\n")
+    _write(scratch, "stats/fha.csv", "VALUE,YEAR,SERIES,GEOID\n0.5,2023.0,Share below contract,01001020100\n")
+    _write(scratch, "records/ent_1.csv", "census_tract,appraisal_below_contract_flag\n1001020100.0,1\n")
+    load = lambda: landed_files_load(spark, tracts, roster, f"{scratch}/stats/*.csv", f"{scratch}/records/*.csv", f"{scratch}/out")
+    want = {("census_tracts", None, 1, 1, 0), ("lender_roster", None, 1, 1, 0), ("appraisal_stats", "ent.csv", 2, 1, 1),
+            ("appraisal_stats", "fha.csv", 1, 1, 0), ("appraisal_records", "ent_1.csv", 1, 1, 0)}
+    assert {tuple(r) for r in load().collect()} == want
+    assert {tuple(r) for r in load().collect()} == want  # replaced, not added to
+    assert spark.read.parquet(f"{scratch}/out/lender_roster").first()["name"] == 'Bank, "A"\nnorth'
+    assert {(r["channel"], r["value"]) for r in spark.read.parquet(f"{scratch}/out/appraisal_aggregates").collect()} == {("enterprise", 40.0), ("fha", 0.5)}
+    _write(scratch, "stats/notes.csv", "geoid,series,year\n01001,x,2023\n")
     with pytest.raises(ValueError, match="notes.csv has no column for value"):
-        read_aggregate_csv(spark, paths)
-    raw = read_aggregate_csv(spark, paths[:2])
-    assert raw.columns == ["source_file", "geolevel", "geoid", "series", "purpose", "characteristic",
-                           "category", "year", "quarter", "value"]
-    assert raw.count() == 4
-    ent = [r for r in raw.collect() if r["source_file"] == "ent_tract.csv"]
-    assert {r["purpose"] for r in ent} == {""} and {r["quarter"] for r in ent} == {""}
-    loaded = sorted((r["channel"], r["series"], r["purpose"], r["year"], r["value"])
-                    for r in appraisal_aggregate_load(raw).collect())
-    assert loaded == [("enterprise", "Appraisal Count", "", 2023, 40.0),
-                      ("fha", "Share Below Contract", "Purchase", 2023, 0.12)]
-    assert read_aggregate_csv(spark, []) is None
-
-
-def test_record_files_keep_every_column(spark, scratch):
-    first = _write(scratch, "ent_puf.csv",
-                   "Census Tract,Appraisal Year,Purpose,Appraisal Below Contract Flag,Weight\n"
-                   "1001020100.0,2023,Purchase,1,2.5\n"
-                   " 01001020200 ,2023,Purchase,0,NA\n")
-    second = _write(scratch, "fha_puf.csv",
-                    "weight,appraisal_contract_ratio,census_tract,extra\n"
-                    "1.0,0.97,01001020100,z\n")
-    df = read_record_csv(spark, [first, second])
-    assert df.columns == ["source_file", "census_tract", "appraisal_year", "purpose",
-                          "appraisal_below_contract_flag", "weight", "appraisal_contract_ratio", "extra"]
-    rows = sorted(tuple(r) for r in df.collect())
-    assert rows == [("ent_puf.csv", "01001020200", "2023", "Purchase", "0", "NA", "", ""),
-                    ("ent_puf.csv", "1001020100.0", "2023", "Purchase", "1", "2.5", "", ""),
-                    ("fha_puf.csv", "01001020100", "", "", "", "1.0", "0.97", "z")]
-    loaded = {(r["channel"], r["tract11"]) for r in appraisal_record_load(df).collect()}
-    assert ("enterprise", "01001020100") in loaded and ("enterprise", "01001020200") in loaded
+        load()
 
 
 def test_write_cube_formats(spark, scratch):

@@ -9,6 +9,7 @@ from lendlens.plans import runner
 from lendlens.plans.labels import code_label_decode
 from lendlens.plans.notes import missing_input_notes
 from lendlens.plans.slices import slice_aggregate
+from lendlens.sources.publish import published_contents, published_tables
 from lendlens.sources.tables import Tables
 
 
@@ -17,17 +18,19 @@ def test_analysis_run_writes_every_table(spark, sf_tiny, scratch):
     modules = {r.module for r in contents}
     assert modules == set(runner.MODULE_ORDER)
     assert all(r.table_name is not None for r in contents)
-    assert len(contents) == sum(len(v) for v in runner.module_tables(Tables(spark, sf_tiny), None, "2025").values())
+    assert len(contents) == sum(len(v) for v in runner.module_tables(Tables(spark, sf_tiny), None, None, "2025").values())
+    tables = published_tables(spark, os.path.join(scratch, "run"))
+    assert set(tables) == {r.table_name for r in contents}
     for r in contents:
         assert r.sheet == f"{r.module[:10]}_{r.table_name}"[:31]
-        assert spark.read.parquet(os.path.join(scratch, "run", r.module, r.table_name)).count() == r.rows
+        assert tables[r.table_name].count() == r.rows
 
 
 def test_failing_module_is_isolated(spark, sf_tiny, scratch, monkeypatch):
     real = runner.module_tables
 
-    def broken(t, register, year):
-        tables = real(t, register, year)
+    def broken(t, register, all_years, year):
+        tables = real(t, register, all_years, year)
 
         def boom():
             raise RuntimeError("made-up failure for the test")
@@ -40,7 +43,7 @@ def test_failing_module_is_isolated(spark, sf_tiny, scratch, monkeypatch):
     contents = runner.analysis_run(Tables(spark, sf_tiny), out).collect()
     pricing = [r for r in contents if r.module == "pricing"]
     assert len(pricing) == 1 and pricing[0].table_name is None and pricing[0].rows is None
-    assert not os.path.exists(os.path.join(out, "pricing"))
+    assert set(published_tables(spark, out)) == {r.table_name for r in contents if r.table_name}
     assert {r.module for r in contents if r.table_name} == {"denials", "redlining", "institutions", "valuation"}
 
 
@@ -129,9 +132,33 @@ def test_second_run_replaces_tables_and_survives_missing_inputs(spark, sf_tiny,
         shutil.copy(os.path.join(sf_tiny, f"{name}.parquet"), folder)
     out = os.path.join(scratch, "out")
     runner.analysis_run(Tables(spark, folder), out)
-    assert spark.read.parquet(f"{out}/denials/denial_by_sex").count() <= 1
+    assert published_tables(spark, out)["denial_by_sex"].count() <= 1
     shutil.copy(os.path.join(sf_tiny, "loan_register.parquet"), folder)
     shutil.copy(os.path.join(sf_tiny, "lender_roster.parquet"), folder)
     contents = {r["table_name"]: r["rows"] for r in runner.analysis_run(Tables(spark, folder), out).collect()}
-    assert spark.read.parquet(f"{out}/denials/denial_by_sex").count() == contents["denial_by_sex"] > 1
-    assert not [f for f in os.listdir(out) if f.startswith("_staging")]
+    assert published_tables(spark, out)["denial_by_sex"].count() == contents["denial_by_sex"] > 1
+
+
+def test_readers_keep_the_last_finished_run(spark, sf_tiny, scratch, monkeypatch):
+    class Stopped(BaseException):
+        """Ends a run from outside, as a lost driver would."""
+
+    def stop(module):
+        if module == "pricing":
+            raise Stopped
+
+    tables = lambda t, register, all_years, year: {
+        "denials": {"a": lambda: spark.range(int(year))}, "pricing": {"b": lambda: spark.range(2), "top_lenders": lambda: spark.range(3)}}
+    monkeypatch.setattr(runner, "module_tables", tables)
+    out = os.path.join(scratch, "out")
+    assert published_tables(spark, out) == {} and published_contents(spark, out) is None
+    runner.analysis_run(Tables(spark, sf_tiny), out, "2024")
+    before = published_tables(spark, out)
+    with pytest.raises(Stopped):
+        runner.analysis_run(Tables(spark, sf_tiny), out, "2025", stop)
+    kept = published_contents(spark, out)
+    assert {r["activity_year"] for r in kept.collect()} == {"2024"}
+    assert set(published_tables(spark, out)) == set(before)
+    runner.analysis_run(Tables(spark, sf_tiny), out, "2025")
+    assert {r["activity_year"] for r in published_contents(spark, out).collect()} == {"2025"}
+    assert before["top_lenders"].count() == {r["table_name"]: r["rows"] for r in kept.collect()}["top_lenders"]
