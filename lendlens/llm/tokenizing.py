@@ -9,7 +9,8 @@ import numpy as np
 
 #: Unicode white space, as tokenizer patterns understand it.
 SPACE = r"\t-\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
-LATIN = "0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+#: Latin letters but the dotted capital I, whose lower case ends in a mark that joins what follows.
+LATIN = "0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f"
 #: White space and the word after it. ASCII punctuation after a Latin word opens the next piece.
 PIECE = re.compile(f"[{SPACE}]*[{LATIN}]+(?=[!-/:-@[-`{{-~])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 COARSE_PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")

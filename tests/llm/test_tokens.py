@@ -28,6 +28,15 @@ def test_pieces_encode_like_whole_texts(name):
     assert own.counts(texts) == [len(w) for w in wanted]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_letter_before_punctuation(name):
+    path = tokenizer_path(None, name)
+    with open(path, encoding="utf-8") as f:
+        own = encoder(f.read())
+    texts = [f"{before}{chr(c)}{after}" for c in range(0x21, 0x250) for before in ("", "a", " ") for after in (".", "'s", "-a")]
+    assert [x.tolist() for x in own.ids(texts)] == [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+
+
 def test_counts_come_from_the_cache(spark, scratch):
     path = tokenizer_path(None, "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
