@@ -59,12 +59,31 @@ ARTICLE = ("<html><head><title>T</title><style>p{}</style></head><body><nav><a>M
            "</article><footer>Foot</footer></body></html>")
 
 
+def test_class_names_within_and_beside_an_article():
+    inside = ['<p class="search">', '<p id="share-price">', '<section class="related-work">', '<p class="menu">']
+    beside = ['<div class="user-reviews">', '<div id="disqus_thread">', '<div class="box ad">', '<p class="advert">']
+    page = lambda tag: f"<article><p>One.</p>{tag}Two.</{tag[1:].split()[0]}></article>"
+    assert extract_pages([page(t) for t in inside], 12)[0] == ["One.\n\nTwo."] * len(inside)
+    assert extract_pages([page(t) for t in beside], 12)[0] == ["One."] * len(beside)
+    assert extract_pages(['<div class="site-header">Top</div><div>Text</div>'], 12)[0] == ["Text"]
+
+
+def test_a_host_loses_its_menu_however_it_is_dealt(spark):
+    menu = " ".join(f"menu{i}" for i in range(15))
+    rows = [(i, "http://a.example/x", f"<div>{menu}</div><div>{i} is the number of this page</div>") for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    want = {i: f"{i} is the number of this page" for i in range(40)}
+    for parts, most in ((1, 10**6), (12, 10**6), (12, 1500)):
+        found = main_text(pages.repartition(parts), most_chars=most)
+        assert {r["page_id"]: r["text"] for r in found.collect()} == want
+
+
 def test_page_text_follows_markup_and_repetition(spark):
     menu = " ".join(f"link{i}" for i in range(20))
     plain = [f"<div>{menu}</div><div>own{i} text{i}: &eacute;{i}</div><div>{menu}</div>" for i in range(4)]
     pages = [(1, "http://a.com/1", ARTICLE), (2, "http://a.com/2", ARTICLE), (3, None, None), (4, "x", ""), (5, "http://a.com/5", "<p>1 < 2 <!-- no")]
     pages += [(10 + i, f"http://B.com/{i}", p) for i, p in enumerate(plain)]
-    got = {r["page_id"]: r for r in main_text(spark.createDataFrame([(*p, 0) for p in pages], "page_id long, url string, html string, host int"), partitions=1).collect()}
+    got = {r["page_id"]: r for r in main_text(spark.createDataFrame([(*p, 0) for p in pages], "page_id long, url string, html string, host int")).collect()}
     assert len(got) == len(pages)
     assert got[1]["text"] == got[2]["text"] == "Big & bold\n\nOne two three four\n\nFive" and got[1]["n_chars"] == len(got[1]["text"])
     assert got[3]["text"] == got[4]["text"] == "" and got[5]["text"] == "1 < 2"
