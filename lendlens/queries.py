@@ -8,7 +8,7 @@ analysis logic lives in ``lendlens.plans``, ``lendlens.sources`` and
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlens.plans import cubes, denials, explorer, file_review, institutions, labels, pricing, redlining, register_quality, slices, spread_gap, valuation, views
+from lendlens.plans import cube_store, cubes, denials, explorer, file_review, institutions, labels, pricing, redlining, register_quality, slices, spread_gap, valuation, views
 from lendlens.plans import notes as _notes, refresh as _refresh, runner as _runner
 from lendlens.session import run_folder
 from lendlens.sources import appraisal as _appraisal, register as _register, tracts as _tracts
@@ -408,3 +408,11 @@ def explorer_build(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR,
 
 def denied_with_approved_comparator(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
     return file_review.denied_with_approved_comparator(Tables(spark, data_dir).loan_register, year)
+
+
+def cube_year_replace(spark: SparkSession, data_dir: str, year: str = "2024", place: str | None = None) -> DataFrame:
+    """Store the cubes of all years, load one year anew from its landed lines, and return the loan cube of all years."""
+    t, place = Tables(spark, data_dir), place or run_folder(spark, "cubes")
+    cube_store.store_all_years(t.loan_register, t.census_tracts, place)
+    cube_store.replace_year(t.register_lines, t.census_tracts, year, place)
+    return cube_store.stored_loan_cube(t.loan_register, place)
