@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from lendlens.functions.codes import HIGH_PRICED_SPREAD
 from lendlens.functions.derive import derive_register, originated_first_lien, plausible_rate
-from lendlens.functions.text import clean, is_missing
+from lendlens.functions.text import clean, is_missing, parse_number
 from lendlens.functions import reference_sql as R
 from lendlens.operators.quantiles import exact_quantiles
 
@@ -45,7 +45,8 @@ def interest_rate_by_group(register: DataFrame, year: str = DEFAULT_YEAR) -> Dat
 def median_loan_costs(register: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
     rows = originated(register, year).withColumn(
         "loan_purpose", F.when(~is_missing("loan_purpose"), clean("loan_purpose")))
-    rows = rows.select("loan_purpose", F.col("group_re").alias("grp"), "total_loan_costs_n")
+    # Costs can be 1,111 dollars, which elsewhere stands for an exempt value.
+    rows = rows.select("loan_purpose", F.col("group_re").alias("grp"), parse_number("total_loan_costs").alias("total_loan_costs_n"))
     out = exact_quantiles(rows, ["loan_purpose", "grp"], "total_loan_costs_n", [0.5],
                           extra=[F.sum("times").alias("n")])
     return out.select("loan_purpose", "grp", "n", F.col("q0").alias("median_cost"))
@@ -89,8 +90,8 @@ INTEREST_RATE_BY_GROUP_SQL = _stats_sql("interest_rate_n", "AND interest_rate_n
 MEDIAN_LOAN_COSTS_SQL = f"""
 WITH {_ORIGINATED_CTE}
 SELECT CASE WHEN {R.missing('loan_purpose')} THEN NULL ELSE {R.clean('loan_purpose')} END AS loan_purpose,
-       group_re AS grp, CAST(count(*) AS BIGINT) AS n, quantile_cont(total_loan_costs_n, 0.5) AS median_cost
-FROM p WHERE total_loan_costs_n IS NOT NULL GROUP BY 1, 2"""
+       group_re AS grp, CAST(count(*) AS BIGINT) AS n, quantile_cont({R.number('total_loan_costs')}, 0.5) AS median_cost
+FROM p WHERE {R.number('total_loan_costs')} IS NOT NULL GROUP BY 1, 2"""
 
 HIGH_COST_BY_GROUP_SQL = f"""
 WITH {_ORIGINATED_CTE}
