@@ -8,10 +8,10 @@ analysis logic lives in ``lendlens.plans``, ``lendlens.sources`` and
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlens.plans import cube_store, cubes, denials, explorer, file_review, institutions, labels, pricing, redlining, register_quality, slices, spread_gap, valuation, views
+from lendlens.plans import cube_store, cubes, denials, explorer, file_review, gap_search, institutions, labels, pricing, redlining, register_quality, slices, spread_gap, tract_years, valuation, views
 from lendlens.plans import notes as _notes, refresh as _refresh, runner as _runner
 from lendlens.session import run_folder
-from lendlens.sources import appraisal as _appraisal, register as _register, tracts as _tracts
+from lendlens.sources import appraisal as _appraisal, register as _register, tract_refresh as _tract_refresh, tracts as _tracts
 from lendlens.sources.tables import Tables
 
 DEFAULT_YEAR = "2025"
@@ -416,3 +416,29 @@ def cube_year_replace(spark: SparkSession, data_dir: str, year: str = "2024", pl
     cube_store.store_all_years(t.loan_register, t.census_tracts, place)
     cube_store.replace_year(t.register_lines, t.census_tracts, year, place)
     return cube_store.stored_loan_cube(t.loan_register, place)
+
+
+def tract_refresh_by_state(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Refresh the tract table from landed survey responses and report on every state."""
+    t = Tables(spark, data_dir)
+    return _tract_refresh.tract_refresh_by_state(t.acs_payloads, t.census_tracts, target or run_folder(spark, "tracts"))
+
+
+def tract_year_panel(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write and return the research panel of tracts and years."""
+    t = Tables(spark, data_dir)
+    return tract_years.tract_year_panel(t.loan_register, t.census_tracts, t.tract_housing, t.appraisal_stats, target or run_folder(spark, "panel"))
+
+
+def lender_tract_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return tract_years.lender_tract_withdrawal(t.loan_register, t.census_tracts)
+
+
+def denial_gap_scan(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return gap_search.denial_gap_scan(t.loan_register, t.census_tracts, year)
+
+
+def denial_gap_decomposition(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
+    return gap_search.denial_gap_decomposition(Tables(spark, data_dir).loan_register, year)

@@ -28,10 +28,15 @@ def _markers(spark: SparkSession, place: str) -> list[str]:
     return sorted(f.getPath().getName() for f in files.listStatus(folder)) if files.exists(folder) else []
 
 
+def runs_published(spark: SparkSession, place: str) -> int:
+    """How many runs have been published so far."""
+    newest = _markers(spark, place)[-1:]
+    return int(newest[0].split("-")[0]) if newest else 0
+
+
 def publish(spark: SparkSession, place: str, run: str) -> None:
     """Make ``run``, a folder from ``new_run`` with a ``_contents`` table, the one that readers see."""
-    newest = _markers(spark, place)[-1:]
-    number = int(newest[0].split("-")[0]) + 1 if newest else 1
+    number = runs_published(spark, place) + 1
     files, marker = _path(spark, f"{place.rstrip('/')}/published/{number:012d}-{run.rsplit('/', 1)[1]}")
     if not files.createNewFile(marker):
         raise RuntimeError(f"{run} is published already")

@@ -20,12 +20,15 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """True when the file system that Spark reads has ``path``, a file or a folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
     """True when the table's files are present in the file system that Spark reads."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return folder_exists(spark, table_path(data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ in-state income quintile is a window over states, which never grows with the
 register.
 """
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from lendlens.functions.derive import band_order, minority_band
 from lendlens.functions import reference_sql as R
@@ -76,6 +76,13 @@ def _minority_pct():
     return F.round(F.lit(100) * (total - white) / total, 2).cast("double")
 
 
+def survey_measures() -> list[Column]:
+    """Population, minority share and median income from ``total_pop``, ``_white`` and ``_income``."""
+    return [F.col("total_pop"),
+            F.when((F.col("total_pop") > 0) & F.col("_white").isNotNull(), _minority_pct()).alias("minority_pct"),
+            F.when(F.col("_income") >= 0, F.col("_income")).alias("median_income")]
+
+
 def acs_payload_to_tracts(payloads: DataFrame) -> DataFrame:
     """Tract rows from survey API responses (JSON array of arrays, header first).
 
@@ -112,12 +119,7 @@ def acs_payload_to_tracts(payloads: DataFrame) -> DataFrame:
     latest = Window.partitionBy("tract11").orderBy(F.col("fetched_at").desc(),
                                                    F.col("_payload_state").desc())
     return (rows.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
-            .select(
-                "tract11", "state_fips", "county_fips", "total_pop",
-                F.when((F.col("total_pop") > 0) & F.col("_white").isNotNull(), _minority_pct())
-                .alias("minority_pct"),
-                F.when(F.col("_income") >= 0, F.col("_income")).alias("median_income"),
-            ))
+            .select("tract11", "state_fips", "county_fips", *survey_measures()))
 
 
 # Reference SQL (DuckDB) stating what the tract tables above return.

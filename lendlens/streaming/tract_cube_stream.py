@@ -10,9 +10,14 @@ Each micro-batch emits the new totals of the cells it touched; ``foreachBatch``
 writes them into a folder named by the batch id, overwriting it. A batch that is
 replayed after a failure therefore rewrites the same folder instead of adding
 rows, and the current cube is the latest emitted total per cell.
+
+Batches form groups of ``GROUP``. When a group is complete, the next batch first merges it
+with the last snapshot of the cube into a new one. Readers take the newest snapshot and
+the batches since, so reading costs the same however long the stream has run.
 """
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +27,11 @@ from lendlens.functions.text import clean
 from lendlens.plans.cubes import TRACT_MEASURE_COLUMNS, tract_measures
 from lendlens.functions import reference_sql as R
 from lendlens.functions.codes import GROUP_ORDER
+from lendlens.sources.publish import new_run, publish, published_run, runs_published
+from lendlens.sources.tables import folder_exists
+
+#: Batches between two snapshots; a stream keeps the number that it began with.
+GROUP = 20
 
 
 def tract_cube_updates(stream: DataFrame) -> DataFrame:
@@ -34,10 +44,21 @@ def tract_cube_updates(stream: DataFrame) -> DataFrame:
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
+        spark, snapshots = batch.sparkSession, f"{out_dir}/snapshots"
+        group = batch_id // GROUP
+        # Earlier batches are final by now. A replayed batch finds its snapshot made.
+        if runs_published(spark, snapshots) < group:
+            snapshot = new_run(snapshots)
+            current_tract_cube(spark, out_dir).write.parquet(snapshot)
+            publish(spark, snapshots, snapshot)
+        batch.write.mode("overwrite").parquet(f"{_updates(out_dir, group)}/batch_id={batch_id}")
     return write
 
 
+def _updates(out_dir: str, group: int) -> str:
+    return f"{out_dir}/updates/{group:012d}"
+
+
 def start_tract_cube_stream(spark: SparkSession, source: str, schema, out_dir: str, checkpoint_dir: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True,
                             path_glob: str | None = None) -> StreamingQuery:
@@ -55,9 +76,13 @@ def start_tract_cube_stream(spark: SparkSession, source: str, schema, out_dir: s
 
 def current_tract_cube(spark: SparkSession, out_dir: str) -> DataFrame:
     """The cube as of the last completed batch: the latest total of every cell."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
+    snapshots = f"{out_dir}/snapshots"
+    group, snapshot = runs_published(spark, snapshots), published_run(spark, snapshots)
+    parts = [spark.read.parquet(snapshot).withColumn("batch_id", F.lit(-1))] if snapshot else []
+    if folder_exists(spark, _updates(out_dir, group)) or not snapshot:
+        parts.append(spark.read.parquet(_updates(out_dir, group)))
     latest = Window.partitionBy("activity_year", "tract11").orderBy(F.col("batch_id").desc())
-    return (updates.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
+    return (reduce(DataFrame.unionByName, parts).withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1)
             .select("activity_year", "tract11", *TRACT_MEASURE_COLUMNS))
 
 

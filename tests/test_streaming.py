@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lendlens.functions.derive import decided_non_business, derive_register
 from lendlens.functions.text import clean
 from lendlens.plans.cubes import TRACT_MEASURE_COLUMNS, tract_measures
+from lendlens.streaming import tract_cube_stream
 from lendlens.streaming.tract_cube_stream import current_tract_cube, start_tract_cube_stream
 
 
@@ -44,3 +45,27 @@ def test_stream_restarts_without_double_counting(spark, sf_tiny, scratch):
     q = start_tract_cube_stream(spark, source, schema, out, ckpt)
     q.awaitTermination()
     assert as_set(current_tract_cube(spark, out)) == as_set(batch_cube(register))
+
+
+def test_reading_costs_the_same_after_many_batches(spark, sf_tiny, scratch, monkeypatch):
+    monkeypatch.setattr(tract_cube_stream, "GROUP", 3)
+    register = spark.read.parquet(os.path.join(sf_tiny, "loan_register.parquet"))
+    source, out, ckpt = (os.path.join(scratch, name) for name in ("landing", "cube", "checkpoint"))
+    for part in register.randomSplit([1.0, 1.0], seed=3):
+        part.repartition(5).write.mode("append").parquet(source)
+        start_tract_cube_stream(spark, source, register.schema, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    cube = current_tract_cube(spark, out)
+    assert as_set(cube) == as_set(batch_cube(register))
+    batches = {os.path.dirname(f) for f in cube.inputFiles() if "/updates/" in f}
+    assert len(batches) <= 3 and any("/snapshots/" in f for f in cube.inputFiles())
+
+
+def test_snapshot_of_a_batch_that_failed_is_not_made_twice(spark, sf_tiny, scratch, monkeypatch):
+    monkeypatch.setattr(tract_cube_stream, "GROUP", 1)
+    register = spark.read.parquet(os.path.join(sf_tiny, "loan_register.parquet"))
+    first, second = (batch_cube(register.where(clean("activity_year") == y)) for y in ("2024", "2025"))
+    write = tract_cube_stream._write_batch(os.path.join(scratch, "cube"))
+    write(first, 0)
+    for _ in range(2):  # the second time as after a failure behind the write
+        write(second, 1)
+        assert as_set(current_tract_cube(spark, os.path.join(scratch, "cube"))) == as_set(first.union(second))
