@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import random
+import re
 
 import numpy as np
 
@@ -157,6 +158,29 @@ def test_pseudonyms_cover_any_area_code_and_whole_secrets(spark):
     assert all(a != b for a, b in zip(got[5]["text"][4:].split("."), texts[5][4:].split("."), strict=True))
 
 
+def test_pseudonyms_of_further_formats(spark):
+    # All values are made up or come from published examples.
+    hidden = {"_joe@example.com": r"_[a-z]{3}@example\.com", "password: hunter2!xyz": r"password: [a-z]{6}\d![a-z]{3}",
+              "pwd=p@ss1234": r"pwd=[a-z]@[a-z]{2}\d{4}", "+44 20 7946 0958": r"\+44 \d\d \d{4} \d{4}", "5552234567": r"\d{10}", "+15552234567": r"\+1\d{10}",
+              "03/12/1984": r"(0[1-9]|1[0-2])/(0[1-9]|1[0-2])/(19|20)\d\d", "25/12/1984": r"(1[3-9]|2[0-8])/(0[1-9]|1[0-2])/(19|20)\d\d",
+              "02/29/1984": r"02/29/(19|20)\d\d", "GB82 WEST 1234 5698 7654 32": r"GB\d\d [A-Z]{4} \d{4} \d{4} \d{4} \d\d",
+              "Bearer abc123.def456.ghi789": r"Bearer [a-z]{3}\d{3}\.[a-z]{3}\d{3}\.[a-z]{3}\d{3}"}
+    kept = ["key: internationalisation", "password: required", "GB83 WEST 1234 5698 7654 32", "31/02/1984", "13/13/1984", "1700000000", "+44 20", "1/2 cup", "a bearer of news"]
+    texts = [*(f"so {v}, then" for v in hidden), *(f"so {v}, then" for v in kept)]
+    got = {r["id"]: r["text"] for r in pseudonymise(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "k").collect()}
+    for i, (value, form) in enumerate(hidden.items()):
+        assert re.fullmatch(f"so {form}, then", got[i]) and got[i] != texts[i], (value, got[i])
+    assert [got[i] for i in range(len(hidden), len(texts))] == texts[len(hidden):]
+    account = re.search("GB[^,]*", got[list(hidden).index("GB82 WEST 1234 5698 7654 32")])[0].replace(" ", "")
+    assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def test_slashed_dates_never_collide(spark):
+    values = [f"{a:02d}/{b:02d}/{y}" for a in range(1, 32) for b in range(1, 32) for y in (1950, 1984, 2001) if min(a, b) <= 12 and max(a, b) <= 28]
+    got = [r["text"] for r in pseudonymise(spark.createDataFrame([(v,) for v in values], "text string"), "k").collect()]
+    assert len(set(got)) == len(values)
+
+
 def test_pseudonyms_never_collide(spark):
     # Made-up addresses and dates: all 256 of one network, and 3000 days in a row.
     first = dt.date(1990, 1, 1)
