@@ -31,8 +31,9 @@ NAMED = r"""(?:(?i:token|secret|password|passwd|pwd|key) ?[=:] ?|(?i:bearer) )["
 #: A secret has a digit or a capital inside, which words behind "key:" don't have. Passwords may be short and have any sign.
 SECRET = (NAMED + r"(?=[^0-9\s]*+[0-9]|\S*?[a-z][A-Z])[A-Za-z0-9+/_.-]{16,}+"
           r"""|(?i:password|passwd|pwd) ?[=:] ?["']?(?=[^0-9\s]*+[0-9])[!-~&&[^"'<>]]{6,}+""")
-#: The look ahead spares letters, most of any text, the patterns that begin with a digit.
-ANY = f"(?=[0-9+(])(?:{'|'.join([DATE, SLASHED, SOCIAL, ADDRESS, PHONE, CARD, ABROAD])})|{ACCOUNT}|{EMAIL}|{SECRET}"
+#: The looks ahead spare letters, most of any text, the patterns that can't begin with them.
+ANY = (f"(?=[0-9+(])(?:{'|'.join([DATE, SLASHED, SOCIAL, ADDRESS, PHONE, CARD, ABROAD])})|(?=[A-Z]{{2}}[0-9]){ACCOUNT}|{EMAIL}"
+       f"|(?=[BKPSTbkpst])(?:{SECRET})")
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
