@@ -85,3 +85,29 @@ def test_empty_table_and_no_training_texts(spark):
     found = score(spark, [(0, "a b"), (4, None)], 2)
     assert [r[:5] for r in found] == [(0, 3, 3, 0, 0), (4, 0, 1, 0, 0)]
     assert all(np.isfinite(r[6]) for r in found)
+
+
+def test_weights_follow_every_decision():
+    draw = np.random.default_rng(5)
+    sizes = np.array([1, 40, 7, 150])
+    rank = np.minimum(draw.geometric(0.1, sizes.sum()) - 1, 62)
+    counts = cm.new_tables()
+    cm.learn(counts, cm.Tokens(rank, sizes), np.arange(len(rank)), np.arange(3))
+    tables = [t.astype(np.float32) for t in counts[:-1]] + [np.zeros_like(counts[-1])]
+    chances = (tables[0][1::2] + 0.02) / (tables[0][::2] + tables[0][1::2] + 0.04)
+    want = []
+    for text in np.split(rank, np.cumsum(sizes)[:-1]):
+        tokens, bits = cm.Tokens(text, np.array([len(text)])), float(np.maximum(np.frexp(text + 1.0)[1] - 1 - cm.DIGITS, 0).sum())
+        for gate in range(cm.GATES):
+            weights = np.full(cm.CONTEXTS, cm.START_WEIGHT)
+            own, nodes, outcomes = tokens.decisions(gate, np.arange(len(text)))
+            for node, bit, *slots in zip(nodes, outcomes, *tokens.slots(own, nodes)):
+                plain = float(chances[int(node)])
+                seen = [t[2 * s:2 * s + 2] for t, s in zip(tables[1:], slots)]
+                base = math.log(plain / (1 - plain))
+                hints = np.array([math.log((yes + cm.PRIOR * plain) / (no + cm.PRIOR * (1 - plain))) - base for no, yes in seen])
+                chance = 1 / (1 + math.exp(-base - weights @ hints))
+                bits -= math.log2(chance if bit else 1 - chance)
+                weights += cm.RATE * (bit - chance) * hints
+        want.append(bits)
+    assert np.allclose(cm.text_bits(tables, cm.Tokens(rank, sizes), sizes), want, rtol=1e-5)
