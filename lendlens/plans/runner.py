@@ -1,9 +1,9 @@
 """Run the five analysis modules for one year and write every result table.
 
 Modules run in order (denials, pricing, redlining, institutions, valuation), and one
-that fails doesn't stop the others. The columns that they read of the year's records
-are cached once (memory, spilling to disk), so the ~30 tables share one scan of the
-input.
+that fails doesn't stop the others. What they read of the year's records, analysis
+columns included, is worked out and cached once (memory, spilling to disk), so the ~30
+tables share one scan of the input and parse no field again.
 """
 
 import traceback
@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from lendlens.functions.derive import year_is
+from lendlens.functions.derive import DERIVED_COLUMNS, derive_register, year_is
 from lendlens.plans import denials, institutions, pricing, redlining, valuation
 from lendlens.plans.notes import missing_input_notes
 from lendlens.sources.publish import new_run, publish
@@ -30,6 +30,13 @@ REGISTER_COLUMNS = [
     "business_or_commercial_purpose",
 ]
 
+# Those that the tables read beside the analysis columns.
+KEPT_COLUMNS = [
+    "source_file", "activity_year", "lei", "loan_type", "loan_purpose", "occupancy_type", "county_code", "applicant_sex",
+    "applicant_age", "purchaser_type", "hoepa_status", "lien_status", "denial_reason_1", "denial_reason_2", "denial_reason_3",
+    "denial_reason_4", "total_loan_costs", "aus_1", "business_or_commercial_purpose",
+]
+
 
 def module_tables(t: Tables, register: DataFrame, all_years: DataFrame, year: str) -> dict[str, dict[str, Callable[[], DataFrame]]]:
     """The builders of every result; ``register`` has the records of ``year``. Without a roster, lenders go by their key."""
@@ -101,7 +108,9 @@ def analysis_run(tables: Tables, out_dir: str, year: str = "2025", progress: Cal
         register = tables.loan_register.select(*REGISTER_COLUMNS)
     else:
         register = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in REGISTER_COLUMNS))
-    of_year = register.where(year_is(year)).persist(StorageLevel.MEMORY_AND_DISK)
+    of_year = derive_register(register.where(year_is(year))).select(*KEPT_COLUMNS, *DERIVED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    if tables.exists("appraisal_stats"):
+        valuation.loaded_aggregates(tables.appraisal_stats)  # cached from here on, also for the notes
     notes = {r["table_name"]: r["note"] for r in missing_input_notes(tables).collect()}
     contents = []
     try:

@@ -135,3 +135,12 @@ def test_cltv_band_rules(spark):
     assert got == [("<60%", 1), ("<60%", 1), ("60%-<80%", 2), ("60%-<80%", 2), ("80%-<90%", 3), ("90%-<95%", 4),
                    ("95%-<100%", 5), ("95%-<100%", 5), ("100%+", 6), ("100%+", 6), (None, None), (None, None),
                    (None, None), (None, None), (None, None), (None, None), (None, None), ("80%-<90%", 3)]
+
+
+def test_derived_rows_are_not_derived_again(spark):
+    from lendlens.plans.runner import REGISTER_COLUMNS
+
+    rows = spark.createDataFrame([("3",) * len(REGISTER_COLUMNS)], REGISTER_COLUMNS)
+    once = derive_register(rows)
+    assert derive_register(once).columns == once.columns
+    assert derive_register(once).collect() == once.collect()
