@@ -53,7 +53,7 @@ def _slope_and_curvature(cells: DataFrame, beta: np.ndarray) -> tuple[np.ndarray
             x, n, ones = (batch[c].to_numpy(dtype=float) for c in (columns, "n", "ones"))
             chance = (1 + np.tanh(x @ beta / 2)) / 2
             spread = n * chance * (1 - chance)
-            total += np.concatenate([(ones - n * chance) @ x, np.einsum("ri,r,rj->ij", x, spread, x).ravel()])
+            total += np.concatenate([(ones - n * chance) @ x, (x.T @ (x * spread[:, None])).ravel()])
         yield pd.DataFrame({"place": np.arange(len(total)), "value": total})
 
     added = cells.mapInPandas(sums, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
