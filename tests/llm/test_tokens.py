@@ -4,12 +4,13 @@ import os
 import zlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from lendlens.llm.packing import pack_documents
 from lendlens.llm.token_counts import count_tokens
-from lendlens.llm.tokenizing import encoder, tokenizer_path
+from lendlens.llm.tokenizing import PieceEncoder, encoder, tokenizer_path
 
 TEXTS = ["Hello  world", "", None, "a  b\n\n c \t", "it's <|endoftext|> here<|endoftext|>\n", "  lead", "trail  ", "\x1c odd\x1d\x1f x\x85y", "é ́x",
          "日本語 text  z", "Straße ÀÉ ŒUVRE naïve İstanbul ǅ ŉ word,word' don't's (x) a_b \"q\"", "don't we'll 12 345!!  ...", "\r\n\r\n", "x" * 3000, "word " * 9000, "Hello  world"]
@@ -37,6 +38,18 @@ def test_every_letter_before_punctuation(name):
     assert [x.tolist() for x in own.ids(texts)] == [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_on_a_new_line_are_known_words(name):
+    path = tokenizer_path(None, name)
+    with open(path, encoding="utf-8") as f:
+        known = PieceEncoder(f.read()).known
+    words = ["First", "second", "Élan", "third-rate", "'s", "日本語"]
+    assert [np.frombuffer(known[f"\n{w}"], "<u4").tolist() for w in words] == [
+        e.ids for e in Tokenizer.from_file(path).encode_batch([f"\n{w}" for w in words], add_special_tokens=False)]
+    known.encode = None  # words of Latin letters need no full encoding, wherever they stand
+    assert known["\nFourth"] == known["\n"] + known["Fourth"]
+
+
 def test_counts_come_from_the_cache(spark, scratch):
     path = tokenizer_path(None, "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
