@@ -111,3 +111,13 @@ def test_weights_follow_every_decision():
                 weights += cm.RATE * (bit - chance) * hints
         want.append(bits)
     assert np.allclose(cm.text_bits(tables, cm.Tokens(rank, sizes), sizes), want, rtol=1e-5)
+
+
+def test_lanes_side_by_side_score_like_one_by_one():
+    rng = np.random.default_rng(4)
+    lane = np.repeat(np.arange(7), [3, 0, 40, 1, 0, 40, 12])  # two lanes have no decision
+    bit = rng.integers(0, 2, len(lane)).astype(np.float32)
+    inputs = [rng.normal(size=len(lane)).astype(np.float32) for _ in range(3)]
+    wanted = [cm.mixed_chances(np.zeros((lane == k).sum(), dtype=np.int64), bit[lane == k], [x[lane == k] for x in inputs])
+              for k in np.unique(lane)]
+    assert np.allclose(cm.mixed_chances(lane, bit, inputs), np.concatenate(wanted), atol=1e-6)
