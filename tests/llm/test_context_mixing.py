@@ -121,3 +121,13 @@ def test_lanes_side_by_side_score_like_one_by_one():
     wanted = [cm.mixed_chances(np.zeros((lane == k).sum(), dtype=np.int64), bit[lane == k], [x[lane == k] for x in inputs])
               for k in np.unique(lane)]
     assert np.allclose(cm.mixed_chances(lane, bit, inputs), np.concatenate(wanted), atol=1e-6)
+
+
+def test_columns_of_decisions_score_like_each_alone():
+    rng = np.random.default_rng(6)
+    lane = np.repeat(np.arange(4), [5, 1, 30, 12])
+    bit = rng.integers(0, 2, (len(lane), 3)).astype(np.float32)
+    inputs = [rng.normal(size=bit.shape).astype(np.float32) for _ in range(3)]
+    wanted = [cm.mixed_chances(lane, bit[:, k], [x[:, k] for x in inputs]) for k in range(3)]
+    assert np.allclose(cm.mixed_chances(lane, bit, inputs), np.stack(wanted, axis=1), atol=1e-6)
+    assert cm.mixed_chances(lane[:0], bit[:0], [x[:0] for x in inputs]).shape == (0, 3)
