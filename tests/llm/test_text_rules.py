@@ -79,6 +79,19 @@ def test_a_host_loses_its_menu_however_it_is_dealt(spark):
         assert {r["page_id"]: r["text"] for r in found.collect()} == want
 
 
+def test_a_passage_on_two_pages_of_a_large_host_is_found(spark):
+    notice = lambda k: " ".join(f"notice{k}word{i}" for i in range(15))
+    htmls = [f"<div>{notice(i // 2)}</div><div>{i} is the number of this page</div>" for i in range(40)]
+    htmls += [f"<div>{notice('copied')}</div>"] * 6 + [None, "", "<article>Short</article>", f"<article>{'long' * 50} {notice(3)}</article>"]
+    pages = spark.createDataFrame([(i, "http://a.example/x", h) for i, h in enumerate(htmls)], "page_id long, url string, html string")
+    texts, counts = extract_pages(htmls, 12)
+    assert texts[:40] == [f"{i} is the number of this page" for i in range(40)] and texts[40:46] == [notice("copied")] * 6
+    assert counts[:46] == [15] * 40 + [0] * 6
+    for most in (10**6, 1500, 300):
+        got = {r["page_id"]: (r["text"], r["n_repeated"]) for r in main_text(pages, most_chars=most).collect()}
+        assert got == dict(enumerate(zip(texts, counts, strict=True)))
+
+
 def test_page_text_follows_markup_and_repetition(spark):
     menu = " ".join(f"link{i}" for i in range(20))
     plain = [f"<div>{menu}</div><div>own{i} text{i}: &eacute;{i}</div><div>{menu}</div>" for i in range(4)]
